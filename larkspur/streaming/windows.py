@@ -1,8 +1,11 @@
 """Event-time window counts that are appended once a window can no longer change.
 
 The watermark trails the largest event time seen by ``delay``. A window is
-emitted (appended) when the watermark passes its end; rows older than the
-watermark are dropped as too late. Replayed records are removed within the
+emitted (appended) when the watermark passes its end. A row is dropped as
+too late when it is older than the watermark in force at the previous
+micro-batch: Spark keeps that one-batch lag for late events so that chained
+stateful operators (here deduplication, then the window count) agree on
+what is late. Replayed records are removed within the
 same watermark, so state for both operators is bounded by ``delay`` plus one
 window, however long the stream runs.
 """
