@@ -214,10 +214,11 @@ def _ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, output_d
                   state_dir: str, mode: str, hints: Mapping[str, str], output_format: str) -> None:
     if batch_id in folders.committed(spark, output_dir):
         return
-    listed = files.select("path", "modificationTime").orderBy("modificationTime", "path").collect()
+    # The batch's file list (paths and times only) is small: sort it here.
+    listed = sorted((r["modificationTime"], r["path"]) for r in files.collect())
     if not listed:
         return
-    paths = [r["path"] for r in listed]
+    paths = [p for _, p in listed]
 
     schema = stored_schema(spark, state_dir)
     if schema is None:
