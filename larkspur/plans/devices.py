@@ -12,25 +12,30 @@ HIGH_CO2 = 1400
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading: a reading sent twice arrives as an identical row."""
-    return readings.distinct()
+    """One row per reading.
+
+    Each device sends one reading, and a reading sent twice arrives as an
+    identical row, so rows with the same device_id are copies: keeping one
+    row per device_id is the full-row distinct, hashed on one column.
+    """
+    return readings.dropDuplicates(["device_id"])
 
 
 def country_stats(readings: DataFrame) -> DataFrame:
     """Per country name: devices, mean temperature, largest CO2 level, devices above 1400.
 
-    Duplicates are removed first (a full-row distinct), then one partially
-    aggregated shuffle per country; the distinct device counts use Spark's
-    distinct aggregation, which shuffles on (country, device) before
-    counting, so a large country is spread across reducers.
+    After deduplication every device appears once, so the distinct device
+    counts are plain counts: two shuffles (by device, then by country), both
+    partially aggregated, and no distinct-aggregate expansion. A country
+    holding a third of all devices reaches its reducer as one partial row per
+    map task.
     """
     unique = distinct_readings(readings)
     return unique.groupBy("cn").agg(
-        F.count_distinct("device_id").alias("devices"),
+        F.count("device_id").alias("devices"),
         F.avg("temp").alias("avg_temp"),
         F.max("c02_level").alias("max_c02_level"),
-        F.count_distinct(F.when(F.col("c02_level") > HIGH_CO2, F.col("device_id")))
-        .alias("high_co2_devices"))
+        F.count_if(F.col("c02_level") > HIGH_CO2).alias("high_co2_devices"))
 
 
 def c02_quantiles_approx(readings: DataFrame, rel_error: float = 0.1) -> DataFrame:
