@@ -1,21 +1,26 @@
 """Merge a stream into a keyed table where the row with the highest order value wins.
 
-Each micro-batch is first reduced to one row per key (``max_by`` on the
-order column, a partially aggregated shuffle), then merged with the current
-table version into the next version folder ``{table}/batch_id={v}``,
-committed with a marker once complete. Readers take the newest committed
-version, so they never see a half-written table.
-
-The marker records which query (its checkpoint) and micro-batch produced the
-version. A micro-batch replayed after a failure finds itself as the newest
-commit and is skipped; re-applying rows already in the table (a replayed
-batch or a whole replayed stream under another checkpoint) changes nothing,
-because the highest order value still wins and equal order values are
-identical rows.
-
-Every merge rewrites the table (a shuffle of table plus batch by key), which
-keeps each version a plain, complete Parquet table without a table format.
-One writer per table is assumed.
+The table is split into ``buckets`` by a hash of the key. Each micro-batch is
+reduced to one row per key (``max_by`` on the order column, partially
+aggregated before its shuffle), and only the buckets it touches are merged
+and rewritten, into the next version folder
+``{table}/batch_id={v}/key_bucket={b}``. Untouched buckets stay where they
+are: the commit marker of each version carries the manifest (bucket ->
+version holding its current rows), so a batch costs work in proportion to
+the buckets it touches, not to the table.
+
+Readers take the newest committed manifest, so they never see a
+half-written version. The marker also records which query (its checkpoint)
+and micro-batch produced the version: a micro-batch replayed after a failure
+finds itself as the newest commit and is skipped, and re-applying rows the
+table already holds (a replayed batch, or a whole replayed stream under
+another checkpoint) changes nothing, because the highest order value still
+wins and rows with equal order values are identical. One writer per table
+is assumed.
+
+After the per-key reduction every key is a single row, so buckets are
+balanced by the hash even when one key dominates the stream; each bucket is
+written by one task.
 """
 
 from __future__ import annotations
@@ -26,9 +31,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from larkspur.streaming import folders
 
+BUCKET = "key_bucket"
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per key: the row with the largest ``order`` value (ties are identical replays)."""
@@ -37,38 +45,81 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values]).select(*rows.columns)
 
 
+def _bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+
+def _manifest(spark: SparkSession, table_dir: str) -> tuple[int | None, dict]:
+    latest = folders.latest_committed(spark, table_dir)
+    if latest is None:
+        return None, {}
+    return latest, json.loads(folders.commit_note(spark, table_dir, latest))
+
+
+def _bucket_path(table_dir: str, version: int, bucket: int) -> str:
+    return f"{folders.batch_path(table_dir, version)}/{BUCKET}={bucket}"
+
+
 def read_table_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest committed version of the table, or None before the first merge."""
-    n = folders.latest_committed(spark, table_dir)
-    return None if n is None else spark.read.parquet(folders.batch_path(table_dir, n))
+    """The newest committed table, or None before the first merge."""
+    latest, note = _manifest(spark, table_dir)
+    if latest is None:
+        return None
+    paths = [_bucket_path(table_dir, v, int(b)) for b, v in sorted(note["buckets"].items())]
+    return spark.read.schema(StructType.fromJson(json.loads(note["schema"]))).parquet(*paths)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str],
-                order: str, source: str) -> None:
-    """Merge one micro-batch of the query checkpointed at ``source`` into a new table version."""
+                order: str, source: str, buckets: int | None = None) -> None:
+    """Merge one micro-batch of the query checkpointed at ``source`` into a new table version.
+
+    The bucket count is fixed when the table is created: ``buckets``, or the
+    session's shuffle partition count.
+    """
     spark = batch.sparkSession
-    note = json.dumps({"source": source, "batch": batch_id})
-    latest = folders.latest_committed(spark, table_dir)
-    if latest is not None and folders.commit_note(spark, table_dir, latest) == note:
+    latest, note = _manifest(spark, table_dir)
+    if note.get("source") == source and note.get("batch") == batch_id:
         return  # this micro-batch was merged before the query last stopped
-    incoming = latest_per_key(batch, keys, order)
-    current = None if latest is None else spark.read.parquet(folders.batch_path(table_dir, latest))
-    merged = incoming if current is None else latest_per_key(
-        current.unionByName(incoming), keys, order)
-    version = 0 if latest is None else latest + 1
-    merged.write.mode("overwrite").parquet(folders.batch_path(table_dir, version))
-    folders.commit(spark, table_dir, version, note)
+    buckets = note.get("bucket_count") or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Reduced batch, kept for the two uses below; at most ``buckets`` ints reach the driver.
+    incoming = _bucketed(latest_per_key(batch, keys, order), keys, buckets).persist()
+    try:
+        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        manifest = {int(b): v for b, v in note.get("buckets", {}).items()}
+        schema = batch.schema
+        rows = incoming
+        current_paths = [_bucket_path(table_dir, manifest[b], b) for b in touched if b in manifest]
+        if current_paths:
+            current = _bucketed(spark.read.schema(schema).parquet(*current_paths), keys, buckets)
+            rows = current.unionByName(incoming)
+        # Partitioning by bucket also clusters by (bucket, key): one shuffle serves the
+        # merge and puts each bucket's rows in one write task.
+        grouped = rows.repartition(BUCKET)
+        if current_paths:
+            grouped = latest_per_key(grouped, [BUCKET, *keys], order)
+        version = 0 if latest is None else latest + 1
+        grouped.write.mode("overwrite").partitionBy(BUCKET).parquet(folders.batch_path(table_dir, version))
+    finally:
+        incoming.unpersist()
+    manifest.update({b: version for b in touched})
+    folders.commit(spark, table_dir, version, json.dumps({
+        "source": source, "batch": batch_id, "schema": schema.json(), "bucket_count": buckets,
+        "buckets": {str(b): v for b, v in sorted(manifest.items())}}))
 
 
 def start_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                  keys: Sequence[str] = ("caller_id", "callee_id"), order: str = "seq",
-                 every: str | None = None) -> StreamingQuery:
+                 every: str | None = None, buckets: int | None = None) -> StreamingQuery:
     """Start merging ``stream`` into the keyed table at ``table_dir``.
 
-    ``every=None`` merges what is available and stops.
+    ``every=None`` merges what is available and stops. ``buckets`` (default:
+    the session's shuffle partitions) is fixed when the table is created;
+    size it so one bucket holds a few hundred megabytes.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, table_dir, keys, order, checkpoint_dir)
+        merge_batch(batch, batch_id, table_dir, keys, order, checkpoint_dir, buckets)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
