@@ -60,6 +60,11 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(_col(c), "month")
 
 
+def month_start_ts(c: str | Column) -> Column:
+    """The first day of a timestamp's month, as a date (null stays null)."""
+    return F.trunc(F.to_date(_col(c)), "month")
+
+
 def year_bounds(year: int) -> tuple[Column, Column]:
     """Half-open ``[1 January year, 1 January year + 1)`` as timestamp literals.
 

@@ -242,6 +242,16 @@ def customer_monthly_summary(txns: DataFrame) -> DataFrame:
         "net_change", F.col("deposit_amount") - F.col("purchase_amount") - F.col("withdrawal_amount"))
 
 
+def _last_month(txns: DataFrame) -> DataFrame:
+    """One row: the first day of the latest month with a valid transaction date.
+
+    A partially aggregated maximum over one column; it is broadcast wherever
+    it is used, its size being one row.
+    """
+    return (_dated(txns).where(F.col("txn_day").isNotNull())
+            .agg(F.max(month_start("txn_day")).alias("last_month")))
+
+
 def closing_balance(txns: DataFrame) -> DataFrame:
     """Each customer's balance at every month end, first dated month to the table's last.
 
@@ -257,8 +267,7 @@ def closing_balance(txns: DataFrame) -> DataFrame:
              .select("customer_id", month_start("txn_day").alias("month"),
                      signed_amount("txn_type", "txn_amount").alias("amount")))
     monthly = dated.groupBy("customer_id", "month").agg(F.sum("amount").alias("net"))
-    # The table's last month: one row, broadcast to every task.
-    last = F.broadcast(monthly.agg(F.max("month").alias("last_month")))
+    last = F.broadcast(_last_month(txns))
     w = Window.partitionBy("customer_id").orderBy("month")
     running = monthly.select(
         "customer_id", "month",
@@ -280,6 +289,47 @@ def negative_balance_months(txns: DataFrame) -> DataFrame:
     return closing_balance(txns).where(F.col("closing_balance") < 0)
 
 
+def region_month_end_balance(nodes: DataFrame, txns: DataFrame) -> DataFrame:
+    """Per region and month end: customers and their total closing balance.
+
+    A customer-month belongs to the region of the allocation that covers the
+    month end (the latest-starting one if several do, then the highest
+    region, null lowest); months no allocation covers fall under a null
+    region. Rather than a range join (every stay of
+    a customer against every month of that customer, quadratic for a heavy
+    customer), each stay is exploded into the month ends it covers, capped at
+    the table's last month, and joined on (customer_id, month_end): the rows
+    produced are bounded by months covered, and the composite key spreads a
+    heavy customer over its months.
+    """
+    balances = closing_balance(txns)
+    last = F.broadcast(_last_month(txns).select(F.last_day("last_month").alias("last_end")))
+    stays = (nodes.select("customer_id", "region_id",
+                          parse_ymd_date("start_date").alias("start"),
+                          F.when(F.trim("end_date") == OPEN_END, F.lit(None).cast("date"))
+                          .otherwise(parse_ymd_date("end_date")).alias("end"),
+                          (F.trim("end_date") == OPEN_END).alias("open"))
+             .where(F.col("start").isNotNull() & (F.col("open") | F.col("end").isNotNull()))
+             .dropDuplicates(["customer_id", "region_id", "start", "end", "open"]))
+    stop = F.least(F.coalesce(F.col("end"), F.col("last_end")), F.col("last_end"))
+    first_month, last_month = F.trunc("start", "month"), F.trunc(stop, "month")
+    months = F.when(first_month <= last_month,
+                    F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH")))
+    covered = (stays.crossJoin(last)
+               .select("customer_id", "region_id", "start", stop.alias("stop"),
+                       F.explode(months).alias("m"))
+               .select("customer_id", "region_id", "start", "stop",
+                       F.last_day("m").alias("month_end"))
+               .where((F.col("month_end") >= F.col("start")) & (F.col("month_end") <= F.col("stop"))))
+    # Struct ordering puts a null region below any region on equal starts.
+    chosen = (covered.groupBy("customer_id", "month_end")
+              .agg(F.max_by("region_id", F.struct("start", "region_id")).alias("region_id")))
+    placed = balances.join(chosen, ["customer_id", "month_end"], "left")
+    return (placed.groupBy("region_id", "month_end")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("closing_balance").alias("total_balance")))
+
+
 def txn_amount_quantiles_approx(txns: DataFrame, rel_error: float = 0.1) -> DataFrame:
     """Approximate 0.8 and 0.95 quantiles of amounts per known type."""
     q = approx_quantiles("txn_amount", (0.8, 0.95), rel_error)
@@ -418,6 +468,10 @@ def bank_txn_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> Da
     return txn_amount_quantiles_approx(_txns(spark, tables_dir))
 
 
+def bank_region_month_end_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return region_month_end_balance(_nodes(spark, tables_dir), _txns(spark, tables_dir))
+
+
 def bank_txn_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the stored transactions into two tables under the shared folder."""
     from larkspur.session import work_folder
@@ -608,3 +662,20 @@ SELECT customer_id, txn_date, txn_type, txn_amount, reason FROM (
   FROM customer_transactions) c
 WHERE reason IS NOT NULL
 """
+
+REGION_MONTH_END_BALANCE_SQL = f"""
+WITH b AS ({CLOSING_BALANCE_SQL}),
+s AS (
+  SELECT DISTINCT customer_id, region_id, {ymd_date('start_date')} AS start,
+         CASE WHEN trim(end_date) = '{OPEN_END}' THEN DATE '9999-12-31'
+              ELSE {ymd_date('end_date')} END AS "end"
+  FROM customer_nodes),
+m AS (
+  SELECT b.customer_id, b.month_end, b.closing_balance,
+         arg_max_null(s.region_id, (s.start, s.region_id IS NOT NULL, s.region_id)) AS region_id
+  FROM b LEFT JOIN s ON s.customer_id = b.customer_id AND s.start IS NOT NULL
+       AND s."end" IS NOT NULL AND s.start <= b.month_end AND b.month_end <= s."end"
+  GROUP BY b.customer_id, b.month_end, b.closing_balance)
+SELECT region_id, month_end, COUNT(*) AS customers, CAST(SUM(closing_balance) AS BIGINT) AS total_balance
+FROM m GROUP BY region_id, month_end
+"""

@@ -10,7 +10,7 @@ reducer sees a hot caller's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.session import use_utc
@@ -51,6 +51,29 @@ def hourly_counts(records: DataFrame) -> DataFrame:
                     "calls", "total_duration"))
 
 
+def daily_top_callees(records: DataFrame, k: int = 5, salt: int = 16) -> DataFrame:
+    """Per UTC day, the ``k`` callees reached by the most distinct callers, ranked 1..k.
+
+    Ties are broken by the smaller callee id. The ranking is a two-stage
+    top-k: callees are first ranked within (day, callee hash mod ``salt``)
+    slices and only each slice's best ``k`` go on to the per-day ranking, so
+    no task ever ranks all of a busy day's callees. Exact, because a day's
+    top ``k`` are each among the top ``k`` of their own slice.
+    """
+    pairs = (records.select(F.to_date("ts").alias("day"), "callee_id", "caller_id")
+             .distinct())
+    counted = pairs.groupBy("day", "callee_id").agg(F.count(F.lit(1)).alias("callers"))
+    order = [F.col("callers").desc(), F.col("callee_id").asc()]
+    sliced = counted.withColumn("slice", F.pmod(F.xxhash64("callee_id"), F.lit(salt)))
+    in_slice = Window.partitionBy("day", "slice").orderBy(*order)
+    candidates = (sliced.withColumn("r", F.row_number().over(in_slice))
+                  .where(F.col("r") <= k).drop("r", "slice"))
+    in_day = Window.partitionBy("day").orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(in_day).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("day", "rank", "callee_id", "callers"))
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "call_records")
@@ -68,6 +91,10 @@ def call_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_counts(_records(spark, tables_dir))
 
 
+def call_daily_top_callees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_top_callees(_records(spark, tables_dir))
+
+
 DEDUP_REPLAYS_SQL = "SELECT DISTINCT caller_id, callee_id, duration, seq, ts FROM call_records"
 
 CALLER_STATS_SQL = """
@@ -83,3 +110,11 @@ SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL
        COUNT(DISTINCT seq) AS calls, CAST(SUM(duration) AS BIGINT) AS total_duration
 FROM c GROUP BY 1, 2
 """
+
+DAILY_TOP_CALLEES_SQL = """
+WITH c AS (SELECT CAST(ts AS DATE) AS day, callee_id, COUNT(DISTINCT caller_id) AS callers
+           FROM call_records GROUP BY 1, 2),
+r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY callers DESC, callee_id) AS INTEGER)
+             AS rank, callee_id, callers FROM c)
+SELECT * FROM r WHERE rank <= 5
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import (
+    month_start_ts,
     parse_us_clock_timestamp,
     parse_us_date,
     parse_us_day_timestamp,
@@ -177,6 +178,21 @@ def yearly_calls_by_type(normalized: DataFrame) -> DataFrame:
             .agg(F.count("CallNumber").alias("call_count")))
 
 
+def battalion_delay_percentiles(normalized: DataFrame) -> DataFrame:
+    """Per battalion and incident month: rows, and the exact median and 90th percentile delay.
+
+    Exact percentiles keep one counter per distinct delay value in each
+    group and merge them across map tasks, so a battalion holding a third
+    of all calls costs memory in proportion to its distinct delays (delays
+    have two decimals), not its rows.
+    """
+    p = F.percentile("Delay", [0.5, 0.9])
+    return (normalized.groupBy("Battalion", month_start_ts("IncidentDate").alias("month"))
+            .agg(F.count(F.lit(1)).alias("calls"), p.alias("p"))
+            .select("Battalion", "month", "calls",
+                    F.col("p")[0].alias("p50_delay"), F.col("p")[1].alias("p90_delay")))
+
+
 # --------------------------------------------------------------------------
 # Entry points over a folder of stored tables (timestamps are UTC wall-clock)
 # --------------------------------------------------------------------------
@@ -278,6 +294,10 @@ def fire_yearly_calls_by_type(spark: SparkSession, tables_dir: str) -> DataFrame
     return yearly_calls_by_type(_normalized(spark, tables_dir))
 
 
+def fire_battalion_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return battalion_delay_percentiles(_normalized(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # The same answers in DuckDB's dialect over the stored tables
 # --------------------------------------------------------------------------
@@ -379,3 +399,10 @@ SELECT * EXCLUDE (CallDate, WatchDate, AvailableDtTm),
             THEN try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p') END AS AvailableDtTs
 FROM fire_calls
 """
+
+BATTALION_DELAY_PERCENTILES_SQL = f"""
+SELECT Battalion, CAST(date_trunc('month', {_INCIDENT}) AS DATE) AS month, COUNT(*) AS calls,
+       CAST(quantile_cont(Delay, 0.5) AS DOUBLE) AS p50_delay,
+       CAST(quantile_cont(Delay, 0.9) AS DOUBLE) AS p90_delay
+FROM fire_calls GROUP BY 1, 2
+"""

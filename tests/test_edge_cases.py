@@ -233,3 +233,55 @@ def test_call_replays_count_once(spark):
     hourly = {r.window_start.hour: (r.calls, r.total_duration) for r in calls.hourly_counts(records).collect()}
     assert hourly == {9: (1, 10), 10: (1, 30), 11: (1, None)}
     assert calls.dedup_replays(records).count() == 3
+
+
+def test_region_month_end_balance_places_each_month_once(spark):
+    nodes = spark.createDataFrame([
+        (1, 1, 1, "2020-01-01", "2020-02-10"),
+        (1, 2, 2, "2020-02-11", "9999-12-31 "),   # open stay, padded marker
+        (2, None, 1, "2020-01-15", "2020-03-31"),
+        (2, 3, 1, "2020-03-01", "2020-03-31"),    # overlaps; starts later, wins March
+        (3, 1, 1, "2020/1/1", "2020-03-31"),      # unparseable start: covers nothing
+    ], NODE_SCHEMA)
+    txns = spark.createDataFrame([
+        (1, "2020-01-05", "deposit", 10), (1, "2020-03-02", "purchase", 4),
+        (2, "2020-01-20", "deposit", 7), (3, "2020-02-01", "deposit", 1),
+    ], TXN_SCHEMA)
+    got = {(r.region_id, r.month_end): (r.customers, r.total_balance)
+           for r in bank.region_month_end_balance(nodes, txns).collect()}
+    jan, feb, mar = dt.date(2020, 1, 31), dt.date(2020, 2, 29), dt.date(2020, 3, 31)
+    assert got == {
+        (1, jan): (1, 10), (2, feb): (1, 10), (2, mar): (1, 6),
+        (None, jan): (1, 7), (None, feb): (2, 8), (3, mar): (1, 7), (None, mar): (1, 1),
+    }
+
+
+def test_daily_top_callees_exact_with_ties(spark):
+    ts = dt.datetime(2024, 3, 1, 12)
+    cols = "caller_id long, callee_id long, duration int, seq long, ts timestamp"
+    rows, seq = [], 0
+    # callee c is called by c distinct callers (each twice, a replay); callee 9 ties callee 8
+    for callee in range(1, 10):
+        n = min(callee, 8)
+        for caller in range(n):
+            for _ in range(2):
+                seq += 1
+                rows.append((100 + caller, callee, 5, seq, ts))
+    records = spark.createDataFrame(rows, cols)
+    top = [(r.rank, r.callee_id, r.callers) for r in calls.daily_top_callees(records, k=3, salt=4).collect()]
+    assert sorted(top) == [(1, 8, 8), (2, 9, 8), (3, 7, 7)]
+
+
+def test_battalion_percentiles_interpolate(spark):
+    cols = ("CallNumber long, CallType string, CallDate string, WatchDate string, AvailableDtTm string, "
+            "Battalion string, Delay double")
+    fire = spark.createDataFrame([
+        (1, "x", "01/02/2018", "01/02/2018", None, "B01", 1.0),
+        (2, "x", "01/05/2018", "01/05/2018", None, "B01", 3.0),
+        (3, "x", "01/09/2018", "01/09/2018", None, "B01", None),
+        (4, "x", "02/01/2018", "02/01/2018", None, None, 2.0),
+    ], cols)
+    got = {(r.Battalion, r.month): (r.calls, r.p50_delay, r.p90_delay)
+           for r in incidents.battalion_delay_percentiles(incidents.normalize_dates(fire)).collect()}
+    assert got[("B01", dt.date(2018, 1, 1))] == (3, 2.0, pytest.approx(2.8))
+    assert got[(None, dt.date(2018, 2, 1))] == (1, 2.0, 2.0)

@@ -33,6 +33,7 @@ CASES = [
     (bank.bank_negative_balance_months, bank.NEGATIVE_BALANCE_MONTHS_SQL),
     (bank.bank_customer_monthly_summary, bank.CUSTOMER_MONTHLY_SUMMARY_SQL),
     (bank.bank_txn_validation, bank.TXN_VALIDATION_SQL),
+    (bank.bank_region_month_end_balance, bank.REGION_MONTH_END_BALANCE_SQL),
     (incidents.fire_call_type_count, incidents.CALL_TYPE_COUNT_SQL),
     (incidents.fire_known_call_type_count, incidents.KNOWN_CALL_TYPE_COUNT_SQL),
     (incidents.fire_call_types, incidents.CALL_TYPES_SQL),
@@ -54,6 +55,7 @@ CASES = [
     (incidents.fire_worst_delay, incidents.WORST_DELAY_SQL),
     (incidents.fire_delay_by_call_type, incidents.DELAY_BY_CALL_TYPE_SQL),
     (incidents.fire_yearly_calls_by_type, incidents.YEARLY_CALLS_BY_TYPE_SQL),
+    (incidents.fire_battalion_delay_percentiles, incidents.BATTALION_DELAY_PERCENTILES_SQL),
     (blogs.blog_hits_doubled, blogs.HITS_DOUBLED_SQL),
     (blogs.blog_big_hitters, blogs.BIG_HITTERS_SQL),
     (blogs.blog_big_hitters_at_least, blogs.BIG_HITTERS_AT_LEAST_SQL),
@@ -65,6 +67,7 @@ CASES = [
     (calls.call_caller_stats, calls.CALLER_STATS_SQL),
     (calls.call_dedup_replays, calls.DEDUP_REPLAYS_SQL),
     (calls.call_hourly_counts, calls.HOURLY_COUNTS_SQL),
+    (calls.call_daily_top_callees, calls.DAILY_TOP_CALLEES_SQL),
     (users.user_avro_roundtrip, users.AVRO_ROUNDTRIP_SQL),
 ]
 
