@@ -367,8 +367,8 @@ def validate_transactions(spark: SparkSession, txns: DataFrame, valid_path: str,
                           quarantine_path: str) -> DataFrame:
     """Write valid rows and quarantined rows as Parquet tables; return the quarantine."""
     valid, quarantine = split_transactions(txns)
-    valid.write.mode("overwrite").parquet(valid_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    valid.write.parquet(valid_path)
+    quarantine.write.parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
 

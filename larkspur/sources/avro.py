@@ -18,7 +18,7 @@ def avro_scan(spark: SparkSession, path: str, avro_schema: str | None = None) ->
 
 def avro_write(df: DataFrame, path: str, avro_schema: str | None = None) -> None:
     """Write ``df`` as Avro files, with the given record schema when one is named."""
-    writer = df.write.format(AVRO).mode("overwrite")
+    writer = df.write.format(AVRO)
     if avro_schema:
         writer = writer.option("avroSchema", avro_schema)
     writer.save(path)

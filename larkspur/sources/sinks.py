@@ -30,5 +30,5 @@ def row_sink(spark: SparkSession, df: DataFrame,
 
 
 def write_answer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write one multi-row answer to its own folder, replacing an earlier run's."""
-    df.write.mode("overwrite").format(fmt).option("header", True).save(path)
+    """Write one multi-row answer to its own new folder (an existing folder is an error)."""
+    df.write.format(fmt).option("header", True).save(path)

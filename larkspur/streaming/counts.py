@@ -8,8 +8,8 @@ when keys are unbounded).
 
 Two ways to publish the counts:
 
-* complete snapshots: every trigger writes the whole result to
-  ``{output}/batch_id={n}``, committed afterwards; readers take the newest;
+* complete snapshots: every trigger writes the whole result to a fresh
+  attempt folder of its batch, committed afterwards; readers take the newest;
 * updates only: every trigger writes just the groups it changed; readers
   keep, per group, the row of the newest trigger that wrote it.
 """
@@ -59,8 +59,9 @@ def start_complete_snapshots(counts: DataFrame, output_dir: str, checkpoint_dir:
         session = batch.sparkSession
         if batch_id in folders.committed(session, output_dir):
             return  # a replayed batch: its snapshot is already complete
-        batch.write.mode("overwrite").parquet(folders.batch_path(output_dir, batch_id))
-        folders.commit(session, output_dir, batch_id)
+        path = folders.attempt_path(output_dir, batch_id)
+        batch.write.parquet(path)
+        folders.commit(session, output_dir, batch_id, path)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_snapshot)
               .option("checkpointLocation", checkpoint_dir))
@@ -70,7 +71,7 @@ def start_complete_snapshots(counts: DataFrame, output_dir: str, checkpoint_dir:
 def read_latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame | None:
     """The newest committed snapshot, or None before the first trigger."""
     n = folders.latest_committed(spark, output_dir)
-    return None if n is None else spark.read.parquet(folders.batch_path(output_dir, n))
+    return None if n is None else spark.read.parquet(folders.committed_path(spark, output_dir, n))
 
 
 def start_update_batches(counts: DataFrame, output_dir: str, checkpoint_dir: str,
@@ -84,8 +85,9 @@ def start_update_batches(counts: DataFrame, output_dir: str, checkpoint_dir: str
         batch.persist()
         try:
             if not batch.isEmpty():
-                batch.write.mode("overwrite").parquet(folders.batch_path(output_dir, batch_id))
-                folders.commit(session, output_dir, batch_id)
+                path = folders.attempt_path(output_dir, batch_id)
+                batch.write.parquet(path)
+                folders.commit(session, output_dir, batch_id, path)
         finally:
             batch.unpersist()
 
@@ -101,8 +103,8 @@ def read_latest_updates(spark: SparkSession, output_dir: str, keys=KEYS) -> Data
         return None
     # One scan over every committed folder; the folder name supplies batch_id.
     rows = (spark.read.option("basePath", output_dir)
-            .parquet(*[folders.batch_path(output_dir, n) for n in done]))
-    value_cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
+            .parquet(*[folders.committed_path(spark, output_dir, n) for n in done]))
+    value_cols = [c for c in rows.columns if c not in keys and c not in ("batch_id", "attempt")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
 

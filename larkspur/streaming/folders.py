@@ -1,13 +1,20 @@
-"""Numbered output folders with commit markers, on any Hadoop-compatible file system.
-
-A writer fills ``{root}/batch_id={n}`` and only then writes the empty marker
-``{root}/_commits/{n}``. Readers take the highest committed ``n``, so they
-never see a folder that is still being written, even on object stores where
-renames are not atomic.
+"""Committed output folders on any Hadoop-compatible file system, without deleting anything.
+
+A writer puts batch ``n`` into a fresh attempt folder
+``{root}/batch_id={n}/attempt={token}`` and then creates the marker
+``{root}/_commits/{n}``: a small JSON text naming the committed attempt (and
+anything else the writer wants to record). Readers follow the markers, so
+they never see an attempt that is still being written, even on object stores
+where renames are not atomic. A batch that is replayed after a failure either
+finds its marker and does nothing, or writes a new attempt; an abandoned
+attempt is simply never read. Nothing is overwritten or removed.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +30,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file."""
+    """Create a small text file; fails if the file already exists."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -56,25 +63,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def batch_path(root: str, n: int) -> str:
-    """Folder of batch ``n``; the ``batch_id=`` form lets one scan read many folders."""
-    return f"{root}/batch_id={n}"
-
-
-def commit(spark: SparkSession, root: str, n: int, note: str = "") -> None:
-    """Mark folder ``n`` under ``root`` complete, optionally noting what produced it."""
-    write_text(spark, f"{root}/_commits/{n}", note)
+def attempt_path(root: str, n: int) -> str:
+    """A fresh folder for one attempt at batch ``n``."""
+    return f"{root}/batch_id={n}/attempt={uuid.uuid4().hex}"
 
 
-def commit_note(spark: SparkSession, root: str, n: int) -> str:
-    return read_text(spark, f"{root}/_commits/{n}")
+def commit(spark: SparkSession, root: str, n: int, path: str, note: dict | None = None) -> None:
+    """Mark ``path`` as the committed output of batch ``n``."""
+    write_text(spark, f"{root}/_commits/{n}", json.dumps({"path": path, **(note or {})}))
 
 
 def committed(spark: SparkSession, root: str) -> list[int]:
-    """Committed folder numbers under ``root``, ascending."""
+    """Committed batch numbers under ``root``, ascending."""
     return sorted(int(name) for name in list_names(spark, f"{root}/_commits") if name.isdigit())
 
 
 def latest_committed(spark: SparkSession, root: str) -> int | None:
     done = committed(spark, root)
     return done[-1] if done else None
+
+
+def commit_note(spark: SparkSession, root: str, n: int) -> dict:
+    """What the writer recorded for batch ``n``, including the committed ``path``."""
+    return json.loads(read_text(spark, f"{root}/_commits/{n}"))
+
+
+def committed_path(spark: SparkSession, root: str, n: int) -> str:
+    return commit_note(spark, root, n)["path"]

@@ -27,9 +27,10 @@ non-empty value that does not fit fails before writing anything.
 Each micro-batch is read with two Spark scans of its files: one finds each
 file's header (first line of the file's first split), one parses every data
 line with ``from_csv`` under its file's header. Only file paths and header
-texts reach the driver. Output goes to ``{output}/schema_version={v}/batch_id={n}``
-and is committed with a marker, so a replayed batch is skipped and readers
-see only complete batches.
+texts reach the driver. Output goes to a fresh attempt folder under
+``{output}/schema_version={v}/batch_id={n}/`` and is committed with a marker,
+so a replayed batch is skipped and readers see only complete batches; nothing
+is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -261,10 +262,9 @@ def _ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, output_d
         out_cols.append(F.when(F.size(kept) > 0, F.to_json(kept)).alias(RESCUE_COLUMN))
 
     version = schema_versions(spark, state_dir)[-1]
-    target = f"{output_dir}/schema_version={version}/batch_id={batch_id}"
-    (fields.select(*out_cols).write.mode("overwrite").format(output_format)
-     .option("header", True).save(target))
-    folders.commit(spark, output_dir, batch_id)
+    target = folders.attempt_path(f"{output_dir}/schema_version={version}", batch_id)
+    fields.select(*out_cols).write.format(output_format).option("header", True).save(target)
+    folders.commit(spark, output_dir, batch_id, target, {"schema_version": version})
 
 
 def ingest_available(spark: SparkSession, source_dir: str, output_dir: str, state_dir: str,
@@ -316,17 +316,13 @@ def read_ingested(spark: SparkSession, output_dir: str, state_dir: str,
     latest = stored_schema(spark, state_dir)
     if latest is None:
         raise IngestError("nothing has been ingested yet")
-    done = set(folders.committed(spark, output_dir))
+    by_version: dict[int, list[str]] = {}
+    for n in folders.committed(spark, output_dir):
+        note = folders.commit_note(spark, output_dir, n)
+        by_version.setdefault(note["schema_version"], []).append(note["path"])
     extra = [StructField(RESCUE_COLUMN, StringType(), True)] if rescue else []
     parts: list[DataFrame] = []
-    for name in sorted(folders.list_names(spark, output_dir)):
-        if not name.startswith("schema_version="):
-            continue
-        version = int(name.split("=", 1)[1])
-        batches = [f"{output_dir}/{name}/{b}" for b in folders.list_names(spark, f"{output_dir}/{name}")
-                   if b.startswith("batch_id=") and int(b.split("=", 1)[1]) in done]
-        if not batches:
-            continue
+    for version, batches in sorted(by_version.items()):
         reader = spark.read.format(output_format).option("header", True)
         if output_format == "csv":
             text = folders.read_text(spark, f"{_schema_dir(state_dir)}/{version}.json")

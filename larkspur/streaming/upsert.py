@@ -3,11 +3,12 @@
 The table is split into ``buckets`` by a hash of the key. Each micro-batch is
 reduced to one row per key (``max_by`` on the order column, partially
 aggregated before its shuffle), and only the buckets it touches are merged
-and rewritten, into the next version folder
-``{table}/batch_id={v}/key_bucket={b}``. Untouched buckets stay where they
-are: the commit marker of each version carries the manifest (bucket ->
-version holding its current rows), so a batch costs work in proportion to
-the buckets it touches, not to the table.
+and rewritten, into a fresh folder of the next version
+(``{table}/batch_id={v}/attempt={token}/key_bucket={b}``). Untouched buckets
+stay where they are: the commit marker of each version carries the manifest
+(bucket -> folder holding its current rows), so a batch costs work in
+proportion to the buckets it touches, not to the table. Nothing is
+overwritten or deleted.
 
 Readers take the newest committed manifest, so they never see a
 half-written version. The marker also records which query (its checkpoint)
@@ -53,11 +54,11 @@ def _manifest(spark: SparkSession, table_dir: str) -> tuple[int | None, dict]:
     latest = folders.latest_committed(spark, table_dir)
     if latest is None:
         return None, {}
-    return latest, json.loads(folders.commit_note(spark, table_dir, latest))
+    return latest, folders.commit_note(spark, table_dir, latest)
 
 
-def _bucket_path(table_dir: str, version: int, bucket: int) -> str:
-    return f"{folders.batch_path(table_dir, version)}/{BUCKET}={bucket}"
+def _bucket_path(folder: str, bucket: int) -> str:
+    return f"{folder}/{BUCKET}={bucket}"
 
 
 def read_table_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -65,7 +66,7 @@ def read_table_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     latest, note = _manifest(spark, table_dir)
     if latest is None:
         return None
-    paths = [_bucket_path(table_dir, v, int(b)) for b, v in sorted(note["buckets"].items())]
+    paths = [_bucket_path(folder, int(b)) for b, folder in sorted(note["buckets"].items())]
     return spark.read.schema(StructType.fromJson(json.loads(note["schema"]))).parquet(*paths)
 
 
@@ -90,7 +91,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[
         manifest = {int(b): v for b, v in note.get("buckets", {}).items()}
         schema = batch.schema
         rows = incoming
-        current_paths = [_bucket_path(table_dir, manifest[b], b) for b in touched if b in manifest]
+        current_paths = [_bucket_path(manifest[b], b) for b in touched if b in manifest]
         if current_paths:
             current = _bucketed(spark.read.schema(schema).parquet(*current_paths), keys, buckets)
             rows = current.unionByName(incoming)
@@ -100,13 +101,14 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[
         if current_paths:
             grouped = latest_per_key(grouped, [BUCKET, *keys], order)
         version = 0 if latest is None else latest + 1
-        grouped.write.mode("overwrite").partitionBy(BUCKET).parquet(folders.batch_path(table_dir, version))
+        path = folders.attempt_path(table_dir, version)
+        grouped.write.partitionBy(BUCKET).parquet(path)
     finally:
         incoming.unpersist()
-    manifest.update({b: version for b in touched})
-    folders.commit(spark, table_dir, version, json.dumps({
+    manifest.update({b: path for b in touched})
+    folders.commit(spark, table_dir, version, path, {
         "source": source, "batch": batch_id, "schema": schema.json(), "bucket_count": buckets,
-        "buckets": {str(b): v for b, v in sorted(manifest.items())}}))
+        "buckets": {str(b): f for b, f in sorted(manifest.items())}})
 
 
 def start_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str,

@@ -9,6 +9,7 @@ import pytest
 from larkspur.plans import bank, blogs, calls, candy, devices, incidents
 from larkspur.schemas import BLOG_SCHEMA, NODE_SCHEMA, TXN_SCHEMA
 
+# Allocation rows made up for the tests.
 NODES = [
     (1, 1, 1, "2020-01-01", "2020-01-11"),
     (1, 1, 1, "2020-01-01", "2020-01-11"),
@@ -132,6 +133,7 @@ def test_closing_balance_carries_forward(txns):
 
 
 def test_validation_reasons(spark):
+    # Made-up transactions, deliberately malformed.
     rows = [(1, "2023-02-29", "deposit", 5), (2, " 2024-6-1 ", " transfer", 5),
             (3, "2024-06-01", "purchase", None), (4, "2024-06-01", " withdrawal ", 9),
             (5, None, None, None)]

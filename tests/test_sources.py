@@ -21,6 +21,7 @@ def _write(spark, path: str, text: str) -> str:
 
 
 def test_trimmed_csv_reads_padded_integers(spark):
+    # Made-up rows with padded fields.
     base = work_folder(spark, "t-csv")
     path = _write(spark, f"{base}/nodes.csv",
                   "customer_id,region_id,node_id,start_date,end_date\n"

@@ -49,12 +49,13 @@ def test_update_counts_write_changed_groups_only(spark):
         counts.candy_count_stream(spark, src), out, ckpt, every=None))
     batches = folders.committed(spark, out)
     assert len(batches) == 2
-    second = spark.read.parquet(folders.batch_path(out, batches[-1]))
+    second = spark.read.parquet(folders.committed_path(spark, out, batches[-1]))
     assert _rows(second, "State", "Color", "agg_count") == [("CA", "Red", 2)]
     assert _rows(counts.read_latest_updates(spark, out), "State", "Color", "agg_count") == [
         ("CA", "Red", 2), ("TX", "Blue", 1)]
 
 
+# Call files made up for the tests; later ones drift in header order and columns.
 FIRST = "caller_id,callee_id,duration\n1,2,30\n"
 DRIFTED = "duration,caller_id,callee_id,tower\n45,3,4,007\n"
 
