@@ -269,9 +269,13 @@ def _ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, output_d
 
 def ingest_available(spark: SparkSession, source_dir: str, output_dir: str, state_dir: str,
                      mode: str = ADD_NEW_COLUMNS, hints: Mapping[str, str] | None = None,
-                     output_format: str = "csv", max_files_per_trigger: int | None = None) -> None:
+                     output_format: str = "csv", max_files_per_trigger: int = 1000) -> None:
     """Ingest every CSV file under ``source_dir`` not seen before, then stop.
 
+    At most ``max_files_per_trigger`` files go into one micro-batch (the run
+    still takes every new file, over several batches), which bounds the file
+    list and per-file headers that a batch brings to the driver.
+
     Raises an :class:`IngestError` subclass when the run stops on a schema
     change, a rejected column or a hint violation; the files of that run
     stay unprocessed and are offered again next time.
