@@ -213,3 +213,21 @@ def test_window_counts_append_closed_windows_and_drop_late_rows(spark):
     assert got == _simulate(batches, 2 * h, h)
     assert got[0] == (T0, T0 + h, 2, 17)
     assert all(r[0] < T0 + 9 * h for r in got)  # the newest window is still open
+
+
+def test_counts_run_on_the_cluster_state_store(spark):
+    from larkspur.session import CLUSTER_SETTINGS
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, CLUSTER_SETTINGS[key])
+    try:
+        base = work_folder(spark, "t-candy-rocksdb")
+        src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+        _land(spark, f"{src}/1.csv", "State,Color,Count\nCA,Red,5\nCA,Red,\nTX,Blue,1\n")
+        counts.run_until_caught_up(counts.start_complete_snapshots(
+            counts.candy_count_stream(spark, src), out, ckpt, every=None))
+        assert _rows(counts.read_latest_snapshot(spark, out), "State", "Color", "agg_count") == [
+            ("CA", "Red", 1), ("TX", "Blue", 1)]
+    finally:
+        spark.conf.set(key, before)
