@@ -69,6 +69,12 @@ def select_columns(df: DataFrame, *cols: str | Column) -> DataFrame:
     return df.select(*cols)
 
 
+def project_expression(df: DataFrame, expr: str | Column, name: str) -> DataFrame:
+    """Compute one column from SQL text (``"Hits * 2"``) or a column object, and keep only it."""
+    column = F.expr(expr) if isinstance(expr, str) else expr
+    return df.select(column.alias(name))
+
+
 def derive_and_drop(df: DataFrame, new: dict[str, Column], drop: Iterable[str]) -> DataFrame:
     """Add derived columns, then remove their sources, in one projection."""
     return df.withColumns(new).drop(*drop)

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from larkspur.plans.candy import KEYS, state_color_counts
+from larkspur.plans.candy import KEYS
 from larkspur.schemas import CANDY_TEXT_SCHEMA
 from larkspur.streaming import folders
+from larkspur.streaming.sinks import stream_group_count
 
 DEFAULT_TRIGGER = "60 seconds"
 
@@ -42,7 +43,8 @@ def csv_stream(spark: SparkSession, source_dir: str, schema: StructType,
 def candy_count_stream(spark: SparkSession, source_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count per (State, Color) of rows with a Count, fields read as text."""
-    return state_color_counts(csv_stream(spark, source_dir, CANDY_TEXT_SCHEMA, max_files_per_trigger))
+    tallies = csv_stream(spark, source_dir, CANDY_TEXT_SCHEMA, max_files_per_trigger)
+    return stream_group_count(tallies, KEYS, "Count", "agg_count")
 
 
 def _trigger(writer, every: str | None):

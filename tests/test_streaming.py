@@ -231,3 +231,37 @@ def test_counts_run_on_the_cluster_state_store(spark):
             ("CA", "Red", 1), ("TX", "Blue", 1)]
     finally:
         spark.conf.set(key, before)
+
+
+def test_csv_append_sink_and_batch_callback_resume(spark):
+    from larkspur.streaming import sinks
+
+    base = work_folder(spark, "t-sinks")
+    src = f"{base}/in"
+    _land(spark, f"{src}/1.csv", "State,Color,Count\nCA,Red,5\n")
+    schema = "State string, Color string, Count string"
+    seen = []
+
+    def record(batch, batch_id):
+        seen.append((batch_id, batch.count()))
+
+    def run():
+        stream = counts.csv_stream(spark, src, spark.createDataFrame([], schema).schema)
+        sinks.start_csv_append(stream, f"{base}/out", f"{base}/ckpt").awaitTermination()
+        stream = counts.csv_stream(spark, src, spark.createDataFrame([], schema).schema)
+        sinks.start_batch_callback(stream, record, f"{base}/ckpt-cb").awaitTermination()
+
+    run()
+    _land(spark, f"{src}/2.csv", "State,Color,Count\nTX,Blue,1\nTX,Blue,\n")
+    run()
+    back = spark.read.schema(schema).option("header", True).csv(f"{base}/out")
+    assert _rows(back, "State", "Color", "Count") == [("CA", "Red", "5"), ("TX", "Blue", None), ("TX", "Blue", "1")]
+    assert seen == [(0, 1), (1, 2)]
+
+
+def test_project_expression_from_text_or_column(spark):
+    from larkspur.functions.expressions import project_expression
+
+    df = spark.createDataFrame([(1, 5), (2, None)], "Id long, Hits int")
+    assert [r[0] for r in project_expression(df, "Hits * 2", "d").collect()] == [10, None]
+    assert [r[0] for r in project_expression(df, F.col("Hits") * 2, "d").collect()] == [10, None]
