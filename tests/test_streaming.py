@@ -16,7 +16,8 @@ def _land(spark, path, text):
 
 
 def _rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    rows = [tuple(r[c] for c in cols) for r in df.collect()]
+    return sorted(rows, key=lambda t: tuple((x is not None, x if x is not None else 0) for x in t))
 
 
 def test_complete_counts_across_restart(spark):
@@ -255,7 +256,8 @@ def test_csv_append_sink_and_batch_callback_resume(spark):
     _land(spark, f"{src}/2.csv", "State,Color,Count\nTX,Blue,1\nTX,Blue,\n")
     run()
     back = spark.read.schema(schema).option("header", True).csv(f"{base}/out")
-    assert _rows(back, "State", "Color", "Count") == [("CA", "Red", "5"), ("TX", "Blue", None), ("TX", "Blue", "1")]
+    assert sorted(_rows(back, "State", "Color", "Count"), key=str) == sorted(
+        [("CA", "Red", "5"), ("TX", "Blue", None), ("TX", "Blue", "1")], key=str)
     assert seen == [(0, 1), (1, 2)]
 
 
