@@ -267,3 +267,17 @@ def test_project_expression_from_text_or_column(spark):
     df = spark.createDataFrame([(1, 5), (2, None)], "Id long, Hits int")
     assert [r[0] for r in project_expression(df, "Hits * 2", "d").collect()] == [10, None]
     assert [r[0] for r in project_expression(df, F.col("Hits") * 2, "d").collect()] == [10, None]
+
+
+def test_merge_batch_is_idempotent_per_source_and_batch(spark):
+    base = work_folder(spark, "t-merge-idem")
+    table = f"{base}/table"
+    rows = spark.createDataFrame([(1, 2, 10, 5, T0), (1, 2, 11, 4, T0), (3, 4, None, 1, T0)], CALL_COLS)
+    upsert.merge_batch(rows, 0, table, ("caller_id", "callee_id"), "seq", "ckpt-a", buckets=4)
+    first = _rows(upsert.read_table_version(spark, table), "caller_id", "callee_id", "duration", "seq")
+    upsert.merge_batch(rows, 0, table, ("caller_id", "callee_id"), "seq", "ckpt-a")
+    assert folders.committed(spark, table) == [0]  # the same micro-batch again: skipped
+    upsert.merge_batch(rows, 7, table, ("caller_id", "callee_id"), "seq", "ckpt-b")
+    assert folders.committed(spark, table) == [0, 1]  # same rows from another query: new version
+    again = _rows(upsert.read_table_version(spark, table), "caller_id", "callee_id", "duration", "seq")
+    assert first == again == [(1, 2, 10, 5), (3, 4, None, 1)]
