@@ -24,9 +24,11 @@ schema lacks:
 Type hints (``{"duration": "bigint"}``) force a column's type; a run holding a
 non-empty value that does not fit fails before writing anything.
 
-Each micro-batch is read with two Spark scans of its files: one finds each
-file's header (first line of the file's first split), one parses every data
-line with ``from_csv`` under its file's header. Only file paths and header
+Each micro-batch runs two jobs over its files' lines: one finds each file's
+header (first line of the file's first split), one parses every data line
+with ``from_csv`` under its file's header. A batch of 256 MB or more is read
+once and persisted for both; smaller batches are read twice, which is cheaper
+than caching them. Only file paths and header
 texts reach the driver. Output goes to a fresh attempt folder under
 ``{output}/schema_version={v}/batch_id={n}/`` and is committed with a marker,
 so a replayed batch is skipped and readers see only complete batches; nothing
@@ -38,6 +40,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +57,8 @@ MODES = (ADD_NEW_COLUMNS, FAIL_ON_NEW_COLUMNS, RESCUE, IGNORE)
 RESCUE_COLUMN = "_rescued_data"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Batches at least this large keep their lines between the header and data jobs.
+PERSIST_BATCH_BYTES = 256 * 1024 * 1024
 
 
 class IngestError(RuntimeError):
@@ -119,8 +124,12 @@ def stored_schema_table(spark: SparkSession, state_dir: str) -> DataFrame:
 # Reading one batch of files
 # --------------------------------------------------------------------------
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line of ``paths`` with its file, split start and scan position."""
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line of ``paths`` with its file, split start and scan position.
+
+    Persist the result when it is used twice: the scan positions come from
+    ``monotonically_increasing_id`` and are only fixed once materialised.
+    """
     return spark.read.text(paths).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file"),
@@ -128,13 +137,13 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         "value")
 
 
-def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, int]]:
+def file_headers(lines: DataFrame) -> dict[str, tuple[str, int]]:
     """Per file: its header line and that line's scan position.
 
     The header is the first line read from the split that starts at offset 0;
     positions increase along a split, so it is the smallest one.
     """
-    firsts = (_lines(spark, paths).where(F.col("block") == 0)
+    firsts = (lines.where(F.col("block") == 0)
               .groupBy("file")
               .agg(F.min_by("value", "line_id").alias("header"), F.min("line_id").alias("header_id")))
     return {r["file"]: (r["header"], r["header_id"]) for r in firsts.collect()}
@@ -148,7 +157,7 @@ def _ddl(columns: list[str]) -> str:
     return ", ".join(f"`{c.replace('`', '``')}` STRING" for c in columns)
 
 
-def parsed_fields(spark: SparkSession, paths: list[str],
+def parsed_fields(spark: SparkSession, lines: DataFrame,
                   headers: Mapping[str, tuple[str, int]]) -> DataFrame:
     """Data lines as ``fields``: a map from header name to text, in header order.
 
@@ -159,7 +168,7 @@ def parsed_fields(spark: SparkSession, paths: list[str],
     header_rows = [(f, h, i) for f, (h, i) in headers.items()]
     header_df = F.broadcast(spark.createDataFrame(
         header_rows, "file string, header string, header_id bigint"))
-    lines = _lines(spark, paths).join(header_df, "file")
+    lines = lines.join(header_df, "file")
     lines = lines.where((F.col("line_id") != F.col("header_id")) & (F.col("value") != ""))
     fields: Column | None = None
     for header in sorted({h for h, _ in headers.values()}):
@@ -174,13 +183,17 @@ def parsed_fields(spark: SparkSession, paths: list[str],
 
 def infer_types(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """Column types of one file: bigint where every non-empty value is an integer, else string."""
-    headers = file_headers(spark, [path])
-    (header, _), = headers.values()
-    cols = _header_columns(header)
-    parsed = parsed_fields(spark, [path], headers)
-    checks = [F.coalesce(F.bool_and(_fits_bigint(F.col("fields")[c])), F.lit(False)).alias(f"c{i}")
-              for i, c in enumerate(cols)]
-    row = parsed.agg(*checks).first()
+    lines = read_lines(spark, [path]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        headers = file_headers(lines)
+        (header, _), = headers.values()
+        cols = _header_columns(header)
+        parsed = parsed_fields(spark, lines, headers)
+        checks = [F.coalesce(F.bool_and(_fits_bigint(F.col("fields")[c])), F.lit(False)).alias(f"c{i}")
+                  for i, c in enumerate(cols)]
+        row = parsed.agg(*checks).first()
+    finally:
+        lines.unpersist()
     return [(c, "bigint" if row[f"c{i}"] else "string") for i, c in enumerate(cols)]
 
 
@@ -215,55 +228,64 @@ def _ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, output_d
                   state_dir: str, mode: str, hints: Mapping[str, str], output_format: str) -> None:
     if batch_id in folders.committed(spark, output_dir):
         return
-    # The batch's file list (paths and times only) is small: sort it here.
-    listed = sorted((r["modificationTime"], r["path"]) for r in files.collect())
+    # The batch's file list (paths, times, sizes) is small: sort it here.
+    listed = sorted((r["modificationTime"], r["path"], r["length"]) for r in files.collect())
     if not listed:
         return
-    paths = [p for _, p in listed]
+    paths = [p for _, p, _ in listed]
+    batch_bytes = sum(n for _, _, n in listed)
 
     schema = stored_schema(spark, state_dir)
     if schema is None:
         schema = infer_types(spark, paths[0])
         store_schema(spark, state_dir, schema)
 
-    headers = file_headers(spark, paths)
-    known = {c for c, _ in schema}
-    new_cols: list[str] = []
-    for header, _ in headers.values():
-        for c in _header_columns(header):
-            if c not in known and c not in new_cols:
-                new_cols.append(c)
-    if new_cols and mode == ADD_NEW_COLUMNS:
-        store_schema(spark, state_dir, schema + [(c, hints.get(c, "string")) for c in new_cols])
-        raise SchemaChanged(f"new columns {new_cols} added to the stored schema; run again")
-    if new_cols and mode == FAIL_ON_NEW_COLUMNS:
-        raise NewColumnsRejected(f"columns {new_cols} are not in the stored schema")
-
-    types = [(c, hints.get(c, t)) for c, t in schema]
-    fields = parsed_fields(spark, paths, headers)
-    hinted = [c for c, _ in types if c in hints]
-    if hinted:
-        bad = fields.agg(*[F.count_if(~_fits(F.col("fields")[c], hints[c])).alias(c) for c in hinted]).first()
-        broken = {c: bad[c] for c in hinted if bad[c]}
-        if broken:
-            raise HintViolation(f"values that do not fit their hinted type: {broken}")
-
-    out_cols = [_typed(F.col("fields")[c], t).alias(c) for c, t in types]
-    if mode == RESCUE:
-        type_of = F.create_map(*[x for c, t in types for x in (F.lit(c), F.lit(t))])
-
-        def rescued(k: Column, v: Column) -> Column:
-            t = type_of[k]
-            unknown = t.isNull() & (v != "")
-            misfit = t.isNotNull() & (v != "") & ~_fits(v, "bigint") & (t == "bigint")
-            return unknown | misfit
-
-        kept = F.map_filter(F.col("fields"), rescued)
-        out_cols.append(F.when(F.size(kept) > 0, F.to_json(kept)).alias(RESCUE_COLUMN))
-
-    version = schema_versions(spark, state_dir)[-1]
-    target = folders.attempt_path(f"{output_dir}/schema_version={version}", batch_id)
-    fields.select(*out_cols).write.format(output_format).option("header", True).save(target)
+    # Large batches are read once and kept (memory, then local disk) for both
+    # the header job and the data job; small ones are cheaper to read twice.
+    lines = read_lines(spark, paths)
+    if batch_bytes >= PERSIST_BATCH_BYTES:
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        headers = file_headers(lines)
+        known = {c for c, _ in schema}
+        new_cols: list[str] = []
+        for header, _ in headers.values():
+            for c in _header_columns(header):
+                if c not in known and c not in new_cols:
+                    new_cols.append(c)
+        if new_cols and mode == ADD_NEW_COLUMNS:
+            store_schema(spark, state_dir, schema + [(c, hints.get(c, "string")) for c in new_cols])
+            raise SchemaChanged(f"new columns {new_cols} added to the stored schema; run again")
+        if new_cols and mode == FAIL_ON_NEW_COLUMNS:
+            raise NewColumnsRejected(f"columns {new_cols} are not in the stored schema")
+
+        types = [(c, hints.get(c, t)) for c, t in schema]
+        fields = parsed_fields(spark, lines, headers)
+        hinted = [c for c, _ in types if c in hints]
+        if hinted:
+            bad = fields.agg(*[F.count_if(~_fits(F.col("fields")[c], hints[c])).alias(c) for c in hinted]).first()
+            broken = {c: bad[c] for c in hinted if bad[c]}
+            if broken:
+                raise HintViolation(f"values that do not fit their hinted type: {broken}")
+
+        out_cols = [_typed(F.col("fields")[c], t).alias(c) for c, t in types]
+        if mode == RESCUE:
+            type_of = F.create_map(*[x for c, t in types for x in (F.lit(c), F.lit(t))])
+
+            def rescued(k: Column, v: Column) -> Column:
+                t = type_of[k]
+                unknown = t.isNull() & (v != "")
+                misfit = t.isNotNull() & (v != "") & ~_fits(v, "bigint") & (t == "bigint")
+                return unknown | misfit
+
+            kept = F.map_filter(F.col("fields"), rescued)
+            out_cols.append(F.when(F.size(kept) > 0, F.to_json(kept)).alias(RESCUE_COLUMN))
+
+        version = schema_versions(spark, state_dir)[-1]
+        target = folders.attempt_path(f"{output_dir}/schema_version={version}", batch_id)
+        fields.select(*out_cols).write.format(output_format).option("header", True).save(target)
+    finally:
+        lines.unpersist()
     folders.commit(spark, output_dir, batch_id, target, {"schema_version": version})
 
 
@@ -297,8 +319,8 @@ def ingest_available(spark: SparkSession, source_dir: str, output_dir: str, stat
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Only the path and time are selected, so file contents are never read here.
-    files = reader.load(source_dir).select("path", "modificationTime")
+    # Only path, time and size are selected, so file contents are never read here.
+    files = reader.load(source_dir).select("path", "modificationTime", "length")
     query: StreamingQuery = (files.writeStream.foreachBatch(run_batch)
                              .option("checkpointLocation", f"{state_dir}/checkpoint")
                              .trigger(availableNow=True).start())
