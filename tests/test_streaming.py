@@ -281,3 +281,14 @@ def test_merge_batch_is_idempotent_per_source_and_batch(spark):
     assert folders.committed(spark, table) == [0, 1]  # same rows from another query: new version
     again = _rows(upsert.read_table_version(spark, table), "caller_id", "callee_id", "duration", "seq")
     assert first == again == [(1, 2, 10, 5), (3, 4, None, 1)]
+
+
+def test_large_batches_read_files_once(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "PERSIST_BATCH_BYTES", 0)
+    src, out, state = _drift(spark, "t-ingest-persisted")
+    _land(spark, f"{src}/1.csv", FIRST)
+    _land(spark, f"{src}/2.csv", DRIFTED + "9,10,11,\n")
+    ingest.ingest_available(spark, src, out, state, mode=ingest.RESCUE)
+    got = _rows(ingest.read_ingested(spark, out, state, rescue=True),
+                "caller_id", "callee_id", "duration", "_rescued_data")
+    assert got == [(1, 2, 30, None), (3, 4, 45, '{"tower":"007"}'), (10, 11, 9, None)]
