@@ -24,11 +24,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; fails if the file already exists."""
     fs, p = _fs(spark, path)
