@@ -242,6 +242,29 @@ def customer_monthly_summary(txns: DataFrame) -> DataFrame:
         "net_change", F.col("deposit_amount") - F.col("purchase_amount") - F.col("withdrawal_amount"))
 
 
+def allocation_breaks(nodes: DataFrame) -> DataFrame:
+    """Closed allocations that no allocation of the same customer follows the next day.
+
+    Stays are meant to follow each other (the next starts the day after the
+    previous ends); this lists each distinct closed stay with a valid end
+    whose customer has no stay starting on the following day. An anti-join
+    on (customer_id, day) rather than a per-customer window: the composite
+    key spreads a customer with many stays across partitions.
+    """
+    stays = nodes.select("customer_id", "node_id",
+                         parse_ymd_date("start_date").alias("start_date"),
+                         F.trim("end_date").alias("end_text"))
+    closed = (stays.where(F.col("end_text") != OPEN_END)
+              .select("customer_id", "node_id", "start_date",
+                      parse_ymd_date("end_text").alias("end_date"))
+              .where(F.col("end_date").isNotNull())
+              .distinct())
+    starts = (stays.where(F.col("start_date").isNotNull())
+              .select("customer_id", F.col("start_date").alias("next_start")).distinct())
+    followed = F.date_add(closed["end_date"], 1) == starts["next_start"]
+    return closed.join(starts, (closed["customer_id"] == starts["customer_id"]) & followed, "left_anti")
+
+
 def _last_month(txns: DataFrame) -> DataFrame:
     """One row: the first day of the latest month with a valid transaction date.
 
@@ -472,6 +495,10 @@ def bank_region_month_end_balance(spark: SparkSession, tables_dir: str) -> DataF
     return region_month_end_balance(_nodes(spark, tables_dir), _txns(spark, tables_dir))
 
 
+def bank_allocation_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return allocation_breaks(_nodes(spark, tables_dir))
+
+
 def bank_txn_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the stored transactions into two tables under the shared folder."""
     from larkspur.session import work_folder
@@ -679,3 +706,14 @@ m AS (
 SELECT region_id, month_end, COUNT(*) AS customers, CAST(SUM(closing_balance) AS BIGINT) AS total_balance
 FROM m GROUP BY region_id, month_end
 """
+
+ALLOCATION_BREAKS_SQL = f"""
+WITH s AS (SELECT customer_id, node_id, {ymd_date('start_date')} AS start_date,
+                  trim(end_date) AS end_text FROM customer_nodes),
+c AS (SELECT DISTINCT customer_id, node_id, start_date, {ymd_date('end_text')} AS end_date
+      FROM s WHERE end_text <> '{OPEN_END}'),
+n AS (SELECT DISTINCT customer_id, start_date AS next_start FROM s WHERE start_date IS NOT NULL)
+SELECT * FROM c WHERE end_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM n WHERE n.customer_id = c.customer_id
+                  AND n.next_start = c.end_date + INTERVAL 1 DAY)
+"""

@@ -287,3 +287,9 @@ def test_battalion_percentiles_interpolate(spark):
            for r in incidents.battalion_delay_percentiles(incidents.normalize_dates(fire)).collect()}
     assert got[("B01", dt.date(2018, 1, 1))] == (3, 2.0, pytest.approx(2.8))
     assert got[(None, dt.date(2018, 2, 1))] == (1, 2.0, 2.0)
+
+
+def test_allocation_breaks(odd_nodes):
+    got = {(r.customer_id, r.end_date) for r in bank.allocation_breaks(odd_nodes).collect()}
+    assert got == {(2, dt.date(2020, 3, 2)), (4, dt.date(2021, 6, 3)), (5, dt.date(2023, 3, 5)),
+                   (7, dt.date(2023, 1, 2))}
