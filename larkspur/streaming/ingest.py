@@ -161,14 +161,18 @@ def parsed_fields(spark: SparkSession, lines: DataFrame,
                   headers: Mapping[str, tuple[str, int]]) -> DataFrame:
     """Data lines as ``fields``: a map from header name to text, in header order.
 
-    Each distinct header gets its own ``from_csv`` parser; lines pick theirs
-    through a broadcast of the per-file headers, whose size is the number of
-    files in the batch.
+    Each distinct header gets its own ``from_csv`` parser. Lines find their
+    file's header through literal maps (file -> header, file -> header
+    position); a batch holds at most ``max_files_per_trigger`` files, so the
+    maps stay small and no join is needed.
     """
-    header_rows = [(f, h, i) for f, (h, i) in headers.items()]
-    header_df = F.broadcast(spark.createDataFrame(
-        header_rows, "file string, header string, header_id bigint"))
-    lines = lines.join(header_df, "file")
+    def literal_map(values: dict) -> Column:
+        return F.create_map(*[F.lit(x) for kv in values.items() for x in kv])
+
+    header_of = literal_map({f: h for f, (h, _) in headers.items()})
+    header_at = literal_map({f: i for f, (_, i) in headers.items()})
+    lines = lines.withColumns({"header": header_of[F.col("file")],
+                               "header_id": header_at[F.col("file")]})
     lines = lines.where((F.col("line_id") != F.col("header_id")) & (F.col("value") != ""))
     fields: Column | None = None
     for header in sorted({h for h, _ in headers.values()}):
