@@ -292,3 +292,31 @@ def test_large_batches_read_files_once(spark, monkeypatch):
     got = _rows(ingest.read_ingested(spark, out, state, rescue=True),
                 "caller_id", "callee_id", "duration", "_rescued_data")
     assert got == [(1, 2, 30, None), (3, 4, 45, '{"tower":"007"}'), (10, 11, 9, None)]
+
+
+def test_upsert_recovers_from_a_failure_between_write_and_commit(spark, monkeypatch):
+    base = work_folder(spark, "t-upsert-crash")
+    src, table, ckpt = f"{base}/in", f"{base}/table", f"{base}/ckpt"
+    schema = spark.createDataFrame([], CALL_COLS).schema
+    _land_records(spark, src, "1", [(1, 2, 30, 1, T0), (3, 4, 5, 2, T0)])
+    _land_records(spark, src, "2", [(1, 2, 99, 3, T0)])
+    real_commit = folders.commit
+    calls = {"n": 0}
+
+    def failing_commit(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:  # the second batch's data is written, its marker is not
+            raise RuntimeError("simulated executor loss")
+        return real_commit(*args, **kwargs)
+
+    monkeypatch.setattr(folders, "commit", failing_commit)
+    stream = windows.parquet_stream(spark, f"{src}/*", schema, max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        upsert.start_upsert(stream, table, ckpt).awaitTermination()
+    assert folders.committed(spark, table) == [0]
+    monkeypatch.setattr(folders, "commit", real_commit)
+    stream = windows.parquet_stream(spark, f"{src}/*", schema, max_files_per_trigger=1)
+    upsert.start_upsert(stream, table, ckpt).awaitTermination()
+    assert folders.committed(spark, table) == [0, 1]
+    got = _rows(upsert.read_table_version(spark, table), "caller_id", "callee_id", "duration", "seq")
+    assert got == [(1, 2, 99, 3), (3, 4, 5, 2)]
