@@ -260,9 +260,11 @@ def allocation_breaks(nodes: DataFrame) -> DataFrame:
               .where(F.col("end_date").isNotNull())
               .distinct())
     starts = (stays.where(F.col("start_date").isNotNull())
-              .select("customer_id", F.col("start_date").alias("next_start")).distinct())
-    followed = F.date_add(closed["end_date"], 1) == starts["next_start"]
-    return closed.join(starts, (closed["customer_id"] == starts["customer_id"]) & followed, "left_anti")
+              .select(F.col("customer_id").alias("next_customer"),
+                      F.col("start_date").alias("next_start")).distinct())
+    followed = ((F.col("customer_id") == F.col("next_customer"))
+                & (F.date_add(F.col("end_date"), 1) == F.col("next_start")))
+    return closed.join(starts, followed, "left_anti")
 
 
 def _last_month(txns: DataFrame) -> DataFrame:

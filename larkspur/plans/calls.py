@@ -60,8 +60,9 @@ def daily_top_callees(records: DataFrame, k: int = 5, salt: int = 16) -> DataFra
     no task ever ranks all of a busy day's callees. Exact, because a day's
     top ``k`` are each among the top ``k`` of their own slice.
     """
-    pairs = (records.select(F.to_date("ts").alias("day"), "callee_id", "caller_id")
-             .distinct())
+    # The UTC day from epoch seconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    pairs = records.select(day.alias("day"), "callee_id", "caller_id").distinct()
     counted = pairs.groupBy("day", "callee_id").agg(F.count(F.lit(1)).alias("callers"))
     order = [F.col("callers").desc(), F.col("callee_id").asc()]
     sliced = counted.withColumn("slice", F.pmod(F.xxhash64("callee_id"), F.lit(salt)))
