@@ -113,7 +113,7 @@ FROM c GROUP BY 1, 2
 """
 
 DAILY_TOP_CALLEES_SQL = """
-WITH c AS (SELECT CAST(ts AS DATE) AS day, callee_id, COUNT(DISTINCT caller_id) AS callers
+WITH c AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, callee_id, COUNT(DISTINCT caller_id) AS callers
            FROM call_records GROUP BY 1, 2),
 r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY callers DESC, callee_id) AS INTEGER)
              AS rank, callee_id, callers FROM c)
