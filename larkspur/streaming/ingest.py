@@ -150,6 +150,7 @@ def file_headers(lines: DataFrame) -> dict[str, tuple[str, int]]:
 
 
 def _header_columns(header: str) -> list[str]:
+    """Column names of a header line: plain names separated by commas."""
     return [c.strip() for c in header.split(",")]
 
 
@@ -190,6 +191,8 @@ def infer_types(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     lines = read_lines(spark, [path]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         headers = file_headers(lines)
+        if not headers:
+            raise IngestError(f"cannot infer a schema: {path} has no header line")
         (header, _), = headers.values()
         cols = _header_columns(header)
         parsed = parsed_fields(spark, lines, headers)
