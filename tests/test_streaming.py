@@ -320,3 +320,16 @@ def test_upsert_recovers_from_a_failure_between_write_and_commit(spark, monkeypa
     assert folders.committed(spark, table) == [0, 1]
     got = _rows(upsert.read_table_version(spark, table), "caller_id", "callee_id", "duration", "seq")
     assert got == [(1, 2, 99, 3), (3, 4, 5, 2)]
+
+
+def test_hint_types_a_column_added_by_evolution(spark):
+    src, out, state = _drift(spark, "t-ingest-add-hinted")
+    _land(spark, f"{src}/a/1.csv", FIRST)
+    ingest.ingest_available(spark, src, out, state, hints={"tower": "bigint"})
+    _land(spark, f"{src}/b/2.csv", DRIFTED)
+    with pytest.raises(ingest.SchemaChanged):
+        ingest.ingest_available(spark, src, out, state, hints={"tower": "bigint"})
+    assert ingest.stored_schema(spark, state)[-1] == ("tower", "bigint")
+    ingest.ingest_available(spark, src, out, state, hints={"tower": "bigint"})
+    got = _rows(ingest.read_ingested(spark, out, state), "caller_id", "tower")
+    assert got == [(1, None), (3, 7)]
