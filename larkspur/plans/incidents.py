@@ -61,17 +61,21 @@ def latest_incident(normalized: DataFrame) -> DataFrame:
     return normalized.agg(F.max("IncidentDate").alias("latest_incident"))
 
 
-def recent_calls(normalized: DataFrame, days: int = 7) -> DataFrame:
-    """Rows from the ``days`` days before the newest incident day; that day itself excluded."""
+def _recent(normalized: DataFrame, days: int) -> DataFrame:
+    """Rows with ``newest - days <= IncidentDate < newest``, newest the latest incident."""
     newest = latest_incident(normalized).scalar()
     lower = F.date_sub(F.to_date(newest), days).cast("timestamp")
-    kept = normalized.where((F.col("IncidentDate") >= lower) & (F.col("IncidentDate") < newest))
-    return kept.select("RowID", "CallNumber", "UnitID", "CallType", "IncidentDate")
+    return normalized.where((F.col("IncidentDate") >= lower) & (F.col("IncidentDate") < newest))
+
+
+def recent_calls(normalized: DataFrame, days: int = 7) -> DataFrame:
+    """Rows from the ``days`` days before the newest incident day; that day itself excluded."""
+    return _recent(normalized, days).select("RowID", "CallNumber", "UnitID", "CallType", "IncidentDate")
 
 
 def recent_dates(normalized: DataFrame, days: int = 7) -> DataFrame:
     """The distinct incident days of :func:`recent_calls`, newest first."""
-    return (recent_calls(normalized, days).select("IncidentDate").distinct()
+    return (_recent(normalized, days).select("IncidentDate").distinct()
             .orderBy(F.col("IncidentDate").desc()))
 
 
