@@ -69,3 +69,30 @@ def test_fire_report_end_to_end(spark):
     assert (row.avg_delay, row.max_delay, row.min_delay, row.peak_month_count_2018) == (5.5, 9.0, 1.5, 4)
     worst = {(r.CallType, r.Address) for r in spark.read.parquet(f"{out}/worst_delay").collect()}
     assert worst == {("Medical", "B St"), ("Alarm", "C St")}
+
+
+def test_candy_count_job_hands_every_row_to_the_callback(spark):
+    base = work_folder(spark, "t-candy-job")
+    # Made-up tallies, including a null state and a null count.
+    path = _file(spark, base, "candy.csv", "State,Color,Count\nCA,Red,5\nCA,Red,\nTX,Blue,1\n,Red,3\n")
+    seen = spark.sparkContext.accumulator(0)
+
+    def callback(row):
+        seen.add(1)
+
+    rows = [tuple(r) for r in reports.candy_count(spark, path, callback).collect()]
+    assert rows == [(None, "Red", 1), ("CA", "Red", 1), ("TX", "Blue", 1)]
+    assert seen.value == 3
+
+
+def test_blog_expressions_job_reads_declared_json(spark):
+    base = work_folder(spark, "t-blog-job")
+    # Made-up blog records in varying field order.
+    path = _file(spark, base, "blogs.json",
+                 '{"Id": 1, "First": "A", "Last": "B", "Hits": 10000, "Campaigns": ["x"]}\n'
+                 '{"Hits": 10001, "Id": 2, "First": "C", "Last": null}\n'
+                 '{"Id": 3, "First": "D", "Last": "E"}\n')
+    rows = [(r.Id, r.hits_doubled, r.Is_BigHitters, r.Is_BigHitters_ge, r.Author_ID)
+            for r in reports.blog_expressions(spark, path).collect()]
+    assert rows == [(2, 20002, True, True, None), (1, 20000, False, True, "A_B_1"),
+                    (3, None, None, None, "D_E_3")]
