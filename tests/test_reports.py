@@ -96,3 +96,14 @@ def test_blog_expressions_job_reads_declared_json(spark):
             for r in reports.blog_expressions(spark, path).collect()]
     assert rows == [(2, 20002, True, True, None), (1, 20000, False, True, "A_B_1"),
                     (3, None, None, None, "D_E_3")]
+
+
+def test_command_line_runs_an_analysis(spark, capsys):
+    from larkspur.__main__ import analyses, main
+    from tests.conftest import tables_dir
+
+    assert {"bank_closing_balance", "fire_peak_months", "call_daily_top_callees"} <= set(analyses())
+    assert main(["--list"]) == 0 and "bank_unique_nodes" in capsys.readouterr().out
+    out = f"{work_folder(spark, 't-cli')}/result"
+    assert main(["bank_unique_nodes", tables_dir("sf0.01"), out]) == 0
+    assert spark.read.parquet(out).first().unique_nodes == 6
