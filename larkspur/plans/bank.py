@@ -15,6 +15,8 @@ reduction, over at most one row per customer and month.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -390,10 +392,16 @@ def split_transactions(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def validate_transactions(spark: SparkSession, txns: DataFrame, valid_path: str,
                           quarantine_path: str) -> DataFrame:
-    """Write valid rows and quarantined rows as Parquet tables; return the quarantine."""
+    """Write valid rows and quarantined rows as Parquet tables; return the quarantine.
+
+    The two writes are independent Spark jobs and run concurrently.
+    """
     valid, quarantine = split_transactions(txns)
-    valid.write.parquet(valid_path)
-    quarantine.write.parquet(quarantine_path)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [pool.submit(valid.write.parquet, valid_path),
+                  pool.submit(quarantine.write.parquet, quarantine_path)]
+        for future in writes:
+            future.result()
     return spark.read.parquet(quarantine_path)
 
 
