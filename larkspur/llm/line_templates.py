@@ -33,7 +33,8 @@ def template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8, leas
     lines = _lines(docs, id_col, text_col, least_words)
     # Stored, so that Spark knows the size of this list when it plans the join.
     leaves = stored(lines.select("doc", "leaf").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
-    likely = stored(lines.join(leaves, "leaf"), "likely-lines")
+    # Repeated rows count once, or their words would cancel out in the template's hash.
+    likely = stored(lines.join(leaves, "leaf").dropDuplicates(["doc", "at", "words"]), "likely-lines")
     words = likely.select("doc", "at", "leaf", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
     fixed = words.groupBy("leaf", "place", "word").count().where(F.col("count") >= min_docs).select(
         "leaf", "place", "word", F.xxhash64("place", "word").alias("part"))
