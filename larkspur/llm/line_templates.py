@@ -31,18 +31,17 @@ def template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8, leas
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc, dropped) for every document with boilerplate; ``dropped`` lists line numbers from 0."""
     lines = _lines(docs, id_col, text_col, least_words)
-    # Stored, so that Spark knows the size of this list when it plans the join.
     leaves = stored(lines.select("doc", "leaf").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
     # Repeated rows count once, or their words would cancel out in the template's hash.
     likely = stored(lines.join(leaves, "leaf").dropDuplicates(["doc", "at", "words"]), "likely-lines")
     words = likely.select("doc", "at", "leaf", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
-    fixed = words.groupBy("leaf", "place", "word").count().where(F.col("count") >= min_docs).select(
-        "leaf", "place", "word", F.xxhash64("place", "word").alias("part"))
+    fixed = stored(words.groupBy("leaf", "place", "word").count().where(F.col("count") >= min_docs).select(
+        "leaf", "place", "word", F.xxhash64("place", "word").alias("part")), "fixed-words")
     shapes = stored(words.join(fixed, ["leaf", "place", "word"]).groupBy("doc", "at", "leaf", "size")
                     .agg(F.bit_xor("part").alias("template"), F.count("*").alias("known"))
                     .where(F.col("known") >= alike * F.col("size")).select("doc", "at", "leaf", "template"), "templates")
-    common = (shapes.select("doc", "leaf", "template").distinct().groupBy("leaf", "template").count()
-              .where(F.col("count") >= min_docs).select("leaf", "template"))
+    common = stored(shapes.select("doc", "leaf", "template").distinct().groupBy("leaf", "template").count()
+                    .where(F.col("count") >= min_docs).select("leaf", "template"), "common-templates")
     return shapes.join(common, ["leaf", "template"]).groupBy("doc").agg(F.collect_set("at").alias("dropped"))
 
 

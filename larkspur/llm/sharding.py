@@ -46,7 +46,7 @@ def propagate(linked: DataFrame, shards: int, quota: int) -> DataFrame:
         open_cells = cells.where(_by_shard(room) > 0)
         goals = open_cells.groupBy("link").agg(F.max(F.struct("count", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"))
         sizes = cells.groupBy("link").agg(F.sum("count").alias("members"))
-        goals = goals.join(sizes, "link").select("link", F.col("best.shard").alias("goal"), (F.col("members") - F.col("best.count")).alias("coming"), "members")
+        goals = stored(goals.join(sizes, "link").select("link", F.col("best.shard").alias("goal"), (F.col("members") - F.col("best.count")).alias("coming"), "members"), "goals")
         coming = {r["goal"]: r["n"] for r in goals.groupBy("goal").agg(F.sum("coming").alias("n")).collect()}
         share = [min(1.0, room[s] / max(1, coming.get(s, 0))) for s in range(shards)]
         # Small groups move as a whole or not at all, large ones in part.
@@ -97,8 +97,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     start = F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int").alias("shard")
     # Groups that would fill more than half a shard are cut into parts that don't.
     parts = F.ceil(F.col("count") * 2 / max(1, quota))
-    shared = nodes.where("hash is not null").groupBy("hash").count().where("count > 1").select(
-        F.col("hash").alias("same"), parts.alias("parts"))
+    shared = stored(nodes.where("hash is not null").groupBy("hash").count().where("count > 1").select(
+        F.col("hash").alias("same"), parts.alias("parts")), "copied-texts")
     link = F.when(F.col("parts") > 1, F.xxhash64("same", F.pmod(F.xxhash64("doc", F.lit("part")), F.col("parts")))).otherwise(F.col("same"))
     rows = nodes.join(shared, F.col("hash") == F.col("same"), "left").select("doc", "size", "crc", link.alias("link"), start)
     rows = stored(rows, "linked")

@@ -113,7 +113,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
     groups = classes.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     ids = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = groups.join(ids, "component").select("fingerprint", "component_id")
+    named = stored(groups.join(ids, "component").select("fingerprint", "component_id"), "components")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
