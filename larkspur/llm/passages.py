@@ -191,9 +191,9 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, tokens: Tokens, inde
         _stretch_rows(tokens, window, gram),
         f"doc {docs.schema['doc'].dataType.simpleString()}, check long, start long, windows int, anchor long, content long"),
         "stretches")
-    anchors = (found.groupBy("anchor")
-               .agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike"))
-               .where("n > 1").select("anchor", "alike", (F.col("n") > CROWDED).alias("crowded")))
+    anchors = stored(found.groupBy("anchor")
+                     .agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("alike"))
+                     .where("n > 1").select("anchor", "alike", (F.col("n") > CROWDED).alias("crowded")), "anchors")
     shared = stored(found.join(anchors, "anchor"), "shared-stretches")
 
     differing = (shared.where("not alike").groupBy("anchor", "content")
@@ -212,8 +212,8 @@ def repeated_spans(docs: DataFrame, window: int, gram: int, tokens: Tokens, inde
     far = windows.join(common, ["anchor", "hash"]).select("anchor", "content", "first", F.col("first").alias("last"))
     copied = differing.where("n > 1").select(
         "anchor", "content", F.lit(0).alias("first"), (F.col("one.windows") - 1).alias("last"))
-    ranges = (near.union(far).union(copied).groupBy("anchor", "content")
-              .agg(F.collect_set(F.struct("first", "last")).alias("ranges")))
+    ranges = stored(near.union(far).union(copied).groupBy("anchor", "content")
+                    .agg(F.collect_set(F.struct("first", "last")).alias("ranges")), "ranges")
 
     span = F.struct(F.col("start"), (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
     partly = (shared.where("not alike").join(ranges, ["anchor", "content"])
