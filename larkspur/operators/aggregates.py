@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -58,6 +58,24 @@ def approx_quantiles(col: str | Column, probs: Sequence[float], rel_error: float
     return F.percentile_approx(col, list(probs), relative_error_accuracy(rel_error))
 
 
+def ranked_quantiles(df: DataFrame, key: str, value: str, probs: dict[str, float]) -> DataFrame:
+    """Per ``key``, the value at the rank nearest to p * n for each named probability.
+
+    For columns with few distinct values: rows are first counted per value, so
+    the running totals cover distinct values, not rows. Null values are left out.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).count()
+    group = Window.partitionBy(key)
+    upto = F.sum("count").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.select(key, value, "count", upto.alias("upto"), F.sum("count").over(group).alias("n"))
+
+    def at(p: float) -> Column:
+        rank = F.greatest(F.floor(F.col("n") * p + 0.5), F.lit(1))
+        return F.max(F.when((rank <= F.col("upto")) & (rank > F.col("upto") - F.col("count")), F.col(value)))
+
+    return ranked.groupBy(key).agg(*(at(p).alias(name) for name, p in probs.items()))
+
+
 def exact_percentiles(col: str | Column, probs: Sequence[float]) -> Column:
     """Exact percentiles with linear interpolation between neighbouring ranks.
 

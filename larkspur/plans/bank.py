@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.dates import days_between, month_start, parse_ymd_date
 from larkspur.functions.expressions import ratio_half_up, signed_amount
 from larkspur.operators.aggregates import approx_quantiles, distinct_count_with_null, exact_percentiles
+from larkspur.operators.ordering import preview_rows
 from larkspur.plans.sqltext import half_up, ymd_date
 from larkspur.tables import read_table
 
@@ -357,6 +358,12 @@ def region_month_end_balance(nodes: DataFrame, txns: DataFrame) -> DataFrame:
                  F.sum("closing_balance").alias("total_balance")))
 
 
+def txns_preview(txns: DataFrame, n: int = 5) -> DataFrame:
+    """A first look: ``n`` rows, text without surrounding spaces and null if nothing remains."""
+    clean = lambda c: F.nullif(F.trim(c), F.lit("")).alias(c)
+    return preview_rows(txns.select("customer_id", clean("txn_date"), clean("txn_type"), "txn_amount"), n)
+
+
 def txn_amount_quantiles_approx(txns: DataFrame, rel_error: float = 0.1) -> DataFrame:
     """Approximate 0.8 and 0.95 quantiles of amounts per known type."""
     q = approx_quantiles("txn_amount", (0.8, 0.95), rel_error)
@@ -497,6 +504,10 @@ def bank_customer_monthly_summary(spark: SparkSession, tables_dir: str) -> DataF
     return customer_monthly_summary(_txns(spark, tables_dir))
 
 
+def bank_txns_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return txns_preview(_txns(spark, tables_dir))
+
+
 def bank_txn_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return txn_amount_quantiles_approx(_txns(spark, tables_dir))
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from larkspur.session import use_utc
 from larkspur.tables import read_table
 
+#: In microseconds.
+SECOND = 1_000_000
+
 
 def dedup_replays(records: DataFrame) -> DataFrame:
     """Each distinct record once (replays are exact copies)."""
@@ -75,6 +78,36 @@ def daily_top_callees(records: DataFrame, k: int = 5, salt: int = 16) -> DataFra
             .select("day", "rank", "callee_id", "callers"))
 
 
+def peak_concurrency(records: DataFrame) -> DataFrame:
+    """Per hour, the most calls in progress at one moment and when that peak was first reached.
+
+    A call adds one when it starts and takes one away when it ends. The changes
+    are summed per moment, then per minute, so only minutes (few, whatever the
+    number of calls) go through one running total; the moments of each minute
+    start from the calls carried over into it.
+    """
+    unique = _one_per_call(records.where("duration > 0"))
+    start = F.unix_micros("ts")
+    end = start + F.col("duration").cast("long") * SECOND
+    moments = (unique.select(F.inline(F.array(F.struct(start.alias("at"), F.lit(1).alias("change")),
+                                              F.struct(end.alias("at"), F.lit(-1).alias("change")))))
+               .groupBy("at").agg(F.sum("change").alias("change"))
+               .withColumn("minute", F.floor(F.col("at") / (60 * SECOND))))
+    in_order = Window.orderBy("minute")
+    minutes = moments.groupBy("minute").agg(F.sum("change").alias("change")).select(
+        "minute", F.sum("change").over(in_order).alias("after"), F.lead("minute").over(in_order).alias("next"))
+    carried = minutes.where("next is not null").select(
+        F.explode(F.sequence(F.col("minute") + 1, "next")).alias("minute"), F.col("after").alias("change"))
+    changes = carried.select((F.col("minute") * 60 * SECOND).alias("at"), "change", "minute").union(
+        moments.select("at", "change", "minute"))
+    calls = F.sum("change").over(Window.partitionBy("minute").orderBy("at"))
+    peaks = changes.withColumn("calls", calls).groupBy(F.floor(F.col("minute") / 60).alias("hour")).agg(
+        F.max(F.struct("calls", (-F.col("at")).alias("before"))).alias("peak"))
+    return peaks.where("peak.calls > 0").select(
+        F.timestamp_micros(F.col("hour") * 3600 * SECOND).alias("window_start"), F.col("peak.calls").alias("peak_calls"),
+        F.timestamp_micros(-F.col("peak.before")).alias("peak_start"))
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, tables_dir, "call_records")
@@ -92,6 +125,10 @@ def call_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_counts(_records(spark, tables_dir))
 
 
+def call_peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peak_concurrency(_records(spark, tables_dir))
+
+
 def call_daily_top_callees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_top_callees(_records(spark, tables_dir))
 
@@ -119,3 +156,16 @@ r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY callers DESC
              AS rank, callee_id, callers FROM c)
 SELECT * FROM r WHERE rank <= 5
 """
+
+PEAK_CONCURRENCY_SQL = """
+WITH calls AS (SELECT DISTINCT seq, ts AS began, ts + to_seconds(duration) AS ended FROM call_records WHERE duration > 0),
+moments AS (SELECT t, SUM(change) AS change FROM
+            (SELECT began AS t, 1 AS change FROM calls UNION ALL SELECT ended, -1 FROM calls) GROUP BY t),
+levels AS (SELECT t, SUM(change) OVER (ORDER BY t) AS n, LEAD(t) OVER (ORDER BY t) AS until FROM moments),
+pieces AS (SELECT n, h, GREATEST(t, h) AS t, until FROM (
+               SELECT t, until, n, UNNEST(generate_series(date_trunc('hour', t), until, INTERVAL 1 HOUR)) AS h
+               FROM levels WHERE n > 0) WHERE h < until),
+peaks AS (SELECT h, MAX(n) AS n FROM pieces GROUP BY h)
+SELECT h AS window_start, CAST(p.n AS BIGINT) AS peak_calls, MIN(t) AS peak_start
+FROM pieces JOIN peaks p USING (h) WHERE pieces.n = p.n GROUP BY h, p.n
+"""

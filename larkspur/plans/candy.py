@@ -31,13 +31,20 @@ def state_color_totals(tallies: DataFrame) -> DataFrame:
     return sorted_counts(totals)
 
 
-def deliver_counts(spark: SparkSession, tallies: DataFrame,
-                   callback: Callable[[Row], None] | None = None) -> DataFrame:
-    """Hand every (State, Color) count row to ``callback`` on the executors.
+class Tally:
+    """A row callback that adds up, over all executors, what it is handed."""
 
-    Returns the delivered counts. Without a callback, rows are tallied in an
-    accumulator, which also lets the caller confirm every row was delivered.
-    """
+    def __init__(self, spark: SparkSession) -> None:
+        self.groups = spark.sparkContext.accumulator(0)
+        self.tallies = spark.sparkContext.accumulator(0)
+
+    def __call__(self, row: Row) -> None:
+        self.groups.add(1)
+        self.tallies.add(row["agg_count"])
+
+
+def deliver_counts(spark: SparkSession, tallies: DataFrame, callback: Callable[[Row], None]) -> DataFrame:
+    """Hand every (State, Color) count row to ``callback`` on the executors; return the delivered counts."""
     counts = state_color_counts(tallies)
     row_sink(spark, counts, callback)
     return counts
@@ -52,7 +59,11 @@ def candy_state_color_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candy_row_callback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deliver_counts(spark, _tallies(spark, tables_dir))
+    """One row: how many groups, and how many tallies in all, reached a callback on the executors."""
+    tally = Tally(spark)
+    deliver_counts(spark, _tallies(spark, tables_dir), tally)
+    return spark.range(1).select(F.lit(tally.groups.value).cast("long").alias("groups"),
+                                 F.lit(tally.tallies.value).cast("long").alias("tallies"))
 
 
 STATE_COLOR_COUNTS_SQL = """

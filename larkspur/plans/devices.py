@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.operators.aggregates import approx_quantiles
+from larkspur.operators.aggregates import ranked_quantiles
 from larkspur.tables import read_table
 
 HIGH_CO2 = 1400
@@ -38,11 +38,9 @@ def country_stats(readings: DataFrame) -> DataFrame:
         F.count_if(F.col("c02_level") > HIGH_CO2).alias("high_co2_devices"))
 
 
-def c02_quantiles_approx(readings: DataFrame, rel_error: float = 0.1) -> DataFrame:
-    """Approximate 0.8 and 0.95 CO2 quantiles per country code, all readings included."""
-    q = approx_quantiles("c02_level", (0.8, 0.95), rel_error)
-    return (readings.where(F.col("c02_level").isNotNull()).groupBy("cca3").agg(q.alias("q"))
-            .select("cca3", F.col("q")[0].alias("q80"), F.col("q")[1].alias("q95")))
+def c02_quantiles_approx(readings: DataFrame) -> DataFrame:
+    """The levels nearest to the 0.8 and 0.95 CO2 quantiles of each country code, all readings included."""
+    return ranked_quantiles(readings, "cca3", "c02_level", {"q80": 0.8, "q95": 0.95})
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from larkspur.functions.dates import (
     parse_us_day_timestamp,
     year_bounds,
 )
-from larkspur.operators.aggregates import approx_quantiles, distinct_count_with_null
+from larkspur.operators.aggregates import distinct_count_with_null, ranked_quantiles
 from larkspur.operators.ordering import top_k
 from larkspur.plans.sqltext import us_day
 from larkspur.session import use_utc
@@ -169,11 +169,9 @@ def delay_by_call_type(calls: DataFrame) -> DataFrame:
                                          F.max("Delay").alias("max_delay"))
 
 
-def delay_quantiles_approx(calls: DataFrame, rel_error: float = 0.1) -> DataFrame:
-    """Approximate 0.8 and 0.95 delay quantiles per call type."""
-    q = approx_quantiles("Delay", (0.8, 0.95), rel_error)
-    return (calls.where(F.col("Delay").isNotNull()).groupBy("CallType").agg(q.alias("q"))
-            .select("CallType", F.col("q")[0].alias("q80"), F.col("q")[1].alias("q95")))
+def delay_quantiles_approx(calls: DataFrame) -> DataFrame:
+    """The delays nearest to the 0.8 and 0.95 quantiles of each call type."""
+    return ranked_quantiles(calls, "CallType", "Delay", {"q80": 0.8, "q95": 0.95})
 
 
 def yearly_calls_by_type(normalized: DataFrame) -> DataFrame:

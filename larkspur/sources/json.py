@@ -10,7 +10,6 @@ from pyspark.sql.types import (
     ByteType,
     DataType,
     DateType,
-    DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -54,8 +53,6 @@ def can_up_cast(source: DataType, target: DataType) -> bool:
     rs, rt = _rank(source), _rank(target)
     if rs is not None and rt is not None:
         return rs <= rt
-    if isinstance(source, DecimalType) and isinstance(target, (DoubleType, FloatType)):
-        return True
     if isinstance(target, StringType) and isinstance(source, AtomicType):
         return True
     if isinstance(source, DateType) and isinstance(target, TimestampType):

@@ -127,15 +127,15 @@ def _caught_up(query: StreamingQuery, one_batch_takes_all: bool) -> bool:
     return one_batch_takes_all
 
 
-def run_until_caught_up(query: StreamingQuery, one_batch_takes_all: bool = True,
+def run_until_caught_up(query: StreamingQuery, one_batch_takes_all: bool = False,
                         poll_seconds: float = 0.2) -> None:
     """Wait until every file landed before the call is processed, then stop the query.
 
-    With an interval trigger the first batch starts at once. When the source
-    hands every available file to one batch (no per-trigger file cap), the
-    query is stopped as soon as a batch has finished, instead of idling until
-    the next interval confirms there is nothing more; otherwise it waits for
-    a trigger that finds no new data.
+    For interval triggers; a run-once query ends by itself, so await its
+    termination instead. By default this waits for a trigger that finds no new
+    data. If the source hands every available file to one batch, because no
+    per-trigger file cap is set, say so with ``one_batch_takes_all``: the query
+    is then stopped as soon as a batch has finished.
     """
     try:
         while query.isActive and not _caught_up(query, one_batch_takes_all):

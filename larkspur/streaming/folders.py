@@ -25,13 +25,32 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; fails if the file already exists."""
+    """Create a small text file; fails if the file already exists.
+
+    The text is written under a temporary name that readers ignore and then
+    renamed, so the file is never seen empty or in part, whenever a writer dies.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    folder, _, name = path.rpartition("/")
+    _, draft = _fs(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise FileExistsError(f"{path} exists or can't be created")
+
+
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, or None if it is empty; the rest is not read."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        java = spark.sparkContext._jvm.java.io
+        return java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -24,12 +24,10 @@ schema lacks:
 Type hints (``{"duration": "bigint"}``) force a column's type; a run holding a
 non-empty value that does not fit fails before writing anything.
 
-Each micro-batch runs two jobs over its files' lines: one finds each file's
-header (first line of the file's first split), one parses every data line
-with ``from_csv`` under its file's header. A batch of 256 MB or more is read
-once and persisted for both; smaller batches are read twice, which is cheaper
-than caching them. Only file paths and header
-texts reach the driver. Output goes to a fresh attempt folder under
+Each run is one micro-batch. It opens every new file for its first line only,
+groups the files by that header, lets Spark's CSV reader read each group as text
+and combines the groups by column name. Only paths and header texts reach the
+driver. Output goes to a fresh attempt folder under
 ``{output}/schema_version={v}/batch_id={n}/`` and is committed with a marker,
 so a replayed batch is skipped and readers see only complete batches; nothing
 is overwritten or deleted.
@@ -39,8 +37,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,8 +56,8 @@ MODES = (ADD_NEW_COLUMNS, FAIL_ON_NEW_COLUMNS, RESCUE, IGNORE)
 RESCUE_COLUMN = "_rescued_data"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Batches at least this large keep their lines between the header and data jobs.
-PERSIST_BATCH_BYTES = 256 * 1024 * 1024
+# Files opened at the same time to read their first line.
+HEADER_READERS = 32
 
 
 class IngestError(RuntimeError):
@@ -124,29 +123,11 @@ def stored_schema_table(spark: SparkSession, state_dir: str) -> DataFrame:
 # Reading one batch of files
 # --------------------------------------------------------------------------
 
-def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line of ``paths`` with its file, split start and scan position.
-
-    Persist the result when it is used twice: the scan positions come from
-    ``monotonically_increasing_id`` and are only fixed once materialised.
-    """
-    return spark.read.text(paths).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        "value")
-
-
-def file_headers(lines: DataFrame) -> dict[str, tuple[str, int]]:
-    """Per file: its header line and that line's scan position.
-
-    The header is the first line read from the split that starts at offset 0;
-    positions increase along a split, so it is the smallest one.
-    """
-    firsts = (lines.where(F.col("block") == 0)
-              .groupBy("file")
-              .agg(F.min_by("value", "line_id").alias("header"), F.min("line_id").alias("header_id")))
-    return {r["file"]: (r["header"], r["header_id"]) for r in firsts.collect()}
+def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The first line of each file that has one; nothing else of a file is read."""
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        lines = readers.map(lambda path: folders.read_first_line(spark, path), paths)
+        return {path: line for path, line in zip(paths, lines, strict=True) if line}
 
 
 def _header_columns(header: str) -> list[str]:
@@ -154,53 +135,34 @@ def _header_columns(header: str) -> list[str]:
     return [c.strip() for c in header.split(",")]
 
 
-def _ddl(columns: list[str]) -> str:
-    return ", ".join(f"`{c.replace('`', '``')}` STRING" for c in columns)
+def parsed_fields(spark: SparkSession, headers: Mapping[str, str]) -> DataFrame:
+    """Data rows as ``fields``: a map from header name to text, in header order.
 
-
-def parsed_fields(spark: SparkSession, lines: DataFrame,
-                  headers: Mapping[str, tuple[str, int]]) -> DataFrame:
-    """Data lines as ``fields``: a map from header name to text, in header order.
-
-    Each distinct header gets its own ``from_csv`` parser. Lines find their
-    file's header through literal maps (file -> header, file -> header
-    position); a batch holds at most ``max_files_per_trigger`` files, so the
-    maps stay small and no join is needed.
+    Files with the same header are read together, so there is one scan per
+    distinct header, not per file.
     """
-    def literal_map(values: dict) -> Column:
-        return F.create_map(*[F.lit(x) for kv in values.items() for x in kv])
-
-    header_of = literal_map({f: h for f, (h, _) in headers.items()})
-    header_at = literal_map({f: i for f, (_, i) in headers.items()})
-    lines = lines.withColumns({"header": header_of[F.col("file")],
-                               "header_id": header_at[F.col("file")]})
-    lines = lines.where((F.col("line_id") != F.col("header_id")) & (F.col("value") != ""))
-    fields: Column | None = None
-    for header in sorted({h for h, _ in headers.values()}):
-        cols = _header_columns(header)
-        parsed = F.from_csv(F.col("value"), _ddl(cols))
-        as_map = F.map_from_arrays(F.array(*[F.lit(c) for c in cols]),
-                                   F.array(*[parsed.getField(c) for c in cols]))
-        fields = (F.when(F.col("header") == header, as_map) if fields is None
-                  else fields.when(F.col("header") == header, as_map))
-    return lines.select("file", fields.alias("fields"))
+    groups: dict[str, list[str]] = {}
+    for path, header in headers.items():
+        groups.setdefault(header, []).append(path)
+    parts = []
+    for header, paths in sorted(groups.items()):
+        names = _header_columns(header)
+        # Positions as names: a header may repeat a name in another case.
+        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
+        rows = spark.read.schema(schema).option("header", True).csv(paths)
+        parts.append(rows.select(F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*rows.columns)).alias("fields")))
+    return reduce(DataFrame.union, parts)
 
 
 def infer_types(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     """Column types of one file: bigint where every non-empty value is an integer, else string."""
-    lines = read_lines(spark, [path]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        headers = file_headers(lines)
-        if not headers:
-            raise IngestError(f"cannot infer a schema: {path} has no header line")
-        (header, _), = headers.values()
-        cols = _header_columns(header)
-        parsed = parsed_fields(spark, lines, headers)
-        checks = [F.coalesce(F.bool_and(_fits_bigint(F.col("fields")[c])), F.lit(False)).alias(f"c{i}")
-                  for i, c in enumerate(cols)]
-        row = parsed.agg(*checks).first()
-    finally:
-        lines.unpersist()
+    headers = file_headers(spark, [path])
+    if not headers:
+        raise IngestError(f"cannot infer a schema: {path} has no header line")
+    cols = _header_columns(headers[path])
+    checks = [F.coalesce(F.bool_and(_fits_bigint(F.col("fields")[c])), F.lit(False)).alias(f"c{i}")
+              for i, c in enumerate(cols)]
+    row = parsed_fields(spark, headers).agg(*checks).first()
     return [(c, "bigint" if row[f"c{i}"] else "string") for i, c in enumerate(cols)]
 
 
@@ -235,75 +197,69 @@ def _ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, output_d
                   state_dir: str, mode: str, hints: Mapping[str, str], output_format: str) -> None:
     if batch_id in folders.committed(spark, output_dir):
         return
-    # The batch's file list (paths, times, sizes) is small: sort it here.
-    listed = sorted((r["modificationTime"], r["path"], r["length"]) for r in files.collect())
-    if not listed:
+    # The batch's file list (paths and times) is small: sort it here.
+    paths = [r["path"] for r in sorted(files.collect(), key=lambda r: (r["modificationTime"], r["path"]))]
+    if not paths:
         return
-    paths = [p for _, p, _ in listed]
-    batch_bytes = sum(n for _, _, n in listed)
 
     schema = stored_schema(spark, state_dir)
     if schema is None:
         schema = infer_types(spark, paths[0])
         store_schema(spark, state_dir, schema)
 
-    # Large batches are read once and kept (memory, then local disk) for both
-    # the header job and the data job; small ones are cheaper to read twice.
-    lines = read_lines(spark, paths)
-    if batch_bytes >= PERSIST_BATCH_BYTES:
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        headers = file_headers(lines)
-        known = {c for c, _ in schema}
-        new_cols: list[str] = []
-        for header, _ in headers.values():
-            for c in _header_columns(header):
-                if c not in known and c not in new_cols:
-                    new_cols.append(c)
-        if new_cols and mode == ADD_NEW_COLUMNS:
-            store_schema(spark, state_dir, schema + [(c, hints.get(c, "string")) for c in new_cols])
-            raise SchemaChanged(f"new columns {new_cols} added to the stored schema; run again")
-        if new_cols and mode == FAIL_ON_NEW_COLUMNS:
-            raise NewColumnsRejected(f"columns {new_cols} are not in the stored schema")
-
-        types = [(c, hints.get(c, t)) for c, t in schema]
-        fields = parsed_fields(spark, lines, headers)
-        hinted = [c for c, _ in types if c in hints]
-        if hinted:
-            bad = fields.agg(*[F.count_if(~_fits(F.col("fields")[c], hints[c])).alias(c) for c in hinted]).first()
-            broken = {c: bad[c] for c in hinted if bad[c]}
-            if broken:
-                raise HintViolation(f"values that do not fit their hinted type: {broken}")
-
-        out_cols = [_typed(F.col("fields")[c], t).alias(c) for c, t in types]
-        if mode == RESCUE:
-            type_of = F.create_map(*[x for c, t in types for x in (F.lit(c), F.lit(t))])
-
-            def rescued(k: Column, v: Column) -> Column:
-                t = type_of[k]
-                unknown = t.isNull() & (v != "")
-                misfit = t.isNotNull() & (v != "") & ~_fits(v, "bigint") & (t == "bigint")
-                return unknown | misfit
-
-            kept = F.map_filter(F.col("fields"), rescued)
-            out_cols.append(F.when(F.size(kept) > 0, F.to_json(kept)).alias(RESCUE_COLUMN))
-
-        version = schema_versions(spark, state_dir)[-1]
-        target = folders.attempt_path(f"{output_dir}/schema_version={version}", batch_id)
-        fields.select(*out_cols).write.format(output_format).option("header", True).save(target)
-    finally:
-        lines.unpersist()
+    headers = file_headers(spark, paths)
+    if not headers:
+        return
+    known = {c for c, _ in schema}
+    new_cols: list[str] = []
+    for header in headers.values():
+        for c in _header_columns(header):
+            if c not in known and c not in new_cols:
+                new_cols.append(c)
+    if new_cols and mode == ADD_NEW_COLUMNS:
+        store_schema(spark, state_dir, schema + [(c, hints.get(c, "string")) for c in new_cols])
+        raise SchemaChanged(f"new columns {new_cols} added to the stored schema; run again")
+    if new_cols and mode == FAIL_ON_NEW_COLUMNS:
+        raise NewColumnsRejected(f"columns {new_cols} are not in the stored schema")
+
+    types = [(c, hints.get(c, t)) for c, t in schema]
+    fields = parsed_fields(spark, headers)
+    hinted = [c for c, _ in types if c in hints]
+    if hinted and mode != RESCUE:  # which keeps misfits and never fails
+        bad = fields.agg(*[F.count_if(~_fits(F.col("fields")[c], hints[c])).alias(c) for c in hinted]).first()
+        broken = {c: bad[c] for c in hinted if bad[c]}
+        if broken:
+            raise HintViolation(f"values that do not fit their hinted type: {broken}")
+
+    out_cols = [_typed(F.col("fields")[c], t).alias(c) for c, t in types]
+    if mode == RESCUE:
+        type_of = F.create_map(*[x for c, t in types for x in (F.lit(c), F.lit(t))])
+
+        def rescued(k: Column, v: Column) -> Column:
+            t = type_of[k]
+            unknown = t.isNull() & (v != "")
+            misfit = F.lit(False)
+            for kind in sorted({t for _, t in types} - {"string"}):
+                misfit |= (t == kind) & (v != "") & ~_fits(v, kind)
+            return unknown | misfit
+
+        kept = F.map_filter(F.col("fields"), rescued)
+        out_cols.append(F.when(F.size(kept) > 0, F.to_json(kept)).alias(RESCUE_COLUMN))
+
+    version = schema_versions(spark, state_dir)[-1]
+    target = folders.attempt_path(f"{output_dir}/schema_version={version}", batch_id)
+    fields.select(*out_cols).write.format(output_format).option("header", True).save(target)
     folders.commit(spark, output_dir, batch_id, target, {"schema_version": version})
 
 
 def ingest_available(spark: SparkSession, source_dir: str, output_dir: str, state_dir: str,
                      mode: str = ADD_NEW_COLUMNS, hints: Mapping[str, str] | None = None,
-                     output_format: str = "csv", max_files_per_trigger: int = 1000) -> None:
+                     output_format: str = "csv", max_files_per_trigger: int | None = None) -> None:
     """Ingest every CSV file under ``source_dir`` not seen before, then stop.
 
-    At most ``max_files_per_trigger`` files go into one micro-batch (the run
-    still takes every new file, over several batches), which bounds the file
-    list and per-file headers that a batch brings to the driver.
+    A run is one micro-batch, so a run that fails writes nothing. With
+    ``max_files_per_trigger`` it takes several, and those before a failing one
+    stay written.
 
     Raises an :class:`IngestError` subclass when the run stops on a schema
     change, a rejected column or a hint violation; the files of that run
@@ -326,8 +282,8 @@ def ingest_available(spark: SparkSession, source_dir: str, output_dir: str, stat
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Only path, time and size are selected, so file contents are never read here.
-    files = reader.load(source_dir).select("path", "modificationTime", "length")
+    # Only path and time are selected, so file contents are never read here.
+    files = reader.load(source_dir).select("path", "modificationTime")
     query: StreamingQuery = (files.writeStream.foreachBatch(run_batch)
                              .option("checkpointLocation", f"{state_dir}/checkpoint")
                              .trigger(availableNow=True).start())

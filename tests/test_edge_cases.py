@@ -293,3 +293,11 @@ def test_allocation_breaks(odd_nodes):
     got = {(r.customer_id, r.end_date) for r in bank.allocation_breaks(odd_nodes).collect()}
     assert got == {(2, dt.date(2020, 3, 2)), (4, dt.date(2021, 6, 3)), (5, dt.date(2023, 3, 5)),
                    (7, dt.date(2023, 1, 2))}
+
+
+def test_transaction_preview_returns_clean_rows_of_the_table(spark):
+    txns = spark.createDataFrame([(1, " 2023-01-01", "deposit ", 5), (2, "", "  ", None)],
+                                 "customer_id long, txn_date string, txn_type string, txn_amount int")
+    clean = {(1, "2023-01-01", "deposit", 5), (2, None, None, None)}
+    assert {tuple(r) for r in bank.txns_preview(txns).collect()} == clean
+    assert bank.txns_preview(txns, 1).count() == 1

@@ -35,6 +35,7 @@ CASES = [
     (bank.bank_txn_validation, bank.TXN_VALIDATION_SQL),
     (bank.bank_region_month_end_balance, bank.REGION_MONTH_END_BALANCE_SQL),
     (bank.bank_allocation_breaks, bank.ALLOCATION_BREAKS_SQL),
+    (calls.call_peak_concurrency, calls.PEAK_CONCURRENCY_SQL),
     (incidents.fire_call_type_count, incidents.CALL_TYPE_COUNT_SQL),
     (incidents.fire_known_call_type_count, incidents.KNOWN_CALL_TYPE_COUNT_SQL),
     (incidents.fire_call_types, incidents.CALL_TYPES_SQL),

@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from larkspur.plans import reports, users
 from larkspur.schemas import DEVICE_RECORD
@@ -98,11 +99,12 @@ def test_sampled_inference_never_loses_values(spark):
     ("fire", "Delay", "CallType", (0.8, 0.95)),
     ("device", "c02_level", "cca3", (0.8, 0.95)),
 ])
-def test_approx_quantiles_within_rank_error(spark, query, column, key, probs):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
+def test_quantiles_within_rank_error(spark, query, column, key, probs, size):
     from larkspur.plans import bank, devices, incidents
     from tests.conftest import tables_dir
 
-    folder = tables_dir("odd")
+    folder = tables_dir(size)
     run = {"bank": (bank.bank_txn_amount_quantiles_approx, "customer_transactions"),
            "fire": (incidents.fire_delay_quantiles_approx, "fire_calls"),
            "device": (devices.device_c02_quantiles_approx, "device_readings")}[query]
@@ -119,5 +121,13 @@ def test_approx_quantiles_within_rank_error(spark, query, column, key, probs):
         n = len(vs)
         for p, answer in zip(probs, answers[k]):
             ranks = [i + 1 for i, v in enumerate(vs) if v == answer]
-            # Ranks are whole numbers, so for tiny groups no value can be nearer than half a rank.
-            assert ranks and min(abs(r - p * n) for r in ranks) <= max(0.1 * n, 0.5), (k, p, answer)
+            # No rank is near enough to 0.8 * n for n below 4; there the nearest one counts.
+            allowed = 0.5 if p == 0.8 and n < 4 else 0.1 * n + 1e-9
+            assert ranks and min(abs(r - p * n) for r in ranks) <= allowed, (k, p, answer)
+
+
+def test_records_refuse_decimals_for_doubles(spark):
+    path = _write(spark, f"{work_folder(spark, 't-lossy')}/d.json", '{"latitude": 12.345678901234567890123}\n')
+    df = spark.read.option("prefersDecimal", True).json(path)
+    with pytest.raises(RecordMismatch):
+        typed_records(df, StructType([StructField("latitude", DoubleType())]))

@@ -25,17 +25,17 @@ def test_complete_counts_across_restart(spark):
     src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
     _land(spark, f"{src}/1.csv", "State,Color,Count\nCA,Red,5\nCA,Red,\nTX,Blue,1\n")
     counts.run_until_caught_up(counts.start_complete_snapshots(
-        counts.candy_count_stream(spark, src), out, ckpt, every="60 seconds"))
+        counts.candy_count_stream(spark, src), out, ckpt, every="60 seconds"), one_batch_takes_all=True)
     first = _rows(counts.read_latest_snapshot(spark, out), "State", "Color", "agg_count")
     assert first == [("CA", "Red", 1), ("TX", "Blue", 1)]
     _land(spark, f"{src}/2.csv", "State,Color,Count\nCA,Red,9\n")
     counts.run_until_caught_up(counts.start_complete_snapshots(
-        counts.candy_count_stream(spark, src), out, ckpt, every="60 seconds"))
+        counts.candy_count_stream(spark, src), out, ckpt, every="60 seconds"), one_batch_takes_all=True)
     assert _rows(counts.read_latest_snapshot(spark, out), "State", "Color", "agg_count") == [
         ("CA", "Red", 2), ("TX", "Blue", 1)]
     before = folders.committed(spark, out)
-    counts.run_until_caught_up(counts.start_complete_snapshots(
-        counts.candy_count_stream(spark, src), out, ckpt, every=None))
+    counts.start_complete_snapshots(
+        counts.candy_count_stream(spark, src), out, ckpt, every=None).awaitTermination()
     assert folders.committed(spark, out) == before
 
 
@@ -43,11 +43,11 @@ def test_update_counts_write_changed_groups_only(spark):
     base = work_folder(spark, "t-candy-update")
     src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
     _land(spark, f"{src}/1.csv", "State,Color,Count\nCA,Red,5\nCA,Red,\nTX,Blue,1\n")
-    counts.run_until_caught_up(counts.start_update_batches(
-        counts.candy_count_stream(spark, src), out, ckpt, every=None))
+    counts.start_update_batches(
+        counts.candy_count_stream(spark, src), out, ckpt, every=None).awaitTermination()
     _land(spark, f"{src}/2.csv", "State,Color,Count\nCA,Red,9\n")
-    counts.run_until_caught_up(counts.start_update_batches(
-        counts.candy_count_stream(spark, src), out, ckpt, every=None))
+    counts.start_update_batches(
+        counts.candy_count_stream(spark, src), out, ckpt, every=None).awaitTermination()
     batches = folders.committed(spark, out)
     assert len(batches) == 2
     second = spark.read.parquet(folders.committed_path(spark, out, batches[-1]))
@@ -226,8 +226,8 @@ def test_counts_run_on_the_cluster_state_store(spark):
         base = work_folder(spark, "t-candy-rocksdb")
         src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
         _land(spark, f"{src}/1.csv", "State,Color,Count\nCA,Red,5\nCA,Red,\nTX,Blue,1\n")
-        counts.run_until_caught_up(counts.start_complete_snapshots(
-            counts.candy_count_stream(spark, src), out, ckpt, every=None))
+        counts.start_complete_snapshots(
+            counts.candy_count_stream(spark, src), out, ckpt, every=None).awaitTermination()
         assert _rows(counts.read_latest_snapshot(spark, out), "State", "Color", "agg_count") == [
             ("CA", "Red", 1), ("TX", "Blue", 1)]
     finally:
@@ -283,15 +283,53 @@ def test_merge_batch_is_idempotent_per_source_and_batch(spark):
     assert first == again == [(1, 2, 10, 5), (3, 4, None, 1)]
 
 
-def test_large_batches_read_files_once(spark, monkeypatch):
-    monkeypatch.setattr(ingest, "PERSIST_BATCH_BYTES", 0)
-    src, out, state = _drift(spark, "t-ingest-persisted")
-    _land(spark, f"{src}/1.csv", FIRST)
-    _land(spark, f"{src}/2.csv", DRIFTED + "9,10,11,\n")
-    ingest.ingest_available(spark, src, out, state, mode=ingest.RESCUE)
-    got = _rows(ingest.read_ingested(spark, out, state, rescue=True),
-                "caller_id", "callee_id", "duration", "_rescued_data")
-    assert got == [(1, 2, 30, None), (3, 4, 45, '{"tower":"007"}'), (10, 11, 9, None)]
+def test_headers_never_become_rows_when_parallelism_changes(spark, monkeypatch):
+    src, out, state = _drift(spark, "t-ingest-parallel")
+    for i in range(20):
+        _land(spark, f"{src}/{i}.csv", FIRST)
+    headers = ingest.file_headers
+
+    def then_more_executors(session, paths):
+        found = headers(session, paths)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "32")
+        return found
+    monkeypatch.setattr(ingest, "file_headers", then_more_executors)
+    try:
+        ingest.ingest_available(spark, src, out, state)
+        assert ingest.read_ingested(spark, out, state).count() == 20 * (FIRST.count("\n") - 1)
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
+def test_one_bad_file_among_many_writes_nothing(spark):
+    src, out, state = _drift(spark, "t-ingest-bad-file")
+    for i in range(30):
+        _land(spark, f"{src}/{i}.csv", FIRST)
+    _land(spark, f"{src}/z.csv", FIRST.replace("30", "abc"))
+    with pytest.raises(ingest.HintViolation):
+        ingest.ingest_available(spark, src, out, state, hints={"duration": "bigint"})
+    assert folders.committed(spark, out) == []
+
+
+def test_a_crash_while_writing_a_marker_leaves_the_table_readable(spark, monkeypatch):
+    root = work_folder(spark, "t-marker")
+    folders.commit(spark, root, 0, "first")
+    real = folders._fs
+
+    def no_rename(session, path):
+        fs, p = real(session, path)
+
+        class Dying:
+            def __getattr__(self, name):
+                return (lambda *a: False) if name == "rename" else getattr(fs, name)
+        return Dying(), p
+    with monkeypatch.context() as m:
+        m.setattr(folders, "_fs", no_rename)
+        with pytest.raises(FileExistsError):
+            folders.commit(spark, root, 1, "second")
+    assert folders.latest_committed(spark, root) == 0
+    folders.commit(spark, root, 1, "second")
+    assert folders.committed_path(spark, root, 1) == "second"
 
 
 def test_upsert_recovers_from_a_failure_between_write_and_commit(spark, monkeypatch):
@@ -333,3 +371,13 @@ def test_hint_types_a_column_added_by_evolution(spark):
     ingest.ingest_available(spark, src, out, state, hints={"tower": "bigint"})
     got = _rows(ingest.read_ingested(spark, out, state), "caller_id", "tower")
     assert got == [(1, None), (3, 7)]
+
+
+def test_a_capped_stream_counts_every_file(spark):
+    base = work_folder(spark, "t-capped")
+    src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+    for i in range(5):
+        _land(spark, f"{src}/{i}.csv", "State,Color,Count\nCA,Red,1\n")
+    counts.run_until_caught_up(counts.start_update_batches(
+        counts.candy_count_stream(spark, src, 1), out, ckpt, every="1 second"), poll_seconds=0.0005)
+    assert _rows(counts.read_latest_updates(spark, out), "State", "Color", "agg_count") == [("CA", "Red", 5)]
