@@ -21,8 +21,9 @@ FIELD = "<*>"
 def _lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
     """(doc, at, words, leaf) for every line with enough words."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-    masked = F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)
-    lines = lines.select("doc", "at", F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ").alias("words"))
+    # Most lines have no digit, and looking for one is much cheaper than replacing.
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)).otherwise(F.col("line"))
+    lines = lines.select("doc", "at", F.split(F.btrim(masked, F.lit(" \t\r\f\x0b")), r"\s+").alias("words"))
     return lines.where(F.size("words") >= least_words).withColumn(
         "leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)))
 
