@@ -25,7 +25,7 @@ from larkspur.functions.dates import (
 )
 from larkspur.operators.aggregates import distinct_count_with_null, ranked_quantiles
 from larkspur.operators.ordering import top_k
-from larkspur.plans.sqltext import us_day
+from larkspur.plans.sqltext import us_clock, us_day
 from larkspur.session import use_utc
 from larkspur.tables import read_table
 
@@ -396,9 +396,7 @@ NORMALIZE_DATES_SQL = f"""
 SELECT * EXCLUDE (CallDate, WatchDate, AvailableDtTm),
        {_INCIDENT} AS IncidentDate,
        CAST({us_day('WatchDate')} AS DATE) AS OnWatchDate,
-       CASE WHEN regexp_full_match(AvailableDtTm,
-                 '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} (AM|PM)')
-            THEN try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p') END AS AvailableDtTs
+       {us_clock('AvailableDtTm')} AS AvailableDtTs
 FROM fire_calls
 """
 

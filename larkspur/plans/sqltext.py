@@ -15,6 +15,12 @@ def us_day(expr: str) -> str:
             f"THEN try_strptime({expr}, '%m/%d/%Y') END)")
 
 
+def us_clock(expr: str) -> str:
+    """DuckDB: MM/dd/yyyy hh:mm:ss AM|PM text on a 12-hour clock as a timestamp, else NULL."""
+    return (f"(CASE WHEN regexp_full_match({expr}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} (AM|PM)') "
+            f"THEN try_strptime({expr}, '%m/%d/%Y %I:%M:%S %p') END)")
+
+
 def half_up(num: str, den: str, places: int = 2) -> str:
     """DuckDB: num / den rounded half away from zero, exactly, as a DOUBLE."""
     scale = 10 ** places

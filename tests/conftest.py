@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ("bank_regions", "customer_nodes", "customer_transactions", "fire_calls",
           "candy_counts", "blog_posts", "device_readings", "call_records", "call_files",
-          "user_records")
+          "user_records", "node_corrections")
 
 
 def data_root() -> str:

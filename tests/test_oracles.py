@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from larkspur.plans import bank, blogs, calls, candy, devices, incidents, users
+from larkspur.plans import bank, blogs, call_log, calls, candy, devices, incidents, stays, storage, users
 from tests.compare import duck_rows, explain_diff, same_rows, spark_rows
 from tests.conftest import duckdb_views, tables_dir
 
@@ -35,6 +35,10 @@ CASES = [
     (bank.bank_txn_validation, bank.TXN_VALIDATION_SQL),
     (bank.bank_region_month_end_balance, bank.REGION_MONTH_END_BALANCE_SQL),
     (bank.bank_allocation_breaks, bank.ALLOCATION_BREAKS_SQL),
+    (stays.bank_allocation_overlaps, stays.ALLOCATION_OVERLAPS_SQL),
+    (stays.bank_node_monthly_load, stays.NODE_MONTHLY_LOAD_SQL),
+    (storage.bank_storage_plan, storage.STORAGE_PLAN_SQL),
+    (call_log.fire_call_log, call_log.CALL_LOG_SQL),
     (calls.call_peak_concurrency, calls.PEAK_CONCURRENCY_SQL),
     (incidents.fire_call_type_count, incidents.CALL_TYPE_COUNT_SQL),
     (incidents.fire_known_call_type_count, incidents.KNOWN_CALL_TYPE_COUNT_SQL),
