@@ -32,9 +32,9 @@ DEFAULT_TRIGGER = "60 seconds"
 
 
 def csv_stream(spark: SparkSession, source_dir: str, schema: StructType,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """New CSV files (with a header) in ``source_dir`` as an unbounded table."""
-    reader = spark.readStream.schema(schema).option("header", True)
+               max_files_per_trigger: int | None = None, **options: bool | str) -> DataFrame:
+    """New CSV files (with a header) in ``source_dir`` as an unbounded table; ``options`` go to the CSV reader."""
+    reader = spark.readStream.schema(schema).option("header", True).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(source_dir)

@@ -55,6 +55,7 @@ MODES = (ADD_NEW_COLUMNS, FAIL_ON_NEW_COLUMNS, RESCUE, IGNORE)
 
 RESCUE_COLUMN = "_rescued_data"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Files opened at the same time to read their first line.
 HEADER_READERS = 32
@@ -155,33 +156,35 @@ def parsed_fields(spark: SparkSession, headers: Mapping[str, str]) -> DataFrame:
 
 
 def infer_types(spark: SparkSession, path: str) -> list[tuple[str, str]]:
-    """Column types of one file: bigint where every non-empty value is an integer, else string."""
+    """Column types of one file: bigint if all its values are integers, double if all are numbers, else string.
+
+    Empty fields are no values; a column without any is a string.
+    """
     headers = file_headers(spark, [path])
     if not headers:
         raise IngestError(f"cannot infer a schema: {path} has no header line")
     cols = _header_columns(headers[path])
-    checks = [F.coalesce(F.bool_and(_fits_bigint(F.col("fields")[c])), F.lit(False)).alias(f"c{i}")
-              for i, c in enumerate(cols)]
-    row = parsed_fields(spark, headers).agg(*checks).first()
-    return [(c, "bigint" if row[f"c{i}"] else "string") for i, c in enumerate(cols)]
+    # Only values are judged: a null check leaves a column without any undecided.
+    value = lambda c: _empty_to_null(F.col("fields")[c])
+    kinds = [F.when(F.bool_and(F.when(value(c).isNotNull(), _fits(value(c), "bigint"))), "bigint")
+             .when(F.bool_and(F.when(value(c).isNotNull(), _fits(value(c), "double"))), "double")
+             .otherwise("string").alias(f"c{i}") for i, c in enumerate(cols)]
+    row = parsed_fields(spark, headers).agg(*kinds).first()
+    return [(c, row[f"c{i}"]) for i, c in enumerate(cols)]
 
 
 def _empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def _fits_bigint(raw: Column) -> Column:
-    """True for null or empty text, or an integer that fits 64 bits."""
-    text = _empty_to_null(raw)
-    return text.isNull() | (text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull())
-
-
 def _typed(raw: Column, data_type: str) -> Column:
     text = _empty_to_null(raw)
     if data_type == "string":
         return text
     if data_type in ("bigint", "int", "smallint", "tinyint"):
         return F.when(text.rlike(INTEGER_TEXT), text.try_cast(data_type))
+    if data_type in ("double", "float"):
+        return F.when(text.rlike(NUMBER_TEXT), text.try_cast(data_type))
     return text.try_cast(data_type)
 
 

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+# Text comes back as it was: spaces stay and quotes are doubled.
+EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "emptyValue": ""}
 
 
 def stream_group_count(stream: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
@@ -26,11 +30,16 @@ def start_csv_append(stream: DataFrame, path: str, checkpoint_dir: str,
     restart neither loses nor repeats rows. ``every=None`` processes what is
     available and stops.
     """
-    writer = (stream.writeStream.format("csv").outputMode("append").option("header", True)
+    writer = (stream.writeStream.format("csv").outputMode("append").options(**EXACT_CSV)
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, every).start(path)
 
 
+def read_csv_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What :func:`start_csv_append` has committed at ``path``; empty text comes back as null."""
+    return spark.read.schema(schema).options(**EXACT_CSV).csv(path)
+
+
 def start_batch_callback(stream: DataFrame, callback: Callable[[DataFrame, int], None],
                          checkpoint_dir: str, every: str | None = None,
                          output_mode: str = "append") -> StreamingQuery:

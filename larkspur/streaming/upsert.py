@@ -1,4 +1,4 @@
-"""Merge a stream into a keyed table where the row with the highest order value wins.
+"""Merge a stream into a keyed table, by default so that the row with the highest order value wins.
 
 The table is split into ``buckets`` by a hash of the key. Each micro-batch is
 reduced to one row per key (``max_by`` on the order column, partially
@@ -21,13 +21,15 @@ is assumed.
 
 After the per-key reduction every key is a single row, so buckets are
 balanced by the hash even when one key dominates the stream; each bucket is
-written by one task.
+written by one task. When buckets have grown beyond BUCKET_BYTES, the next merge
+doubles their number and rewrites the table once.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,12 @@ from pyspark.sql.types import StructType
 from larkspur.streaming import folders
 
 BUCKET = "key_bucket"
+# Mean size at which buckets are split.
+BUCKET_BYTES = 256 << 20
+
+# Takes rows and their key columns and returns one row per key with the same
+# columns. It is applied to a batch and again to the outcome with the stored rows.
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -70,55 +78,65 @@ def read_table_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.schema(StructType.fromJson(json.loads(note["schema"]))).parquet(*paths)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str],
-                order: str, source: str, buckets: int | None = None) -> None:
+def merge_rows(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], combine: Combine,
+               source: str, buckets: int | None = None, bucket_bytes: int = BUCKET_BYTES) -> None:
     """Merge one micro-batch of the query checkpointed at ``source`` into a new table version.
 
-    The bucket count is fixed when the table is created: ``buckets``, or the
-    session's shuffle partition count.
+    The table starts with ``buckets`` buckets, or the session's shuffle partition count.
     """
     spark = batch.sparkSession
     latest, note = _manifest(spark, table_dir)
-    if note.get("source") == source and note.get("batch") == batch_id:
+    if note.get("source") == source and batch_id <= note["batch"]:
         return  # this micro-batch was merged before the query last stopped
     buckets = note.get("bucket_count") or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    manifest = {int(b): v for b, v in note.get("buckets", {}).items()}
+    split = note.get("bucket_bytes", 0) > bucket_bytes
+    if split:
+        buckets *= 2
     # Reduced batch, kept for the two uses below; at most ``buckets`` ints reach the driver.
-    incoming = _bucketed(latest_per_key(batch, keys, order), keys, buckets).persist()
+    incoming = _bucketed(combine(batch, keys), keys, buckets).persist()
     try:
         touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
         if not touched:
             return
-        manifest = {int(b): v for b, v in note.get("buckets", {}).items()}
         schema = batch.schema
         rows = incoming
-        current_paths = [_bucket_path(manifest[b], b) for b in touched if b in manifest]
-        if current_paths:
-            current = _bucketed(spark.read.schema(schema).parquet(*current_paths), keys, buckets)
+        read = sorted(manifest) if split else [b for b in touched if b in manifest]
+        if read:
+            paths = [_bucket_path(manifest[b], b) for b in read]
+            current = _bucketed(spark.read.schema(schema).parquet(*paths), keys, buckets)
             rows = current.unionByName(incoming)
         # Partitioning by bucket also clusters by (bucket, key): one shuffle serves the
         # merge and puts each bucket's rows in one write task.
         grouped = rows.repartition(BUCKET)
-        if current_paths:
-            grouped = latest_per_key(grouped, [BUCKET, *keys], order)
+        if read:
+            grouped = combine(grouped, [BUCKET, *keys])
         version = 0 if latest is None else latest + 1
         path = folders.attempt_path(table_dir, version)
         grouped.write.partitionBy(BUCKET).parquet(path)
     finally:
         incoming.unpersist()
-    manifest.update({b: path for b in touched})
+    written = [int(n.split("=")[1]) for n in folders.list_names(spark, path) if n.startswith(f"{BUCKET}=")]
+    manifest = ({} if split else manifest) | {b: path for b in written}
     folders.commit(spark, table_dir, version, path, {
         "source": source, "batch": batch_id, "schema": schema.json(), "bucket_count": buckets,
+        "bucket_bytes": folders.folder_bytes(spark, path) // len(written),
         "buckets": {str(b): f for b, f in sorted(manifest.items())}})
 
 
+def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str],
+                order: str, source: str, buckets: int | None = None) -> None:
+    """:func:`merge_rows` where the row with the highest ``order`` value of each key wins."""
+    merge_rows(batch, batch_id, table_dir, keys, partial(latest_per_key, order=order), source, buckets)
+
+
 def start_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                  keys: Sequence[str] = ("caller_id", "callee_id"), order: str = "seq",
                  every: str | None = None, buckets: int | None = None) -> StreamingQuery:
     """Start merging ``stream`` into the keyed table at ``table_dir``.
 
     ``every=None`` merges what is available and stops. ``buckets`` (default:
-    the session's shuffle partitions) is fixed when the table is created;
-    size it so one bucket holds a few hundred megabytes.
+    the session's shuffle partitions) is the number that the table starts with.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch, batch_id, table_dir, keys, order, checkpoint_dir, buckets)
