@@ -37,7 +37,11 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each document's shard and its slot there; rows that repeat an id and a text share both."""
+    """Add each document's shard and its slot there; rows that repeat an id and a text share both.
+
+    Columns named shard or slot are replaced.
+    """
+    docs = docs.drop("shard", "slot")
     places = (sharding.shard_documents(docs, shards=16).groupBy("doc", "crc")
               .agg(F.min(F.struct("shard", "slot")).alias("place")))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.crc32("text").alias("check"))
