@@ -7,7 +7,6 @@ from larkspur.functions.dates import (
     parse_us_date,
     parse_us_day_timestamp,
     parse_ymd_date,
-    subtract_days,
     year_bounds,
 )
 from larkspur.functions.expressions import (
@@ -22,6 +21,6 @@ from larkspur.functions.expressions import (
 __all__ = [
     "concat_key", "days_between", "flag_above", "flag_at_least", "month_start",
     "parse_us_clock_timestamp", "parse_us_date", "parse_us_day_timestamp",
-    "parse_ymd_date", "ratio_half_up", "signed_amount", "subtract_days", "trimmed",
+    "parse_ymd_date", "ratio_half_up", "signed_amount", "trimmed",
     "year_bounds",
 ]

@@ -50,11 +50,6 @@ def days_between(end: str | Column, start: str | Column) -> Column:
     return F.datediff(_col(end), _col(start))
 
 
-def subtract_days(c: str | Column, days: int) -> Column:
-    """The date ``days`` before ``c``, as a midnight timestamp."""
-    return F.date_sub(F.to_date(_col(c)), days).cast("timestamp")
-
-
 def month_start(c: str | Column) -> Column:
     """The first day of the date's month."""
     return F.trunc(_col(c), "month")

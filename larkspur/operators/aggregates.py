@@ -19,16 +19,6 @@ def group_count(df: DataFrame, keys: Sequence[str], col: str, name: str) -> Data
     return df.groupBy(*keys).agg(F.count(col).alias(name))
 
 
-def group_sum(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
-    """Sum of ``col`` per group (integers widen to bigint)."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(name))
-
-
-def group_count_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
-    """Exact number of distinct non-null ``col`` values per group."""
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
-
-
 def distinct_count_with_null(col: str | Column) -> Column:
     """Distinct values of ``col`` with null counting as one value when present.
 
@@ -39,11 +29,6 @@ def distinct_count_with_null(col: str | Column) -> Column:
     return (F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))).cast("bigint")
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct values or tuples of ``cols``."""
-    return df.select(*cols).distinct()
-
-
 def relative_error_accuracy(rel_error: float) -> int:
     """The ``accuracy`` argument of ``percentile_approx`` for a relative rank error."""
     return int(math.ceil(1.0 / rel_error))

@@ -8,16 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_ascending(df: DataFrame, *keys: str) -> DataFrame:
-    """Sort ascending on each key, nulls first (Spark's default)."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-
-
-def sort_descending(df: DataFrame, key: str) -> DataFrame:
-    """Sort descending, nulls last."""
-    return df.orderBy(F.col(key).desc_nulls_last())
-
-
 def preview_rows(df: DataFrame, n: int = 20, order: Sequence[Column] | None = None) -> DataFrame:
     """The first ``n`` rows; with ``order`` the preview is repeatable."""
     return (df.orderBy(*order) if order else df).limit(n)

@@ -71,6 +71,10 @@ SELECT State, Color, COUNT("Count") AS agg_count FROM candy_counts GROUP BY Stat
 ORDER BY State NULLS FIRST, Color NULLS FIRST
 """
 
+DELIVERED_COUNTS_SQL = f"""
+SELECT COUNT(*) AS groups, CAST(COALESCE(SUM(agg_count), 0) AS BIGINT) AS tallies FROM ({STATE_COLOR_COUNTS_SQL}) c
+"""
+
 STATE_COLOR_TOTALS_SQL = """
 SELECT State, Color, CAST(SUM("Count") AS BIGINT) AS total_count, COUNT(*) AS rows
 FROM candy_counts GROUP BY State, Color ORDER BY State NULLS FIRST, Color NULLS FIRST

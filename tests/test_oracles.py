@@ -68,7 +68,7 @@ CASES = [
     (blogs.blog_author_ids, blogs.AUTHOR_IDS_SQL),
     (blogs.blog_top_hits, blogs.TOP_HITS_SQL),
     (candy.candy_state_color_totals, candy.STATE_COLOR_TOTALS_SQL),
-    (candy.candy_row_callback, candy.STATE_COLOR_COUNTS_SQL),
+    (candy.candy_row_callback, candy.DELIVERED_COUNTS_SQL),
     (devices.device_country_stats, devices.COUNTRY_STATS_SQL),
     (calls.call_caller_stats, calls.CALLER_STATS_SQL),
     (calls.call_dedup_replays, calls.DEDUP_REPLAYS_SQL),

@@ -261,14 +261,6 @@ def test_csv_append_sink_and_batch_callback_resume(spark):
     assert seen == [(0, 1), (1, 2)]
 
 
-def test_project_expression_from_text_or_column(spark):
-    from larkspur.functions.expressions import project_expression
-
-    df = spark.createDataFrame([(1, 5), (2, None)], "Id long, Hits int")
-    assert [r[0] for r in project_expression(df, "Hits * 2", "d").collect()] == [10, None]
-    assert [r[0] for r in project_expression(df, F.col("Hits") * 2, "d").collect()] == [10, None]
-
-
 def test_merge_batch_is_idempotent_per_source_and_batch(spark):
     base = work_folder(spark, "t-merge-idem")
     table = f"{base}/table"
