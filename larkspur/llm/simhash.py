@@ -49,14 +49,18 @@ def fingerprint(text: bytes, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint), the fingerprint as a signed 64-bit integer; a null text has fingerprint 0."""
+    """(doc_id, check, fingerprint), the fingerprint as a signed 64-bit integer; a null text has fingerprint 0.
+
+    ``check`` is a hash of the text, which tells apart documents that share an id.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t.as_py() or b"", words) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["check"], pa.array(prints, pa.int64())],
+                                             ["doc_id", "check", "fingerprint"])
 
-    picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return picked.mapInArrow(rows, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    picked = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("check"), F.col(text_col).cast("binary").alias("text"))
+    return picked.mapInArrow(rows, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, check long, fingerprint long")
 
 
 def _turned(c: Column, bits: int) -> Column:
@@ -97,34 +101,45 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     return left.join(right, ["i", "key"]).where(F.col("a") < F.col("b")).where(chain).select("a", "b").distinct()
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, least, check) for every fingerprint: the smallest id of its group, and that document's ``check``.
+
+    Documents with equal fingerprints are one node of the graph, however many they are.
+    """
+    def first(of: str) -> list[Column]:
+        return [F.min(of).alias("least"), F.coalesce(F.min_by("check", of), F.min("check")).alias("check")]
+
+    classes = prints.groupBy("fingerprint").agg(*first("doc_id"))
+    linked = components(close_pairs(classes.select("fingerprint"), max_bits))
+    groups = classes.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", "check", F.coalesce("component", "fingerprint").alias("component"))
+    firsts = groups.groupBy("component").agg(*first("least"))
+    return stored(groups.select("fingerprint", "component").join(firsts, "component").drop("component"), "components")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
 
     Returns ``doc_id, fingerprint, component_id`` with one row per input row.
     The component is the smallest id that can be reached, the document's own
-    included (null ids come last). Documents with equal fingerprints are one
-    node of the graph, however many they are. Null and empty texts have
-    fingerprint 0 and are linked like any other. Other columns are ignored.
+    included (null ids come last). Null and empty texts have fingerprint 0 and
+    are linked like any other. Other columns are ignored.
     """
     prints = stored(fingerprints(docs, words, id_col, text_col), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    linked = components(close_pairs(classes.select("fingerprint"), max_bits))
-    groups = classes.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    ids = groups.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = stored(groups.join(ids, "component").select("fingerprint", "component_id"), "components")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_groups(prints, max_bits), "fingerprint").select(
+        "doc_id", "fingerprint", F.col("least").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns unchanged, with one document of each near-duplicate group.
 
-    The document with the smallest id stays; of repeated rows, one does. Rows
-    without an id can't be told apart and all stay.
+    The document with the smallest id stays, and one without an id only if none
+    of its group has one. Of repeated rows, one stays. Documents that share an
+    id but not a group are kept apart by their texts.
     """
-    groups = near_duplicates(docs, words, max_bits, id_col, text_col)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    named = docs.where(F.col(id_col).isNotNull()).join(first, id_col, "left_semi").dropDuplicates([id_col])
-    return named.select(docs.columns).union(docs.where(F.col(id_col).isNull()))
+    prints = stored(fingerprints(docs, words, id_col, text_col), "fingerprints")
+    first = _groups(prints, max_bits).select(F.xxhash64("least").alias("_id"), F.col("check").alias("_check")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col).alias("_id"), F.xxhash64(text_col).alias("_check"))
+    return rows.join(first, ["_id", "_check"], "left_semi").dropDuplicates(["_id", "_check"]).select("row.*")

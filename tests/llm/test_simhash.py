@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from larkspur.llm.components import components
-from larkspur.llm.simhash import close_pairs, near_duplicates
+from larkspur.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
 
 
 def plain_fingerprint(text, words=4):
@@ -59,6 +59,17 @@ def test_null_and_repeated_ids_keep_their_rows(spark):
     assert got == [(-1, -1), (-1, 7), (7, 7), (7, 7)]
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(1, "a b c d e", 0), (2, "a b c d e", 0), (3, "f g h i j", 0), (3, "k l m n o", 1), (3, "k l m n o", 1),
+            (None, "a b c d e", 2), (None, "p q r s t", 3), (None, "p q r s t", 3), (4, None, 4), (5, "", 4)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    got = drop_near_duplicates(df)
+    assert got.columns == df.columns
+    # Different documents under one id both stay.
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[6], rows[8]], key=str)
+    assert drop_near_duplicates(df.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 3, 4, 6])
 def test_close_pairs_are_exact(spark, max_bits):
     rng = random.Random(max_bits)
