@@ -6,10 +6,12 @@ DataFrame; ``run`` writes each result to the cluster's shared folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm import decontamination, language, mixing, sharding, simhash
+from larkspur.llm.numbering import numbered_by_slice
 from larkspur.llm.stored import stored
 from larkspur.tables import read_table
 
@@ -36,17 +38,32 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return placed.orderBy("position").select("row.*")
 
 
+def _with_place(docs: DataFrame) -> DataFrame:
+    """(row, place): every row of ``docs`` as a struct, and where it stands in the files it is read from.
+
+    ``place`` has ``file`` and ``at`` and sorts rows as they were written. Rows
+    that don't come straight from files are written first.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        name = origin["file_name"]
+        # Longer names come later: part-100000 follows part-99999.
+        file = F.concat(F.lpad(F.length(name).cast("string"), 4, "0"), F.lit(" "), name)
+        return docs.select(F.struct("*").alias("row"), F.struct(file.alias("file"), origin["row_index"].alias("at")).alias("place"))
+    except AnalysisException:
+        return _with_place(stored(docs, "documents"))
+
+
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each document's shard and its slot there; rows that repeat an id and a text share both.
+    """Add each document's shard and its slot there; within a shard, documents keep the order of the mix.
 
     Columns named shard or slot are replaced.
     """
-    docs = docs.drop("shard", "slot")
-    places = (sharding.shard_documents(docs, shards=16).groupBy("doc", "crc")
-              .agg(F.min(F.struct("shard", "slot")).alias("place")))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.crc32("text").alias("check"))
-    return rows.join(places, F.col("id").eqNullSafe(F.col("doc")) & F.col("check").eqNullSafe(F.col("crc"))).select(
-        "row.*", F.col("place.shard").alias("shard"), F.col("place.slot").alias("slot"))
+    rows = _with_place(docs)
+    shards = sharding.shard_documents(rows, shards=16, id_col="place", text_col="row.text").select(F.col("doc").alias("place"), "shard")
+    slots = numbered_by_slice(shards, "shard", F.col("place.file"), ["place.at"], "slot")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")]
+    return rows.join(slots, "place").select(*kept, "shard", "slot")
 
 
 STAGES = [

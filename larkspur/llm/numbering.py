@@ -20,12 +20,21 @@ def numbered(df: DataFrame, group: str, order: list[str], name: str, last: Colum
     any order.
     """
     slices = max(LEAST_SLICES, df.count() // SLICE_ROWS)
-    part = F.pmod(F.xxhash64(*order), F.lit(slices)) + F.when(last, slices).otherwise(0) if last is not None \
-        else F.pmod(F.xxhash64(*order), F.lit(slices))
-    cut = df.withColumn("_slice", part)
+    part = F.pmod(F.xxhash64(*order), F.lit(slices))
+    if last is not None:
+        part += F.when(last, slices).otherwise(0)
+    return numbered_by_slice(df, group, part, [F.xxhash64(*order, F.lit(1)), *order], name)
+
+
+def numbered_by_slice(df: DataFrame, group: str, part: Column, order: list[Column | str], name: str) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... within each value of ``group``, in the order of ``part`` and then of ``order``.
+
+    A task sees the rows of one group and ``part`` at a time.
+    """
     before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    cut = df.withColumn("_slice", part)
     sizes = (cut.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_part")).count()
              .withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count"))
-    place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(F.xxhash64(*order, F.lit(1)), *order))
+    place = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order))
     return (cut.join(sizes, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_part")))
             .withColumn(name, F.col("_before") + place - 1).drop("_group", "_part", "_before", "_slice"))

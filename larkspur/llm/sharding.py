@@ -86,18 +86,18 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
 
     Shards differ by one row at most, and documents with equal texts share a
     shard unless there are too many of them for one. ``size`` is the text's
-    length in bytes plus one, ``crc`` its CRC-32 (null for a null text). Rows
-    with a null text have no link; repeated rows are documents of their own.
+    length in bytes plus one, ``crc`` its CRC-32 (null for a null text). A null
+    text is like an empty one; repeated rows are documents of their own.
     """
     text = F.col(text_col)
     nodes = stored(docs.select(
         F.col(id_col).alias("doc"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("crc"), F.when(text.isNotNull(), F.xxhash64(text)).alias("hash")), "documents")
+        F.crc32(text).alias("crc"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash")), "documents")
     quota = nodes.count() // shards
     start = F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int").alias("shard")
     # Groups that would fill more than half a shard are cut into parts that don't.
     parts = F.ceil(F.col("count") * 2 / max(1, quota))
-    shared = stored(nodes.where("hash is not null").groupBy("hash").count().where("count > 1").select(
+    shared = stored(nodes.groupBy("hash").count().where("count > 1").select(
         F.col("hash").alias("same"), parts.alias("parts")), "copied-texts")
     link = F.when(F.col("parts") > 1, F.xxhash64("same", F.pmod(F.xxhash64("doc", F.lit("part")), F.col("parts")))).otherwise(F.col("same"))
     rows = nodes.join(shared, F.col("hash") == F.col("same"), "left").select("doc", "size", "crc", link.alias("link"), start)
