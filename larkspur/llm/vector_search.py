@@ -2,9 +2,10 @@
 
 An M-tree works in metric spaces, and the inner product is no metric. One more
 component makes all stored vectors equally long (and is 0 in queries); then the
-largest inner product is the smallest Euclidean distance. Every task builds the
-tree of the vectors it reads: pages of vectors around routing vectors, each with
-its covering radius and every distance to the parent. A query takes the page
+largest inner product is the smallest Euclidean distance. Every task builds
+trees of the vectors it reads: pages of vectors around routing vectors, each with
+its covering radius and every distance to the parent. What a query found in one
+tree narrows its search in the task's next. A query takes the page
 with the smallest possible distance first and stops when no page can hold a
 better vector; stored distances rule out entries without computing theirs.
 """
@@ -26,6 +27,11 @@ PAGE = 256
 QUERIES = 20_000
 
 
+#: Scores and ids of the best vectors so far, best first, ties by the smaller id.
+Best = tuple[np.ndarray, np.ndarray]
+NONE: Best = (np.empty(0), np.empty(0, np.int64))
+
+
 class MTree:
     """Vectors (integers), their ids, and pages with radii and distances to their routing vectors."""
 
@@ -54,13 +60,22 @@ class MTree:
         return node | {"pages": pages, "routing": routing, "radii": np.array([p["radius"] for p in pages]),
                        "away": np.sqrt(((routing - router) ** 2).sum(1))}
 
-    def search(self, query: np.ndarray, own: int | None, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, id), ties to the smaller id, without the vector whose id is ``own``."""
-        best_scores, best_ids = np.empty(0), np.empty(0, np.int64)
+    def _limit(self, length: float, scores: np.ndarray, k: int) -> float:
+        """The distance that the k-th best score stands for in this tree, with room for rounding."""
+        if len(scores) < k:
+            return np.inf
+        return float(np.sqrt(max(0.0, length + self.most - 2 * scores[-1])) + 1e-6 * (1 + np.sqrt(length + self.most)))
+
+    def search(self, query: np.ndarray, own: int, k: int, best: Best = NONE) -> Best:
+        """The ``k`` best of this tree and ``best`` together, without the vector whose id is ``own``.
+
+        ``best`` holds what other trees gave; the better it is, the fewer pages are read here.
+        """
+        best_scores, best_ids = best
         if self.root is None:
-            return []
+            return best
         point, length = np.append(query, 0.0), float(query @ query)
-        limit = np.inf  # the distance of the k-th best so far, with room for rounding
+        limit = self._limit(length, best_scores, k)
         order = count()
         start = float(np.sqrt(((point - self.root["router"]) ** 2).sum()))
         heap = [(max(0.0, start - self.root["radius"]), next(order), start, self.root)]
@@ -75,13 +90,12 @@ class MTree:
                         heappush(heap, (bound, next(order), d, node["pages"][i]))
                 continue
             rows = node["rows"][np.abs(distance - node["away"]) <= limit]
-            rows = rows[self.ids[rows] != own] if own is not None else rows
+            rows = rows[self.ids[rows] != own]
             scores, ids = np.append(best_scores, self.vectors[rows] @ query), np.append(best_ids, self.ids[rows])
             first = np.lexsort((ids, -scores))[:k]
             best_scores, best_ids = scores[first], ids[first]
-            if len(first) == k:
-                limit = np.sqrt(max(0.0, length + self.most - 2 * best_scores[-1])) + 1e-6 * (1 + np.sqrt(length + self.most))
-        return list(zip(best_scores.astype(np.int64).tolist(), best_ids.tolist(), strict=True))
+            limit = self._limit(length, best_scores, k)
+        return best_scores, best_ids
 
 
 def _whole(vector: Column, scale: int) -> Column:
@@ -126,12 +140,16 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, scale: int = 256, id_
 
 def _searched(query_ids: np.ndarray, query_vectors: list[np.ndarray], k: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [NONE] * len(query_ids)
         for batch in batches:
             stored = [np.asarray(v) for v in batch["v"].to_pylist()]
             width = max([1, *map(len, stored), *map(len, query_vectors)])
             tree = MTree(batch["id"].to_numpy(), _matrix(stored, width))
-            found = [(q, i, s) for q, v in zip(query_ids.tolist(), _matrix(query_vectors, width), strict=True)
-                     for s, i in tree.search(v, q, k)]
-            columns = zip(*found, strict=True) if found else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+            for i, vector in enumerate(_matrix(query_vectors, width)):
+                best[i] = tree.search(vector, query_ids[i], k, best[i])
+        found = np.repeat(query_ids, np.array([len(ids) for _, ids in best], np.int64))
+        scores = np.concatenate([NONE[0], *(s for s, _ in best)])
+        ids = np.concatenate([NONE[1], *(i for _, i in best)])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (found, ids, scores.astype(np.int64))],
+                                         ["query_id", "vec_id", "score"])
     return rows

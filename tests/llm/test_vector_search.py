@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from larkspur.llm.vector_search import top_k
+from larkspur.llm.vector_search import NONE, MTree, top_k
 
 
 def test_top_k_equals_scoring_every_pair(spark):
@@ -26,8 +26,22 @@ def test_top_k_equals_scoring_every_pair(spark):
     assert sorted(map(tuple, got.where("query_id < 3400").collect())) == sorted(want)
 
 
+def test_search_goes_on_from_tree_to_tree():
+    rng = np.random.default_rng(5)
+    vectors = np.floor(256 * (rng.normal(size=(20, 8))[rng.integers(0, 20, 8000)] + rng.normal(size=(8000, 8)) * 0.05))
+    trees = [MTree(np.arange(a, a + 2000), vectors[a:a + 2000]) for a in range(0, 8000, 2000)]
+    for query in (0, 17, 4321):
+        best = NONE
+        for tree in trees:
+            best = tree.search(vectors[query], query, 5, best)
+        scores = vectors @ vectors[query]
+        want = [i for i in np.lexsort((np.arange(8000), -scores)) if i != query][:5]
+        assert best[1].tolist() == want and best[0].tolist() == scores[want].tolist()
+
+
 def test_few_and_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0]), (50, [0.0, -1.0])], "vec_id long, embedding array<double>")
     got = sorted(map(tuple, top_k(df, F.col("vec_id") % 50 == 0).collect()))
     assert got == [(0, 1, 1, 65536), (0, 2, 50, -131072), (50, 1, 1, 0), (50, 2, 0, -131072)]
     assert top_k(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+    assert top_k(df, F.col("vec_id") < 0).count() == 0
