@@ -2,9 +2,10 @@
 
 Lines are parsed down a tree of fixed depth: by their number of words, then by
 their first words. Words with digits count as variable fields from the start.
-Within a leaf of the tree, a word that many lines have at the same place is part
-of a template, and any other word is a variable field. A line whose template
-occurs in enough documents is boilerplate.
+Within a leaf of the tree, words are ranked by how many lines have them at the
+same place. The most common words of a line are its template, and the rest are
+variable fields, so what counts as a field doesn't depend on the number of
+documents. A line whose template occurs in enough documents is boilerplate.
 """
 
 from __future__ import annotations
@@ -33,14 +34,16 @@ def template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8, leas
     """(doc, dropped) for every document with boilerplate; ``dropped`` lists line numbers from 0."""
     lines = _lines(docs, id_col, text_col, least_words)
     leaves = stored(lines.select("doc", "leaf").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
-    # Repeated rows count once, or their words would cancel out in the template's hash.
-    likely = stored(lines.join(leaves, "leaf").dropDuplicates(["doc", "at", "words"]), "likely-lines")
-    words = likely.select("doc", "at", "leaf", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
-    fixed = stored(words.groupBy("leaf", "place", "word").count().where(F.col("count") >= min_docs).select(
-        "leaf", "place", "word", F.xxhash64("place", "word").alias("part")), "fixed-words")
-    shapes = stored(words.join(fixed, ["leaf", "place", "word"]).groupBy("doc", "at", "leaf", "size")
-                    .agg(F.bit_xor("part").alias("template"), F.count("*").alias("known"))
-                    .where(F.col("known") >= alike * F.col("size")).select("doc", "at", "leaf", "template"), "templates")
+    # Repeated rows count once.
+    likely = stored(lines.join(leaves, "leaf").withColumn("line", F.xxhash64("words")).dropDuplicates(["doc", "at", "line"]), "likely-lines")
+    words = likely.select("doc", "at", "line", "leaf", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    # Rarer words can't be part of a template that enough documents have.
+    usual = stored(words.groupBy("leaf", "place", "word").count().where(F.col("count") >= min_docs).select(
+        "leaf", "place", "word", F.struct((-F.col("count")).alias("rank"), "place", F.xxhash64("word").alias("part")).alias("known")), "usual-words")
+    fixed = F.ceil(F.round(alike * F.col("size"), 6)).cast("int")
+    shapes = stored(words.join(usual, ["leaf", "place", "word"]).groupBy("doc", "at", "line", "leaf", "size")
+                    .agg(F.sort_array(F.collect_list("known")).alias("known")).where(F.size("known") >= fixed)
+                    .select("doc", "at", "leaf", F.xxhash64(F.slice("known", F.lit(1), fixed)).alias("template")), "templates")
     common = stored(shapes.select("doc", "leaf", "template").distinct().groupBy("leaf", "template").count()
                     .where(F.col("count") >= min_docs).select("leaf", "template"), "common-templates")
     return shapes.join(common, ["leaf", "template"]).groupBy("doc").agg(F.collect_set("at").alias("dropped"))
@@ -50,7 +53,7 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove lines whose template occurs in at least ``min_docs`` documents.
 
-    A template must fix a share of at least ``alike`` of a line's words; lines
+    A template fixes a share of ``alike`` of a line's words, rounded up; lines
     of fewer than ``least_words`` words stay. Returns ``doc_id, n_lines,
     n_removed, kept`` with one row per input row. A null text has no lines and
     stays null. Rows that share an id count as one document, and lose the lines

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from larkspur.llm.line_templates import drop_template_lines
 
 
@@ -19,3 +21,11 @@ def test_templates_with_variable_fields(spark):
     assert got == sorted([*want, (50, 2, 1, "short line"), (52, 1, 0, ""), (-1, 1, 1, ""), (53, 2, 1, "keep"), (53, 2, 1, "keep")]
                          + [(51, 0, 0, None)], key=lambda r: r[:3])
     assert drop_template_lines(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n", [20, 500, 4000])
+def test_common_field_values_are_fields_in_a_corpus_of_any_size(spark, n):
+    value = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    rows = [(i, f"Shared by user {value(i % 100)} with the group {value(i * 7 // 10 % 100)} last week\nown {value(i)} text {value(i * 3)}") for i in range(n)]
+    found = drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == n and all(r.kept == rows[r.doc_id][1].split("\n")[1] for r in found)
