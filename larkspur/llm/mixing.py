@@ -1,71 +1,89 @@
 """Interleave sources so that every stretch of the mix follows target weights.
 
 Sources are cut into blocks of documents, and blocks are scheduled like jobs of
-a proportionally fair (Pfair) processor: a source with share w may place its
-i-th block from slot i / w on, and must do so before slot (i + 1) / w. Taking
-the released block with the earliest deadline keeps every source within one
-block of its share at any time. With whole-number shares the schedule repeats,
-so one cycle is worked out and each block finds its slot by arithmetic.
+a proportionally fair (Pfair) processor. Picture all sources being poured at
+once, each at the rate of its weight until it is empty: a block may take its
+place from the slot on in which its pouring starts, and must do so before it
+ends. Taking the released block with the earliest deadline keeps every source
+within one block of its share at any time. Releases and deadlines follow from
+the weights and a block's number in whole-number arithmetic, so no error adds up.
 """
 
 from __future__ import annotations
 
-import json
-from heapq import heappop, heappush
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, islice
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.numbering import numbered
+from larkspur.session import work_folder
 
-#: Slots of a full cycle: weights are met to this precision.
-CYCLE = 1000
-#: Streams that are scheduled; smaller sources beyond this number share the last stream.
-STREAMS = 100
+#: Slots that are handed to Spark at a time.
+SLOTS = 1_000_000
 
 
-def cycle(shares: list[int]) -> list[list[int]]:
-    """For each share, the slots of its blocks in a cycle of ``sum(shares)`` slots."""
-    period = sum(shares)
-    waiting = [(0, -(-period // share), i) for i, share in enumerate(shares)]  # release, deadline, stream
+def schedule(blocks: list[int], weights: list[float]) -> Iterator[int]:
+    """The stream of every slot, until all streams have run out.
+
+    When a stream runs out, the others share its slots by their weights.
+    Streams without a weight follow behind all others, by their size.
+    """
+    exact = [Fraction(w) if n else Fraction(0) for n, w in zip(blocks, weights, strict=True)]
+    scale = lcm(*(w.denominator for w in exact))
+    rates = [int(w * scale) for w in exact]
+    streams = sorted((i for i, rate in enumerate(rates) if rate > 0), key=lambda i: blocks[i] / rates[i])
+    # While the first k streams have run out, time t is slot gone[k] + t * rate[k].
+    ends = [blocks[i] / rates[i] for i in streams]
+    gone = list(accumulate((blocks[i] for i in streams), initial=0))
+    rate = list(accumulate((-rates[i] for i in streams), initial=sum(rates[i] for i in streams)))
+
+    def window(stream: int, block: int) -> tuple[int, int]:
+        """The slots from which on and before which a block is placed."""
+        start, end, own = block / rates[stream], (block + 1) / rates[stream], rates[stream]
+        return (min(gone[k] + block * rate[k] // own for k in (bisect_left(ends, start), bisect_right(ends, start))),
+                min(gone[k] - (-(block + 1) * rate[k] // own) for k in (bisect_left(ends, end), bisect_right(ends, end))))
+
+    waiting = [(*window(i, 0), i) for i in streams]  # release, deadline, stream
+    heapify(waiting)
     ready: list[tuple[int, int]] = []
-    slots: list[list[int]] = [[] for _ in shares]
-    waiting.sort(reverse=True)
-    for slot in range(period):
-        while waiting and waiting[-1][0] <= slot:
-            _, deadline, stream = waiting.pop()
+    done = [0] * len(blocks)
+    for now in range(gone[-1]):
+        while waiting and waiting[0][0] <= now:
+            _, deadline, stream = heappop(waiting)
             heappush(ready, (deadline, stream))
         _, stream = heappop(ready)
-        slots[stream].append(slot)
-        done = len(slots[stream])
-        if done < shares[stream]:
-            waiting.append((done * period // shares[stream], -(-(done + 1) * period // shares[stream]), stream))
-            waiting.sort(reverse=True)
-    return slots
+        yield stream
+        done[stream] += 1
+        if done[stream] < blocks[stream]:
+            heappush(waiting, (*window(stream, done[stream]), stream))
+    rest = [n - d for n, d in zip(blocks, done, strict=True)]
+    if any(rest):
+        yield from schedule(rest, rest)
 
 
-def plan(blocks: list[int], weights: list[float]) -> list[dict]:
-    """Where the blocks of each stream go, until every stream has run out.
-
-    When a stream runs out, the others go on by their weights in a new phase.
-    Each entry covers the blocks ``first`` to ``until`` (exclusive) of a stream:
-    block b takes slot ``slot + (b - first) // share * period + slots[(b - first) % share]``.
-    """
-    out, used, slot = [], [0] * len(blocks), 0
-    while active := [i for i, n in enumerate(blocks) if used[i] < n]:
-        total = sum(weights[i] for i in active)
-        shares = [max(1, round(CYCLE * weights[i] / total)) for i in active]
-        slots, period = cycle(shares), sum(shares)
-        left = [blocks[i] - used[i] for i in active]
-        # The phase ends at the first slot that would need a block its stream no longer has.
-        end = min(n // share * period + places[n % share] for n, share, places in zip(left, shares, slots, strict=True))
-        for i, share, places in zip(active, shares, slots, strict=True):
-            taken = end // period * share + sum(p < end % period for p in places)
-            out.append({"stream": i, "first": used[i], "until": used[i] + taken, "slot": slot,
-                        "share": share, "period": period, "slots": places})
-            used[i] += taken
-        slot += end
-    return out
+def _placed(docs: DataFrame, names: list[str | None], blocks: list[int], weights: list[float]) -> DataFrame:
+    """(_of, _nth, _slot) for every block of every source."""
+    folder = work_folder(docs.sparkSession, "slots")
+    order, done, first = schedule(blocks, weights), [0] * len(blocks), 0
+    while True:
+        streams, nth = array("q", islice(order, SLOTS)), array("q")
+        for stream in streams:
+            nth.append(done[stream])
+            done[stream] += 1
+        table = pa.table({"_of": pa.array([names[i] for i in streams], pa.string()), "_nth": pa.array(nth, pa.int64()),
+                          "_slot": pa.array(range(first, first + len(streams)), pa.int64())})
+        docs.sparkSession.createDataFrame(table).write.mode("append").parquet(folder)
+        first += len(streams)
+        if len(streams) < SLOTS:
+            return docs.sparkSession.read.schema("_of string, _nth long, _slot long").parquet(folder)
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 64, id_col: str = "doc_id",
@@ -77,31 +95,22 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = 6
     Every row gets exactly one place. ``weights`` are target shares by source;
     all other rows are one more stream, weighted by its size. Without
     ``weights``, a source weighs the square root of its number of rows, and rows
-    without a source and those of sources beyond the STREAMS largest are one
-    stream. Columns of ``docs`` named slot or position are replaced.
+    without a source are one stream. Columns of ``docs`` named slot or position
+    are replaced.
     """
-    counts = docs.groupBy(F.col(source_col).alias("source")).count()
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    named = counts.where("source is not null")
-    if weights is not None:
-        named = named.where(F.col("source").isin(list(weights)))
-    top = {r["source"]: r["count"] for r in named.orderBy(F.desc("count"), "source").limit(STREAMS - 1).collect()}
-    names, sizes = list(top), [*top.values(), total - sum(top.values())]
-    wanted = [weights[n] if weights else top[n] ** 0.5 for n in names]
-    wanted.append(sizes[-1] ** 0.5 if not weights else sum(wanted) * sizes[-1] / max(1, total - sizes[-1]) if names else 1.0)
-    places = plan([-(-n // block) for n in sizes], wanted)
-
-    stream = F.coalesce(F.element_at(F.from_json(F.lit(json.dumps({n: i for i, n in enumerate(names)})), "map<string,int>"),
-                                     F.col(source_col).cast("string")), F.lit(len(names)))
-    rows = numbered(docs.withColumn("_stream", stream), "_stream", [id_col], "_number").withColumn(
-        "_block", F.floor(F.col("_number") / block))
-    shape = "array<struct<stream:int,first:long,until:long,slot:long,share:int,period:int,slots:array<int>>>"
-    table = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(places)), shape))).toDF(
-        "_of", "_first", "_until", "_slot", "_share", "_period", "_slots")
-    # At most STREAMS * STREAMS / 2 rows: each phase ends with a stream.
-    placed = rows.join(F.broadcast(table), (F.col("_stream") == F.col("_of")) & (F.col("_block") >= F.col("_first"))
-                       & (F.col("_block") < F.col("_until")))
-    ahead = F.col("_block") - F.col("_first")
-    slot = F.col("_slot") + F.floor(ahead / F.col("_share")) * F.col("_period") + F.get("_slots", (ahead % F.col("_share")).cast("int"))
-    return (placed.withColumn("slot", slot).withColumn("position", slot * block + F.col("_number") % block)
-            .drop("_stream", "_number", "_block", "_of", "_first", "_until", "_slot", "_share", "_period", "_slots"))
+    source = F.col(source_col).cast("string")
+    stream = source if weights is None else F.when(source.isin(list(weights)), source)
+    sizes = {r["stream"]: r["count"] for r in docs.groupBy(stream.alias("stream")).count().collect()}
+    names = sorted(sizes, key=lambda name: (name is None, -sizes[name], name))
+    if weights is None:
+        wanted = [sizes[n] ** 0.5 for n in names]
+    else:
+        named = sum(sizes[n] for n in names if n is not None)
+        total = sum(weights[n] for n in names if n is not None)
+        wanted = [total * sizes[n] / max(1, named) if n is None else weights[n] for n in names]
+    slots = _placed(docs, names, [-(-sizes[n] // block) for n in names], wanted)
+
+    rows = numbered(docs.withColumn("_stream", stream), "_stream", [id_col], "_number")
+    placed = rows.join(slots, F.col("_stream").eqNullSafe(F.col("_of")) & (F.floor(F.col("_number") / block) == F.col("_nth")))
+    return (placed.withColumn("slot", F.col("_slot")).withColumn("position", F.col("_slot") * block + F.col("_number") % block)
+            .drop("_stream", "_number", "_of", "_nth", "_slot"))

@@ -6,28 +6,34 @@ from collections import Counter
 
 import pytest
 
-from larkspur.llm.mixing import cycle, mix, plan
+from larkspur.llm.mixing import mix, schedule
 
 
 @pytest.mark.parametrize("shares", [[1], [1, 1], [500, 300, 199, 1], [7, 11, 13, 17, 2], [333, 333, 334], [1] * 50 + [950]])
 def test_cycle_stays_within_one_block(shares):
-    slots = cycle(shares)
+    order = list(schedule(shares, shares))
     period = sum(shares)
-    assert sorted(s for places in slots for s in places) == list(range(period))
+    assert len(order) == period
+    slots = [[s for s, stream in enumerate(order) if stream == i] for i in range(len(shares))]
     for share, places in zip(shares, slots, strict=True):
         assert len(places) == share
         for i, slot in enumerate(places):  # before and after the i-th block
             assert abs(i - slot * share / period) < 1 and abs(i + 1 - (slot + 1) * share / period) < 1
 
 
-def test_plan_places_every_block_once():
-    blocks, weights = [5000, 1, 130, 0, 77], [0.5, 0.1, 0.3, 0.2, 0.1]
-    taken = []
-    for p in plan(blocks, weights):
-        taken += [(p["slot"] + (b - p["first"]) // p["share"] * p["period"] + p["slots"][(b - p["first"]) % p["share"]], p["stream"], b)
-                  for b in range(p["first"], p["until"])]
-    assert sorted(t[0] for t in taken) == list(range(sum(blocks)))
-    assert Counter(t[1] for t in taken) == {i: n for i, n in enumerate(blocks) if n}
+def test_schedule_places_every_block_once():
+    for blocks, weights in (([5000, 1, 130, 0, 77], [0.5, 0.1, 0.3, 0.2, 0.1]), ([3, 40, 5], [0, 0.5, 0]), ([], [])):
+        order = list(schedule(blocks, weights))
+        assert Counter(order) == {i: n for i, n in enumerate(blocks) if n}
+    assert set(list(schedule([3, 40, 5], [0, 0.5, 0]))[:40]) == {1}
+
+
+def test_every_one_of_many_sources_has_its_share(spark):
+    df = spark.range(6000).selectExpr("id as doc_id", "concat('s', id % 1000) as source")
+    for weights in (None, {f"s{i}": 3.0 if i < 500 else 1.0 for i in range(1000)}):
+        first = [r.source for r in mix(df, weights, block=1).orderBy("position").limit(2000).collect()]
+        counts = Counter(first)
+        assert all(abs(counts[f"s{i}"] - (weights[f"s{i}"] if weights else 2)) <= 1 for i in range(1000))
 
 
 def test_mix_keeps_all_rows_and_follows_weights(spark):
