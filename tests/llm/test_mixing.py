@@ -9,6 +9,17 @@ import pytest
 from larkspur.llm.mixing import mix, schedule
 
 
+def most_off(blocks, weights):
+    """How far any stream is ever from its share, in blocks, until the first one runs out."""
+    done, total, most = [0] * len(blocks), sum(weights), 0
+    for slot, stream in enumerate(schedule(blocks, weights), 1):
+        most = max(most, abs(done[stream] - (slot - 1) * weights[stream] / total))
+        done[stream] += 1
+        most = max(most, abs(done[stream] - slot * weights[stream] / total))
+        if done[stream] == blocks[stream]:
+            return most
+
+
 @pytest.mark.parametrize("shares", [[1], [1, 1], [500, 300, 199, 1], [7, 11, 13, 17, 2], [333, 333, 334], [1] * 50 + [950]])
 def test_cycle_stays_within_one_block(shares):
     order = list(schedule(shares, shares))
@@ -21,6 +32,11 @@ def test_cycle_stays_within_one_block(shares):
             assert abs(i - slot * share / period) < 1 and abs(i + 1 - (slot + 1) * share / period) < 1
 
 
+@pytest.mark.parametrize("weights", [[2, 1], [0.9999, 0.0001], [0.7, 0.2, 0.1], [3 ** 0.5, 2 ** 0.5, 1]])
+def test_long_mixes_stay_within_one_block(weights):
+    assert most_off([int(150_000 * w / sum(weights)) for w in weights], weights) < 1.000001
+
+
 def test_schedule_places_every_block_once():
     for blocks, weights in (([5000, 1, 130, 0, 77], [0.5, 0.1, 0.3, 0.2, 0.1]), ([3, 40, 5], [0, 0.5, 0]), ([], [])):
         order = list(schedule(blocks, weights))
