@@ -19,20 +19,22 @@ LEADING = 2
 FIELD = "<*>"
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, least_words: int) -> DataFrame:
-    """(doc, at, words, leaf) for every line with enough words."""
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc, at, words, leaf) for every line that isn't blank."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
     # Most lines have no digit, and looking for one is much cheaper than replacing.
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)).otherwise(F.col("line"))
-    lines = lines.select("doc", "at", F.split(F.btrim(masked, F.lit(" \t\r\f\x0b")), r"\s+").alias("words"))
-    return lines.where(F.size("words") >= least_words).withColumn(
+    # Fields alone say nothing: text written without spaces is one word. Such lines only have their numbers masked.
+    masked = F.when(masked.rlike(r"^\s*+(?:<\*>\s*+)++$"), F.regexp_replace("line", "[0-9]++", "0")).otherwise(masked)
+    lines = lines.select("doc", "at", F.btrim(masked, F.lit(" \t\r\f\x0b")).alias("line")).where("line != ''")
+    return lines.select("doc", "at", F.split("line", r"\s+").alias("words")).withColumn(
         "leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)))
 
 
-def template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8, least_words: int = 3,
+def template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc, dropped) for every document with boilerplate; ``dropped`` lists line numbers from 0."""
-    lines = _lines(docs, id_col, text_col, least_words)
+    lines = _lines(docs, id_col, text_col)
     leaves = stored(lines.select("doc", "leaf").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
     # Repeated rows count once.
     likely = stored(lines.join(leaves, "leaf").withColumn("line", F.xxhash64("words")).dropDuplicates(["doc", "at", "line"]), "likely-lines")
@@ -49,17 +51,17 @@ def template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8, leas
     return shapes.join(common, ["leaf", "template"]).groupBy("doc").agg(F.collect_set("at").alias("dropped"))
 
 
-def drop_template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8, least_words: int = 3,
+def drop_template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove lines whose template occurs in at least ``min_docs`` documents.
 
-    A template fixes a share of ``alike`` of a line's words, rounded up; lines
-    of fewer than ``least_words`` words stay. Returns ``doc_id, n_lines,
-    n_removed, kept`` with one row per input row. A null text has no lines and
-    stays null. Rows that share an id count as one document, and lose the lines
-    that either would lose. Other columns are ignored.
+    A template fixes a share of ``alike`` of a line's words, rounded up; blank
+    lines stay. Returns ``doc_id, n_lines, n_removed, kept`` with one row per
+    input row. A null text has no lines and stays null. Rows that share an id
+    count as one document, and lose the lines that either would lose. Other
+    columns are ignored.
     """
-    dropped = template_lines(docs, min_docs, alike, least_words, id_col, text_col)
+    dropped = template_lines(docs, min_docs, alike, id_col, text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, "\n").alias("lines"))
     joined = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("doc")), "left")
     kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(

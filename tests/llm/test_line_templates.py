@@ -29,3 +29,9 @@ def test_common_field_values_are_fields_in_a_corpus_of_any_size(spark, n):
     rows = [(i, f"Shared by user {value(i % 100)} with the group {value(i * 7 // 10 % 100)} last week\nown {value(i)} text {value(i * 3)}") for i in range(n)]
     found = drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(found) == n and all(r.kept == rows[r.doc_id][1].split("\n")[1] for r in found)
+
+
+def test_lines_of_one_or_two_words(spark):
+    rows = [(i, f"Share\nRead more\n \nPage {i}\n{i}\n{chr(0x4E00 + i)}在{i}年\n{chr(97 + i)}") for i in range(12)]
+    found = drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in found} == {i: f" \n{chr(0x4E00 + i)}在{i}年\n{chr(97 + i)}" for i in range(12)}
