@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 #: Characters before a match in which context words count.
 NEAR = 40
+#: Characters of a bank account number, and the countries that use this length.
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 
 
 def digits(c: Column) -> Column:
@@ -36,6 +44,15 @@ def passes_mod97(account: Column) -> Column:
                        .otherwise((rest * 100 + letter(ch)) % 97)) == 1
 
 
+def _account_pattern() -> str:
+    """Account numbers in groups of four or without spaces, each as long as its country's are."""
+    kinds = []
+    for length, countries in ACCOUNTS.items():
+        fours, rest = divmod(length - 4, 4)
+        kinds.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else ""))
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
+
+
 def _small_parts(address: Column) -> Column:
     return F.forall(F.split(address, r"\."), lambda part: F.length(F.ltrim(part, F.lit("0"))).between(0, 3)
                     & (F.coalesce(F.substring(F.ltrim(part, F.lit("0")), 1, 3).try_cast("int"), F.lit(0)) <= 255))
@@ -65,7 +82,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9])++",
          lambda m: F.length(digits(m)).between(12, 19) & passes_luhn(digits(m)), 0.7, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(digits(m)).between(9, 15), 0.6, "phone|call|tel|mobile|fax", "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])",
+    Kind("iban", _account_pattern(),
          lambda m: passes_mod97(F.replace(m, F.lit(" "), F.lit(""))), 0.8, "iban|account|bank|transfer"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.4, "ssn|social|security", "-", 0.5),

@@ -52,3 +52,13 @@ def test_checksums_and_context(spark):
     masked = {r.doc_id: r.text for r in mask(found).collect()}
     assert masked[1].startswith("Transfer to <iban>") and masked[1].endswith("today") and masked[5] == "pay by card <card>" and masked[None] == ""
     assert find_personal_data(df.limit(0)).count() == 0
+
+
+def test_account_numbers_of_all_countries(spark):
+    # Published sample numbers; none is a real account.
+    accounts = ["NO93 8601 1117 947", "NO9386011117947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "FR14 2004 1010 0505 0001 3M02 606",
+                "AT61 1904 3002 3457 3201", "GB29 NWBK 6016 1331 9268 19", "BE68 5390 0754 7034", "DE89370400440532013000"]
+    texts = [f"{before}{a}{after}" for a in accounts for before in ("", "Pay ") for after in ("", " 50 euros", " 1234 NOW", ".")]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {r.doc_id: [r.text[s.start:s.end] for s in r.found if s.kind == "iban"] for r in found}
+    assert got == {i: [accounts[i // 8]] for i in range(len(texts))}
