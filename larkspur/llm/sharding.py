@@ -1,20 +1,25 @@
 """Cut documents into shards of equal size that keep linked documents together.
 
 Balanced label propagation: documents start in shards chosen by a hash of their
-id. In each round, linked documents move to the shard where most of their
-neighbours are, as far as that shard's quota allows. Documents without links
-then fill the shards up to the same size.
+id. Linked documents move to the shard where most of their neighbours are, as
+far as that shard's quota allows. Groups that were refused try another shard in
+the next round, until no shard can hold one of them. Documents without links then
+fill the shards up to the same size.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.numbering import numbered
 from larkspur.llm.stored import stored
 
-ROUNDS = 4
+#: Parts in which the groups that want to move to a shard are let in.
+SLICES = 64
 
 
 def _by_shard(values: list, shard: str = "shard") -> Column:
@@ -22,41 +27,70 @@ def _by_shard(values: list, shard: str = "shard") -> Column:
     return F.get(F.array(*(F.lit(v) for v in values)), F.col(shard).cast("int"))
 
 
-def _chance(*columns: str) -> Column:
-    """A number in [0, 1) that depends on the columns only."""
-    return F.pmod(F.xxhash64(*columns, F.lit("move")), F.lit(1 << 30)) / float(1 << 30)
-
-
 def _loads(rows: DataFrame, shards: int) -> list[int]:
     counts = {r["shard"]: r["count"] for r in rows.groupBy("shard").count().collect()}
     return [counts.get(s, 0) for s in range(shards)]
 
 
+def _let_in(asking: list, room: list[int]) -> tuple[list[int], list[int]]:
+    """For each shard, the first slice that it can't take as a whole; and the links of single groups that still fit.
+
+    Takes what is let in off ``room``.
+    """
+    until, single = [SLICES] * len(room), []
+    for r in sorted(asking, key=lambda r: (r["goal"], r["slice"])):
+        goal = r["goal"]
+        if until[goal] == SLICES and r["rows"] <= room[goal]:
+            room[goal] -= r["rows"]
+            continue
+        until[goal] = min(until[goal], r["slice"])
+        if r["least"]["members"] <= room[goal]:
+            room[goal] -= r["least"]["members"]
+            single.append(r["least"]["link"])
+    return until, single
+
+
 def propagate(linked: DataFrame, shards: int, quota: int) -> DataFrame:
-    """Move rows towards the shards of rows with the same ``link``, at most about ``quota`` to a shard.
+    """Move rows with the same ``link`` to the same shard, at most ``quota`` rows to a shard.
 
-    ``linked`` has ``doc``, ``link``, ``shard``. Counts per link and shard are
-    aggregated and joined back, so a link with very many rows is never gathered.
+    ``linked`` has ``doc``, ``link``, ``shard``. Only groups that fit nowhere
+    stay as they are. Counts per link and shard are aggregated and joined back,
+    so a link with very many rows is never gathered.
     """
-    for _ in range(ROUNDS):
-        loads = _loads(linked, shards)
-        room = [max(0, quota - n) for n in loads]
-        cells = linked.groupBy("link", "shard").count()
-        # The fullest shard of a link that has room; without any, its rows stay.
-        open_cells = cells.where(_by_shard(room) > 0)
-        goals = open_cells.groupBy("link").agg(F.max(F.struct("count", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"))
-        sizes = cells.groupBy("link").agg(F.sum("count").alias("members"))
-        goals = stored(goals.join(sizes, "link").select("link", F.col("best.shard").alias("goal"), (F.col("members") - F.col("best.count")).alias("coming"), "members"), "goals")
-        coming = {r["goal"]: r["n"] for r in goals.groupBy("goal").agg(F.sum("coming").alias("n")).collect()}
-        share = [min(1.0, room[s] / max(1, coming.get(s, 0))) for s in range(shards)]
-        # Small groups move as a whole or not at all, large ones in part.
-        luck = F.when(F.col("members") * 50 <= quota, _chance("link")).otherwise(_chance("doc", "link"))
-        moved = linked.join(goals.select("link", "goal", "members"), "link", "left").withColumn(
-            "shard", F.when(luck < _by_shard(share, "goal"), F.col("goal")).otherwise(F.col("shard")))
-        linked = stored(moved.drop("goal", "members"), "shards")
-        if not any(coming.values()):
+    most = F.max(F.struct("count", F.xxhash64("link", "shard").alias("tie"), "shard"))
+    groups = stored(linked.groupBy("link", "shard").count().groupBy("link").agg(
+        F.sum("count").alias("members"), most["shard"].alias("goal")), "groups")
+    room = [quota] * shards
+    # Large groups, of which there are 50 to a shard at most, go first: each to the fullest shard that can hold it.
+    large = F.col("members") * 50 > quota
+    links, goals = [], []
+    for r in groups.where(large).orderBy(F.desc("members"), "link").collect():
+        if fits := [s for s in range(shards) if room[s] >= r["members"]]:
+            goal = min(fits, key=room.__getitem__)
+            room[goal] -= r["members"]
+            links.append(r["link"])
+            goals.append(goal)
+    table = pa.table({"link": pa.array(links, pa.int64()), "goal": pa.array(goals, pa.int32())})
+    placed = stored(linked.sparkSession.createDataFrame(table), "goals")
+
+    left = groups.where(~large)
+    for turn in count():
+        least = left.agg(F.min("members")).first()[0]
+        free = [s for s in range(shards) if least is not None and room[s] >= least]
+        if not free:
             break
-    return linked
+        goal = F.get(F.array(*map(F.lit, free)), F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(len(free))).cast("int"))
+        if turn == 0:
+            goal = F.when(_by_shard([s in free for s in range(shards)], "goal"), F.col("goal")).otherwise(goal)
+        asking = left.withColumn("goal", goal).withColumn(
+            "slice", F.pmod(F.xxhash64("link", F.lit(turn), F.lit("slice")), F.lit(SLICES)))
+        until, single = _let_in(asking.groupBy("goal", "slice").agg(
+            F.sum("members").alias("rows"), F.min(F.struct("members", "link")).alias("least")).collect(), room)
+        asked = stored(asking.withColumn("fits", (F.col("slice") < _by_shard(until, "goal")) | F.col("link").isin(single)), "asked")
+        placed = placed.union(asked.where("fits").select("link", "goal"))
+        left = asked.where("not fits").select("link", "members", "goal")
+    moved = linked.join(placed, "link", "left").withColumn("shard", F.coalesce("goal", "shard")).drop("goal")
+    return stored(moved, "shards")
 
 
 def level(rows: DataFrame, shards: int) -> DataFrame:
@@ -95,8 +129,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
         F.crc32(text).alias("crc"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash")), "documents")
     quota = nodes.count() // shards
     start = F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int").alias("shard")
-    # Groups that would fill more than half a shard are cut into parts that don't.
-    parts = F.ceil(F.col("count") * 2 / max(1, quota))
+    # Groups that are too large for a shard are cut into parts of about a tenth of one.
+    parts = F.when(F.col("count") > quota, F.ceil(F.col("count") * 10 / max(1, quota))).otherwise(1)
     shared = stored(nodes.groupBy("hash").count().where("count > 1").select(
         F.col("hash").alias("same"), parts.alias("parts")), "copied-texts")
     link = F.when(F.col("parts") > 1, F.xxhash64("same", F.pmod(F.xxhash64("doc", F.lit("part")), F.col("parts")))).otherwise(F.col("same"))

@@ -29,3 +29,13 @@ def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string")
     assert sorted((r.shard, r.slot) for r in shard_documents(df, 2).collect()) == [(0, 0), (0, 1), (1, 0)]
     assert shard_documents(df.limit(0)).count() == 0
+
+
+def test_copies_stay_together_when_most_rows_have_some(spark):
+    texts = ["hot"] * 1600 + [f"triple {i // 3}" for i in range(1890)] + ["large"] * 250 + [f"text {i}" for i in range(1060)]
+    found = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert set(Counter(r.shard for r in found).values()) == {300}
+    places = defaultdict(set)
+    for r in found:
+        places[texts[r.doc]].add(r.shard)
+    assert all(len(shards) == 1 for text, shards in places.items() if text != "hot") and len(places["hot"]) <= 8
