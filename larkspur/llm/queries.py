@@ -6,11 +6,13 @@ table. Where a result may hold long texts, it carries their digests instead.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import (byte_passages, decontamination, language, line_templates, mixing, personal_data, sharding,
-                          simhash, vector_search, word_passages)
+from larkspur.llm import (bpe, byte_passages, decontamination, hard_negatives, language, lexical, line_templates, mixing,
+                          personal_data, sharding, simhash, vector_search, word_passages)
 from larkspur.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -78,3 +80,23 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = sharding.shard_documents(read_table(spark, tables_dir, "documents"), shards=16)
     return found.select(F.col("doc").alias("doc_id"), "size", F.coalesce("crc", F.lit(0)).alias("text_crc32"),
                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.top_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=20)
+
+
+def training_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector has a wrong label, as in noisy training data."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as token ids, and the text that these stand for."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = bpe.encode(read_table(spark, tables_dir, "documents"), tokenizer).withColumns(
+        {"n_tokens": (F.octet_length("ids") / 4).cast("long"), "ids_sha256": F.sha2("ids", 256)})
+    return bpe.decode(encoded, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
