@@ -1,12 +1,11 @@
 """Byte-pair encoding as a stream: tokens are final once no later letter can change them.
 
-Every prefix of a word has one last token, and it follows from the last tokens
-of shorter prefixes: a token can come last if it and the one before it stay as
-they are when the merges are applied to the two alone. Reading letter by letter
-thus needs no look at the whole word. How far a letter can reach back is a
-property of the merge list; tokens further back are given out and forgotten,
-which keeps memory constant. Decoding reads token by token and keeps the bytes
-of an unfinished character.
+Tokens are right if each pair of neighbours is: no merge may join them, or parts
+of them, while the merges make the two. So a word can be read from left to
+right without a look at the whole of it. How far a letter can reach back and
+change tokens is a property of the merge list; tokens further back are given
+out and forgotten, which keeps memory constant. Decoding reads token by token
+and keeps the bytes of an unfinished character.
 """
 
 from __future__ import annotations
@@ -14,23 +13,26 @@ from __future__ import annotations
 import codecs
 import json
 import re
+import unicodedata
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 #: Marks the last letter of a word where the tokenizer tells it apart; no byte's letter looks like it.
 END = "\n"
-#: Words remembered with their tokens, and the longest of them in bytes.
+#: Later than any merge.
+NEVER = 1 << 31
+#: Words remembered with their tokens, and the longest of them.
 WORDS, LONGEST = 1 << 18, 100
-#: Tokens decoded at once.
-TOKENS = 1 << 16
+#: Tokens decoded at once, and rows converted at once.
+TOKENS, ROWS = 1 << 16, 500
 
 
 def reach(merges: list[tuple[str, str]]) -> int:
@@ -53,6 +55,23 @@ def reach(merges: list[tuple[str, str]]) -> int:
     return max(moved.values(), default=0)
 
 
+@lru_cache(1)
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte: itself if it is visible, else the next free one from 256 on."""
+    seen = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in seen]
+    return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def _splitter(pre_tokenizer: dict) -> regex.Pattern | None:
+    """The pattern of words, if the tokenizer keeps just what a pattern matches."""
+    match pre_tokenizer:
+        case {"pretokenizers": [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}:
+            return regex.compile(pattern)
+    return None
+
+
 class Encoder:
     """The merges of a tokenizer file; its own normalizer and splitter cut a text into words."""
 
@@ -63,85 +82,107 @@ class Encoder:
         pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.end = END if suffix else ""
         self.ids = {named(token): i for token, i in model["vocab"].items()}
-        letters = ByteLevel.alphabet()
-        if model["type"] != "BPE" or any(letter + end not in self.ids for letter in letters for end in {"", self.end}):
+        if model["type"] != "BPE" or any(letter + end not in self.ids for letter in _byte_letters() for end in {"", self.end}):
             raise ValueError("the tokenizer must be a byte-pair encoding that knows every byte")
         merges = [(named(a), named(b)) for a, b in pairs]
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        self.made = {a + b: (a, b) for a, b in merges}
         self.reach = reach(merges)
-        self.longest = max(len(token.rstrip(END)) for token in self.ids)
-        self.stays = lru_cache(WORDS)(self._stays)
+        self.inner, self.joined = lru_cache(1 << 16)(self._inner), lru_cache(1 << 17)(self._joined)
+        # Some tokens never come about, as other merges of their letters come first.
+        self.ids = {token: i for token, i in self.ids.items() if self._whole(token)}
+        self.starts = {token[:end] for token in self.ids for end in range(1, len(token))}
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         parts = "|".join(re.escape(t) for t in sorted(self.special, key=len, reverse=True))
         self.cut = re.compile(f"({parts})") if parts else None
-        # Where white space is dropped, words between it can be encoded and remembered one by one.
-        self.spaced = not any("Ġ" in word for word, _ in self._words("a a"))
-        self.known: dict[bytes, bytes] = {}
+        self.splitter = _splitter(json.loads(definition)["pre_tokenizer"])
+        self.letters = {b: letter for letter, b in _byte_letters().items()}
+        self.known: dict[str, bytes] = {}
 
-    def _words(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+    def _words(self, text: str) -> list[str]:
         normalizer = self.tokenizer.normalizer
-        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
-
-    def _stays(self, before: str, token: str) -> bool:
-        """Whether the merges, applied to the letters of both, give just these two (or the one, if ``before`` is empty)."""
-        parts = list((before + token).removesuffix(END))
-        if token.endswith(END):
-            parts[-1] += END
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == len(self.ranks):
+        text = normalizer.normalize_str(text) if normalizer else text
+        # Libraries may disagree on characters that are newer than Python's tables.
+        if self.splitter and (text.isascii() or all(unicodedata.category(c) != "Cn" for c in set(text))):
+            return self.splitter.findall(text)
+        return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _inner(self, token: str, side: int) -> list[tuple[str, int]]:
+        """The parts that once stood at one end of a token, each with the rank of the merge that took it up."""
+        found = [(token, NEVER)]
+        while pair := self.made.get(token):
+            token = pair[side]
+            found.append((token, self.ranks[pair]))
+        return found
+
+    def _joined(self, before: str, token: str) -> int:
+        """The rank of the first merge across the border of two neighbours, or NEVER if they stay apart."""
+        return min((rank for x, left in self.inner(before, 1) for y, right in self.inner(token, 0)
+                    if (rank := self.ranks.get((x, y), NEVER)) < left and rank <= right), default=NEVER)
+
+    def _whole(self, token: str) -> bool:
+        """Whether the merges turn the letters of a token into this token."""
+        if pair := self.made.get(token):
+            return self._joined(*pair) == self.ranks[pair] and all(map(self._whole, pair))
+        return len(token.rstrip(END)) == 1
+
+    def _ends(self, word: str, at: int) -> list[int]:
+        """Where tokens that start at a place may end, the longest last."""
+        ids, starts, size, found = self.ids, self.starts, len(word) - len(self.end), []
+        for end in range(at + 1, size + 1):
+            part = word[at:end] if end < size else word[at:]
+            if part in ids:
+                found.append(end)
+            elif part not in starts:
                 break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [before, token] if before else parts == [token]
+        return found
 
     def tokens(self, word: str) -> Iterator[str]:
-        """The tokens of one word, given out while it is read."""
-        done, before = 0, ""  # letters given out, and their last token
-        last: list[str] = []  # the last token of each prefix that ends after them
-        for end in range(1, len(word) + 1):
-            mark = self.end if end == len(word) else ""
-            for start in range(max(done, end - self.longest), end):
-                token = word[start:end] + mark
-                if token in self.ids and self.stays(last[start - done - 1] if start > done else before, token):
-                    last.append(token)
+        """The tokens of one word, given out while it is read.
+
+        Takes the longest token that keeps apart from the one before, and goes
+        back to a shorter one where none can follow.
+        """
+        size, word = len(word), word + self.end
+        before, tokens, steps = "", [], []
+        at, ends, dead = 0, self._ends(word, 0), set()
+        while at < size:
+            while ends:
+                end = ends.pop()
+                token = word[at:end] if end < size else word[at:]
+                if end not in dead and (not before or self.joined(before, token) == NEVER):
+                    tokens.append(token)
+                    steps.append((before, at, ends))
+                    before, at, ends = token, end, self._ends(word, end)
                     break
-            if end == len(word) or len(last) > 2 * self.reach + self.longest:
-                final, at = [], end
-                while at > done:
-                    token = last[at - done - 1]
-                    if end == len(word) or at <= end - self.reach:
-                        final.append(token)
-                    at -= len(token.removesuffix(END))
-                yield from reversed(final)
-                given = sum(len(token.removesuffix(END)) for token in final)
-                done, before, last = done + given, final[0], last[given:]
-
-    def _encode(self, text: str) -> bytes:
-        ids = array("I")
-        for part in self.cut.split(text) if self.cut else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                for word, _ in self._words(part):
-                    ids.extend(self.ids[token] for token in self.tokens(word))
-        return ids.tobytes()
+            else:
+                dead.add(at)
+                tokens.pop()
+                before, at, ends = steps.pop()
+            if len(tokens) > 2 * self.reach:  # at least half of them end far enough back
+                yield from tokens[:-self.reach]
+                del tokens[:-self.reach], steps[:-self.reach]
+                dead.clear()
+        yield from tokens
+
+    def _ids(self, word: str) -> bytes:
+        ids = array("I", map(self.ids.__getitem__, self.tokens("".join(map(self.letters.__getitem__, word.encode()))))).tobytes()
+        if len(word) <= LONGEST:
+            if len(self.known) >= WORDS:
+                self.known.clear()
+            self.known[word] = ids
+        return ids
 
     def encode(self, text: bytes) -> bytes:
         """Token ids of a UTF-8 text, each as four bytes, lowest first."""
-        if not self.spaced:
-            return self._encode(text.decode())
         known, out = self.known, []
-        for word in text.split():
-            ids = known.get(word)
-            if ids is None:
-                ids = self._encode(word.decode())
-                if len(word) <= LONGEST:
-                    if len(known) >= WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
+        for part in self.cut.split(text.decode()) if self.cut else [text.decode()]:
+            if part in self.special:
+                out.append(array("I", [self.special[part]]).tobytes())
+            elif part:
+                out += [known.get(word) or self._ids(word) for word in self._words(part)]
         return b"".join(out)
 
 
@@ -149,13 +190,13 @@ class Decoder:
     """The bytes of every token; without a decoder of its own, a tokenizer's tokens are joined by spaces."""
 
     def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        kind = (json.loads(definition)["decoder"] or {"type": None})["type"]
+        tokenizer = json.loads(definition)
+        kind = (tokenizer["decoder"] or {"type": None})["type"]
         if kind not in (None, "ByteLevel"):
             raise ValueError(f"unknown decoder {kind}")
-        self.gap = b"" if kind else b" "
-        names = {i: name for name, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-        self.pieces = {i: self.gap + (_plain_bytes(name) if kind else name.encode()) for i, name in names.items()}
+        self.gap, letters = b"" if kind else b" ", _byte_letters()
+        names = {i: name for name, i in tokenizer["model"]["vocab"].items()} | {t["id"]: t["content"] for t in tokenizer["added_tokens"]}
+        self.pieces = {i: self.gap + (bytes(map(letters.__getitem__, name)) if kind else name.encode()) for i, name in names.items()}
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids as :meth:`Encoder.encode` gives them."""
@@ -166,18 +207,6 @@ class Decoder:
         return "".join(out)[len(self.gap):]
 
 
-@lru_cache(1)
-def _byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte: itself if it is visible, else the next free one from 256 on."""
-    seen = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = [b for b in range(256) if b not in seen]
-    return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-def _plain_bytes(name: str) -> bytes:
-    return bytes(map(_byte_letters().__getitem__, name))
-
-
 @lru_cache(2)
 def _encoder(definition: str) -> Encoder:
     """One per Python worker, whatever the number of its tasks."""
@@ -196,8 +225,10 @@ def _mapped(rows: DataFrame, value: str, convert: Callable[[], Callable[[bytes],
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = convert()
         for batch in batches:
-            new = pa.array([made(v.as_py() or b"") for v in batch[value]], getattr(pa, kind)())
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), new], [*keep, name])
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                new = pa.array([made(v.as_py() or b"") for v in part[value]], getattr(pa, kind)())
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), new], [*keep, name])
     return rows.select(*keep, value).mapInArrow(convert_all, rows.select(*keep, F.lit(None).cast(kind).alias(name)).schema)
 
 
