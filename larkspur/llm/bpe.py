@@ -91,7 +91,8 @@ class Encoder:
         self.inner, self.joined = lru_cache(1 << 16)(self._inner), lru_cache(1 << 17)(self._joined)
         # Some tokens never come about, as other merges of their letters come first.
         self.ids = {token: i for token, i in self.ids.items() if self._whole(token)}
-        self.starts = {token[:end] for token in self.ids for end in range(1, len(token))}
+        # Beginnings of tokens, and whether they are tokens themselves.
+        self.starts = {token[:end]: token[:end] in self.ids for token in self.ids for end in range(1, len(token) + 1)}
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
@@ -104,8 +105,8 @@ class Encoder:
     def _words(self, text: str) -> list[str]:
         normalizer = self.tokenizer.normalizer
         text = normalizer.normalize_str(text) if normalizer else text
-        # Libraries may disagree on characters that are newer than Python's tables.
-        if self.splitter and (text.isascii() or all(unicodedata.category(c) != "Cn" for c in set(text))):
+        # Libraries may disagree on characters that are newer than Python's tables; none of these is printable.
+        if self.splitter and (text.isprintable() or all(unicodedata.category(c) != "Cn" for c in set(text))):
             return self.splitter.findall(text)
         return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
@@ -128,15 +129,18 @@ class Encoder:
             return self._joined(*pair) == self.ranks[pair] and all(map(self._whole, pair))
         return len(token.rstrip(END)) == 1
 
-    def _ends(self, word: str, at: int) -> list[int]:
-        """Where tokens that start at a place may end, the longest last."""
-        ids, starts, size, found = self.ids, self.starts, len(word) - len(self.end), []
-        for end in range(at + 1, size + 1):
-            part = word[at:end] if end < size else word[at:]
-            if part in ids:
-                found.append(end)
-            elif part not in starts:
-                break
+    def _starting(self, word: str, at: int, size: int) -> list[str]:
+        """The tokens that start at a place of a word, the longest last."""
+        starts, found = self.starts, []
+        for end in range(at + 1, size):
+            part = word[at:end]
+            whole = starts.get(part)
+            if whole:
+                found.append(part)
+            elif whole is None:
+                return found
+        if word[at:] in self.ids:
+            found.append(word[at:])
         return found
 
     def tokens(self, word: str) -> Iterator[str]:
@@ -145,22 +149,22 @@ class Encoder:
         Takes the longest token that keeps apart from the one before, and goes
         back to a shorter one where none can follow.
         """
-        size, word = len(word), word + self.end
+        size, word, joined = len(word), word + self.end, self.joined
         before, tokens, steps = "", [], []
-        at, ends, dead = 0, self._ends(word, 0), set()
+        at, options, dead = 0, self._starting(word, 0, size), set()
         while at < size:
-            while ends:
-                end = ends.pop()
-                token = word[at:end] if end < size else word[at:]
-                if end not in dead and (not before or self.joined(before, token) == NEVER):
+            while options:
+                token = options.pop()
+                if (not before or joined(before, token) == NEVER) and at + len(token) not in dead:
                     tokens.append(token)
-                    steps.append((before, at, ends))
-                    before, at, ends = token, end, self._ends(word, end)
+                    steps.append((before, at, options))
+                    before, at = token, at + len(token)
+                    options = self._starting(word, at, size) if at < size else []
                     break
             else:
                 dead.add(at)
                 tokens.pop()
-                before, at, ends = steps.pop()
+                before, at, options = steps.pop()
             if len(tokens) > 2 * self.reach:  # at least half of them end far enough back
                 yield from tokens[:-self.reach]
                 del tokens[:-self.reach], steps[:-self.reach]
@@ -175,10 +179,10 @@ class Encoder:
             self.known[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> bytes:
-        """Token ids of a UTF-8 text, each as four bytes, lowest first."""
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text, each as four bytes, lowest first."""
         known, out = self.known, []
-        for part in self.cut.split(text.decode()) if self.cut else [text.decode()]:
+        for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
                 out.append(array("I", [self.special[part]]).tobytes())
             elif part:
@@ -218,7 +222,7 @@ def _decoder(definition: str) -> Decoder:
     return Decoder(definition)
 
 
-def _mapped(rows: DataFrame, value: str, convert: Callable[[], Callable[[bytes], bytes | str]], name: str, kind: str) -> DataFrame:
+def _mapped(rows: DataFrame, value: str, convert: Callable[[], Callable[[str], bytes] | Callable[[bytes], str]], name: str, kind: str) -> DataFrame:
     """Replace the column ``value`` by what ``convert()`` makes of it, named ``name``."""
     keep = [c for c in rows.columns if c not in (value, name)]
 
@@ -227,7 +231,7 @@ def _mapped(rows: DataFrame, value: str, convert: Callable[[], Callable[[bytes],
         for batch in batches:
             for at in range(0, len(batch), ROWS):
                 part = batch.slice(at, ROWS)
-                new = pa.array([made(v.as_py() or b"") for v in part[value]], getattr(pa, kind)())
+                new = pa.array([made(v) for v in part[value].to_pylist()], getattr(pa, kind)())
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), new], [*keep, name])
     return rows.select(*keep, value).mapInArrow(convert_all, rows.select(*keep, F.lit(None).cast(kind).alias(name)).schema)
 
@@ -243,7 +247,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return _mapped(rows, "text", lambda: _encoder(definition).encode, "ids", "binary")
 
 
@@ -251,4 +255,5 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Replace the column ``ids``, as :func:`encode` makes it, by ``text``; other columns stay. Null ids give an empty text."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
+    encoded = encoded.withColumn("ids", F.coalesce("ids", F.lit(b"")))
     return _mapped(encoded, "ids", lambda: _decoder(definition).decode, "text", "string")

@@ -62,7 +62,7 @@ def _definition(pairs: list[tuple[int, int]]) -> str:
 def test_tokens_given_out_early_are_final(pairs, word):
     definition = _definition(pairs)
     encoder, library = bpe.Encoder(definition), Tokenizer.from_str(definition)
-    assert np.frombuffer(encoder.encode(word.encode()), "<u4").tolist() == library.encode(word).ids
+    assert np.frombuffer(encoder.encode(word), "<u4").tolist() == library.encode(word).ids
     # No text that follows changes a token that ends `reach` letters before it.
     first, other = (library.encode(word + more).tokens for more in ("ab" * 9, "ba" * 9))
     settled = 0
