@@ -42,17 +42,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} exists or can't be created")
 
 
-def read_first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, or None if it is empty; the rest is not read."""
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        java = spark.sparkContext._jvm.java.io
-        return java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine()
-    finally:
-        stream.close()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)

@@ -24,9 +24,9 @@ schema lacks:
 Type hints (``{"duration": "bigint"}``) force a column's type; a run holding a
 non-empty value that does not fit fails before writing anything.
 
-Each run is one micro-batch. It opens every new file for its first line only,
-groups the files by that header, lets Spark's CSV reader read each group as text
-and combines the groups by column name. Only paths and header texts reach the
+Each run is one micro-batch. A first Spark job reads the header of every new file
+and no further; files are grouped by it, Spark's CSV reader reads each group as
+text, and the groups are combined by column name. Only paths and header texts reach the
 driver. Output goes to a fresh attempt folder under
 ``{output}/schema_version={v}/batch_id={n}/`` and is committed with a marker,
 so a replayed batch is skipped and readers see only complete batches; nothing
@@ -36,10 +36,11 @@ is overwritten or deleted.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,8 +58,8 @@ RESCUE_COLUMN = "_rescued_data"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Files opened at the same time to read their first line.
-HEADER_READERS = 32
+# Larger than any file, so that a file is never cut and never shares a task.
+WHOLE_FILE = str(1 << 40)
 
 
 class IngestError(RuntimeError):
@@ -124,11 +125,26 @@ def stored_schema_table(spark: SparkSession, state_dir: str) -> DataFrame:
 # Reading one batch of files
 # --------------------------------------------------------------------------
 
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first line of one file that isn't blank; stops reading there."""
+    for batch in batches:
+        for i, line in enumerate(batch["header"]):
+            if line.as_py().strip():
+                yield batch.slice(i, 1)
+                return
+
+
 def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """The first line of each file that has one; nothing else of a file is read."""
-    with ThreadPoolExecutor(HEADER_READERS) as readers:
-        lines = readers.map(lambda path: folders.read_first_line(spark, path), paths)
-        return {path: line for path, line in zip(paths, lines, strict=True) if line}
+    """The header of each file that has one: its first line that isn't blank.
+
+    One task per file reads only as far as this line.
+    """
+    session = spark.newSession()  # keeps the settings below from other queries
+    session.conf.set("spark.sql.files.maxPartitionBytes", WHOLE_FILE)
+    session.conf.set("spark.sql.files.openCostInBytes", WHOLE_FILE)
+    lines = session.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("header"))
+    found = lines.mapInArrow(_first_lines, lines.schema).collect()
+    return {unquote(r["path"]): r["header"] for r in found}
 
 
 def _header_columns(header: str) -> list[str]:
@@ -155,21 +171,18 @@ def parsed_fields(spark: SparkSession, headers: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def infer_types(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+def infer_types(spark: SparkSession, path: str, header: str) -> list[tuple[str, str]]:
     """Column types of one file: bigint if all its values are integers, double if all are numbers, else string.
 
     Empty fields are no values; a column without any is a string.
     """
-    headers = file_headers(spark, [path])
-    if not headers:
-        raise IngestError(f"cannot infer a schema: {path} has no header line")
-    cols = _header_columns(headers[path])
+    cols = _header_columns(header)
     # Only values are judged: a null check leaves a column without any undecided.
     value = lambda c: _empty_to_null(F.col("fields")[c])
     kinds = [F.when(F.bool_and(F.when(value(c).isNotNull(), _fits(value(c), "bigint"))), "bigint")
              .when(F.bool_and(F.when(value(c).isNotNull(), _fits(value(c), "double"))), "double")
              .otherwise("string").alias(f"c{i}") for i, c in enumerate(cols)]
-    row = parsed_fields(spark, headers).agg(*kinds).first()
+    row = parsed_fields(spark, {path: header}).agg(*kinds).first()
     return [(c, row[f"c{i}"]) for i, c in enumerate(cols)]
 
 
@@ -205,17 +218,18 @@ def _ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, output_d
     if not paths:
         return
 
+    headers = file_headers(spark, paths)
     schema = stored_schema(spark, state_dir)
     if schema is None:
-        schema = infer_types(spark, paths[0])
+        if paths[0] not in headers:
+            raise IngestError(f"cannot infer a schema: {paths[0]} has no header line")
+        schema = infer_types(spark, paths[0], headers[paths[0]])
         store_schema(spark, state_dir, schema)
-
-    headers = file_headers(spark, paths)
     if not headers:
         return
     known = {c for c, _ in schema}
     new_cols: list[str] = []
-    for header in headers.values():
+    for header in (headers[path] for path in paths if path in headers):
         for c in _header_columns(header):
             if c not in known and c not in new_cols:
                 new_cols.append(c)

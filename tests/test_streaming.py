@@ -81,6 +81,24 @@ def test_add_new_columns_fails_once_then_widens(spark):
     assert ingest.read_ingested(spark, out, state).count() == 2
 
 
+def test_blank_lines_before_the_header_and_odd_names_lose_no_rows(spark):
+    src, out, state = _drift(spark, "t-ingest-blank")
+    _land(spark, f"{src}/1.csv", "\n" + FIRST)
+    _land(spark, f"{src}/a b/50%20off é+.csv", " \n\t\n" + FIRST + "\n3,4,5\n")
+    _land(spark, f"{src}/z.csv", "\n\n")  # no header, so no rows
+    ingest.ingest_available(spark, src, out, state)
+    got = _rows(ingest.read_ingested(spark, out, state), "caller_id", "callee_id", "duration")
+    assert got == [(1, 2, 30), (1, 2, 30), (3, 4, 5)]
+
+
+def test_headers_of_large_and_small_files(spark):
+    src, _, _ = _drift(spark, "t-ingest-headers")
+    _land(spark, f"{src}/large.csv", FIRST * 200_000)
+    _land(spark, f"{src}/small.csv", DRIFTED)
+    headers = ingest.file_headers(spark, [f"{src}/large.csv", f"{src}/small.csv"])
+    assert sorted(headers.values()) == [FIRST.split("\n")[0], DRIFTED.split("\n")[0]]
+
+
 def test_fail_on_new_columns_keeps_failing(spark):
     src, out, state = _drift(spark, "t-ingest-fail")
     _land(spark, f"{src}/1.csv", FIRST)
