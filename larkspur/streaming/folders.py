@@ -66,12 +66,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Size of everything under ``path``."""
-    fs, p = _fs(spark, path)
-    return fs.getContentSummary(p).getLength()
-
-
 def attempt_path(root: str, n: int) -> str:
     """A fresh folder for one attempt at batch ``n``."""
     return f"{root}/batch_id={n}/attempt={uuid.uuid4().hex}"

@@ -1,49 +1,32 @@
 """Merge a stream into a keyed table, by default so that the row with the highest order value wins.
 
-The table is split into ``buckets`` by a hash of the key. Each micro-batch is
-reduced to one row per key (``max_by`` on the order column, partially
-aggregated before its shuffle), and only the buckets it touches are merged
-and rewritten, into a fresh folder of the next version
-(``{table}/batch_id={v}/attempt={token}/key_bucket={b}``). Untouched buckets
-stay where they are: the commit marker of each version carries the manifest
-(bucket -> folder holding its current rows), so a batch costs work in
-proportion to the buckets it touches, not to the table. Nothing is
-overwritten or deleted.
-
-Readers take the newest committed manifest, so they never see a
-half-written version. The marker also records which query (its checkpoint)
-and micro-batch produced the version: a micro-batch replayed after a failure
-finds itself as the newest commit and is skipped, and re-applying rows the
-table already holds (a replayed batch, or a whole replayed stream under
-another checkpoint) changes nothing, because the highest order value still
-wins and rows with equal order values are identical. One writer per table
-is assumed.
-
-After the per-key reduction every key is a single row, so buckets are
-balanced by the hash even when one key dominates the stream; each bucket is
-written by one task. When buckets have grown beyond BUCKET_BYTES, the next merge
-doubles their number and rewrites the table once.
+Each micro-batch makes a new version of the table: the rows of the version
+before and those of the batch together, grouped by key. A version is one plain
+Parquet folder that any reader can open, named by a small commit marker;
+nothing is overwritten or deleted, and readers never see a version that is
+still being written. A batch costs work in proportion to the table, so give
+large tables large batches (a longer trigger interval).
+
+The marker also records which query (its checkpoint) and micro-batch made the
+version: a micro-batch replayed after a failure finds itself in the newest
+marker and is skipped. Rows that the table already holds change nothing when
+the highest order value wins, so a whole stream may be replayed under another
+checkpoint. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from larkspur.streaming import folders
 
-BUCKET = "key_bucket"
-# Mean size at which buckets are split.
-BUCKET_BYTES = 256 << 20
-
 # Takes rows and their key columns and returns one row per key with the same
-# columns. It is applied to a batch and again to the outcome with the stored rows.
+# columns. It is applied to the stored rows and a batch together.
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -54,92 +37,42 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values]).select(*rows.columns)
 
 
-def _bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-
-
-def _manifest(spark: SparkSession, table_dir: str) -> tuple[int | None, dict]:
-    latest = folders.latest_committed(spark, table_dir)
-    if latest is None:
-        return None, {}
-    return latest, folders.commit_note(spark, table_dir, latest)
-
-
-def _bucket_path(folder: str, bucket: int) -> str:
-    return f"{folder}/{BUCKET}={bucket}"
-
-
 def read_table_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest committed table, or None before the first merge."""
-    latest, note = _manifest(spark, table_dir)
-    if latest is None:
-        return None
-    paths = [_bucket_path(folder, int(b)) for b, folder in sorted(note["buckets"].items())]
-    return spark.read.schema(StructType.fromJson(json.loads(note["schema"]))).parquet(*paths)
-
+    latest = folders.latest_committed(spark, table_dir)
+    return None if latest is None else spark.read.parquet(folders.committed_path(spark, table_dir, latest))
 
-def merge_rows(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], combine: Combine,
-               source: str, buckets: int | None = None, bucket_bytes: int = BUCKET_BYTES) -> None:
-    """Merge one micro-batch of the query checkpointed at ``source`` into a new table version.
 
-    The table starts with ``buckets`` buckets, or the session's shuffle partition count.
-    """
+def merge_rows(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], combine: Combine, source: str) -> None:
+    """Merge one micro-batch of the query checkpointed at ``source`` into a new table version."""
     spark = batch.sparkSession
-    latest, note = _manifest(spark, table_dir)
-    if note.get("source") == source and batch_id <= note["batch"]:
-        return  # this micro-batch was merged before the query last stopped
-    buckets = note.get("bucket_count") or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    manifest = {int(b): v for b, v in note.get("buckets", {}).items()}
-    split = note.get("bucket_bytes", 0) > bucket_bytes
-    if split:
-        buckets *= 2
-    # Reduced batch, kept for the two uses below; at most ``buckets`` ints reach the driver.
-    incoming = _bucketed(combine(batch, keys), keys, buckets).persist()
-    try:
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        schema = batch.schema
-        rows = incoming
-        read = sorted(manifest) if split else [b for b in touched if b in manifest]
-        if read:
-            paths = [_bucket_path(manifest[b], b) for b in read]
-            current = _bucketed(spark.read.schema(schema).parquet(*paths), keys, buckets)
-            rows = current.unionByName(incoming)
-        # Partitioning by bucket also clusters by (bucket, key): one shuffle serves the
-        # merge and puts each bucket's rows in one write task.
-        grouped = rows.repartition(BUCKET)
-        if read:
-            grouped = combine(grouped, [BUCKET, *keys])
-        version = 0 if latest is None else latest + 1
-        path = folders.attempt_path(table_dir, version)
-        grouped.write.partitionBy(BUCKET).parquet(path)
-    finally:
-        incoming.unpersist()
-    written = [int(n.split("=")[1]) for n in folders.list_names(spark, path) if n.startswith(f"{BUCKET}=")]
-    manifest = ({} if split else manifest) | {b: path for b in written}
-    folders.commit(spark, table_dir, version, path, {
-        "source": source, "batch": batch_id, "schema": schema.json(), "bucket_count": buckets,
-        "bucket_bytes": folders.folder_bytes(spark, path) // len(written),
-        "buckets": {str(b): f for b, f in sorted(manifest.items())}})
-
-
-def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str],
-                order: str, source: str, buckets: int | None = None) -> None:
+    latest = folders.latest_committed(spark, table_dir)
+    rows = batch
+    if latest is not None:
+        note = folders.commit_note(spark, table_dir, latest)
+        if note["source"] == source and batch_id <= note["batch"]:
+            return  # this micro-batch was merged before the query last stopped
+        rows = spark.read.schema(batch.schema).parquet(note["path"]).unionByName(batch)
+    version = 0 if latest is None else latest + 1
+    path = folders.attempt_path(table_dir, version)
+    combine(rows, keys).write.parquet(path)
+    folders.commit(spark, table_dir, version, path, {"source": source, "batch": batch_id})
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, keys: Sequence[str], order: str, source: str) -> None:
     """:func:`merge_rows` where the row with the highest ``order`` value of each key wins."""
-    merge_rows(batch, batch_id, table_dir, keys, partial(latest_per_key, order=order), source, buckets)
+    merge_rows(batch, batch_id, table_dir, keys, partial(latest_per_key, order=order), source)
 
 
 def start_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                  keys: Sequence[str] = ("caller_id", "callee_id"), order: str = "seq",
-                 every: str | None = None, buckets: int | None = None) -> StreamingQuery:
+                 every: str | None = None) -> StreamingQuery:
     """Start merging ``stream`` into the keyed table at ``table_dir``.
 
-    ``every=None`` merges what is available and stops. ``buckets`` (default:
-    the session's shuffle partitions) is the number that the table starts with.
+    ``every=None`` merges what is available and stops.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, table_dir, keys, order, checkpoint_dir, buckets)
+        merge_batch(batch, batch_id, table_dir, keys, order, checkpoint_dir)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)

@@ -28,14 +28,16 @@ def test_balances_add_up_across_batches_and_replays(spark):
     assert sorted(r.reason for r in bad.collect()) == ["bad_date", "bad_type", "null_amount"]
 
 
-def test_table_gets_more_buckets_as_it_grows(spark):
-    table = f"{work_folder(spark, 't-grow')}/table"
-    rows = spark.range(100).selectExpr("id AS customer_id", "id AS balance", "1L AS txns", "DATE '2023-01-01' AS last_txn_date")
+def test_every_version_is_a_plain_parquet_table(spark):
+    table = f"{work_folder(spark, 't-versions')}/table"
+    rows = spark.range(100).selectExpr("id % 10 AS customer_id", "id AS balance", "1L AS txns", "DATE '2023-01-01' AS last_txn_date")
     for batch in range(3):
-        upsert.merge_rows(rows.where(f"id % 3 = {batch}"), batch, table, ["customer_id"], balances.added_up, "ckpt", buckets=2, bucket_bytes=1)
-    note = folders.commit_note(spark, table, 2)
-    assert note["bucket_count"] == 8 and len(note["buckets"]) == 8
-    assert _rows(upsert.read_table_version(spark, table), "customer_id", "balance") == [(i, i) for i in range(100)]
+        upsert.merge_rows(rows.where(f"balance % 3 = {batch}"), batch, table, ["customer_id"], balances.added_up, "ckpt")
+    upsert.merge_rows(rows.limit(0), 3, table, ["customer_id"], balances.added_up, "ckpt")
+    assert folders.committed(spark, table) == [0, 1, 2, 3]
+    counts_of = lambda n: _rows(spark.read.parquet(folders.committed_path(spark, table, n)), "customer_id", "txns")
+    assert counts_of(0) == [(i, 4 if i % 3 == 0 else 3) for i in range(10)]
+    assert counts_of(3) == counts_of(2) == [(i, 10) for i in range(10)]
 
 
 def test_archive_keeps_each_row_once_and_text_exact(spark):
