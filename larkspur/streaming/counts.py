@@ -11,12 +11,14 @@ Two ways to publish the counts:
 * complete snapshots: every trigger writes the whole result to a fresh
   attempt folder of its batch, committed afterwards; readers take the newest;
 * updates only: every trigger writes just the groups it changed; readers
-  keep, per group, the row of the newest trigger that wrote it.
+  keep, per group, the row of the newest trigger that wrote it. Older folders
+  are brought together from time to time, so readers open a bounded number.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from larkspur.streaming import folders
 from larkspur.streaming.sinks import stream_group_count
 
 DEFAULT_TRIGGER = "60 seconds"
+# Folders of changed groups that a reader has to bring together at most.
+MOST_FOLDERS = 20
 
 
 def csv_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -77,40 +81,48 @@ def read_latest_snapshot(spark: SparkSession, output_dir: str) -> DataFrame | No
 
 
 def start_update_batches(counts: DataFrame, output_dir: str, checkpoint_dir: str,
-                         every: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Write only the groups each trigger changed, one committed folder per trigger."""
+                         every: str | None = DEFAULT_TRIGGER, keys: Sequence[str] = KEYS,
+                         most_folders: int = MOST_FOLDERS) -> StreamingQuery:
+    """Write only the groups each trigger changed, one committed folder per trigger.
+
+    The marker of a trigger names all folders that hold current counts. When
+    there are more than ``most_folders``, the newest row of every group in them is
+    written to one folder that takes their place.
+    """
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if batch_id in folders.committed(session, output_dir):
-            return
-        # Cached so the emptiness test does not run the stateful plan twice.
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                path = folders.attempt_path(output_dir, batch_id)
-                batch.write.parquet(path)
-                folders.commit(session, output_dir, batch_id, path)
-        finally:
-            batch.unpersist()
+        latest = folders.latest_committed(session, output_dir)
+        if latest is not None and batch_id <= latest:
+            return  # a replayed batch
+        path = folders.attempt_path(output_dir, batch_id)
+        batch.write.parquet(path)
+        current = [*(folders.commit_note(session, output_dir, latest)["current"] if latest is not None else []), path]
+        if len(current) > most_folders:
+            together = folders.attempt_path(output_dir, batch_id)
+            _newest(session, output_dir, current, keys).write.parquet(together)
+            current = [together]
+        folders.commit(session, output_dir, batch_id, path, {"current": current})
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, every).start()
 
 
-def read_latest_updates(spark: SparkSession, output_dir: str, keys=KEYS) -> DataFrame | None:
-    """Per group, the row from the newest trigger that wrote it."""
-    done = folders.committed(spark, output_dir)
-    if not done:
-        return None
-    # One scan over every committed folder; the folder name supplies batch_id.
-    rows = (spark.read.option("basePath", output_dir)
-            .parquet(*[folders.committed_path(spark, output_dir, n) for n in done]))
+def _newest(spark: SparkSession, output_dir: str, paths: list[str], keys: Sequence[str]) -> DataFrame:
+    """Per group, the row from the newest trigger among some committed folders."""
+    # One scan over all folders; their names supply batch_id.
+    rows = spark.read.option("basePath", output_dir).parquet(*paths)
     value_cols = [c for c in rows.columns if c not in keys and c not in ("batch_id", "attempt")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
 
 
+def read_latest_updates(spark: SparkSession, output_dir: str, keys: Sequence[str] = KEYS) -> DataFrame | None:
+    """The current count of every group, or None before the first trigger; opens one marker."""
+    latest = folders.latest_committed(spark, output_dir)
+    return None if latest is None else _newest(spark, output_dir, folders.commit_note(spark, output_dir, latest)["current"], keys)
+
+
 def _caught_up(query: StreamingQuery, one_batch_takes_all: bool) -> bool:
     status = query.status
     if status.get("isTriggerActive") or status.get("message") != "Waiting for next trigger":

@@ -56,6 +56,21 @@ def test_update_counts_write_changed_groups_only(spark):
         ("CA", "Red", 2), ("TX", "Blue", 1)]
 
 
+def test_update_folders_are_brought_together(spark):
+    base = work_folder(spark, "t-candy-compact")
+    src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+    want = {}
+    for n in range(7):
+        color = ("Red", "Blue", "Green")[n % 3]
+        _land(spark, f"{src}/{n}.csv", f"State,Color,Count\nCA,{color},5\n" + "TX,Red,1\n" * (n == 0))
+        want["CA", color] = want.get(("CA", color), 0) + 1
+        counts.start_update_batches(counts.candy_count_stream(spark, src), out, ckpt, every=None, most_folders=3).awaitTermination()
+        assert len(folders.commit_note(spark, out, n)["current"]) <= 3
+    assert _rows(spark.read.parquet(folders.committed_path(spark, out, 6)), "State", "Color", "agg_count") == [("CA", "Red", 3)]
+    assert _rows(counts.read_latest_updates(spark, out), "State", "Color", "agg_count") == sorted(
+        (*key, count) for key, count in (want | {("TX", "Red"): 1}).items())
+
+
 # Call files made up for the tests; later ones drift in header order and columns.
 FIRST = "caller_id,callee_id,duration\n1,2,30\n"
 DRIFTED = "duration,caller_id,callee_id,tower\n45,3,4,007\n"
