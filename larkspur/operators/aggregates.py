@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Ranges into which the values of a key are cut to find a rank.
+RANGES = 64
+
+
 def group_count(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
     """Non-null values of ``col`` per group; null keys form their own groups."""
     return df.groupBy(*keys).agg(F.count(col).alias(name))
@@ -44,21 +48,30 @@ def approx_quantiles(col: str | Column, probs: Sequence[float], rel_error: float
 
 
 def ranked_quantiles(df: DataFrame, key: str, value: str, probs: dict[str, float]) -> DataFrame:
-    """Per ``key``, the value at the rank nearest to p * n for each named probability.
+    """Per ``key``, the value at the rank nearest to p * n for each named probability; exact.
 
-    For columns with few distinct values: rows are first counted per value, so
-    the running totals cover distinct values, not rows. Null values are left out.
+    Rows are counted per value first. Each key's values are then cut into ranges
+    at approximate quantiles; counting the rows of every range shows which one
+    holds a rank, and only the values of that range are put in order. So no
+    task sorts all values of a key, however many there are. Null values are left
+    out.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).count()
-    group = Window.partitionBy(key)
-    upto = F.sum("count").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    ranked = counts.select(key, value, "count", upto.alias("upto"), F.sum("count").over(group).alias("n"))
-
-    def at(p: float) -> Column:
-        rank = F.greatest(F.floor(F.col("n") * p + 0.5), F.lit(1))
-        return F.max(F.when((rank <= F.col("upto")) & (rank > F.col("upto") - F.col("count")), F.col(value)))
-
-    return ranked.groupBy(key).agg(*(at(p).alias(name) for name, p in probs.items()))
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(key).alias("k"), F.col(value).alias("v")).count()
+    # Any cuts give right results; even ones give ranges of equal size.
+    cuts = counts.groupBy("k").agg(F.percentile_approx("v", [i / RANGES for i in range(1, RANGES)], 10 * RANGES).alias("cuts"))
+    at = F.size(F.filter("cuts", lambda cut: cut < F.col("v")))
+    ranges = (counts.join(cuts.withColumnRenamed("k", "of"), F.col("k").eqNullSafe(F.col("of")))
+              .groupBy("k", at.alias("at")).agg(F.sum("count").alias("rows"), F.min("v").alias("low"), F.max("v").alias("high")))
+    group = Window.partitionBy("k")
+    before = F.coalesce(F.sum("rows").over(group.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rank = lambda p: F.greatest(F.floor(F.sum("rows").over(group) * p + 0.5), F.lit(1))
+    wanted = (ranges.withColumns({"before": before, "ranks": F.array(*(F.struct(F.lit(name).alias("name"), rank(p).alias("rank")) for name, p in probs.items()))})
+              .select(F.col("k").alias("of"), "low", "high", "before", "rows", F.inline("ranks"))
+              .where((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("rows"))))
+    inside = counts.join(wanted, F.col("k").eqNullSafe(F.col("of")) & F.col("v").between(F.col("low"), F.col("high")))
+    upto = F.col("before") + F.sum("count").over(Window.partitionBy("k", "name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    found = inside.withColumn("upto", upto).where((F.col("rank") <= F.col("upto")) & (F.col("rank") > F.col("upto") - F.col("count")))
+    return found.groupBy(F.col("k").alias(key)).agg(*(F.max(F.when(F.col("name") == name, F.col("v"))).alias(name) for name in probs))
 
 
 def exact_percentiles(col: str | Column, probs: Sequence[float]) -> Column:

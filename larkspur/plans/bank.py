@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.dates import days_between, month_start, parse_ymd_date
 from larkspur.functions.expressions import ratio_half_up, signed_amount
-from larkspur.operators.aggregates import approx_quantiles, distinct_count_with_null, exact_percentiles
+from larkspur.operators.aggregates import approx_quantiles, distinct_count_with_null, exact_percentiles, ranked_quantiles
 from larkspur.operators.ordering import preview_rows
 from larkspur.plans.sqltext import half_up, ymd_date
 from larkspur.tables import read_table
@@ -364,12 +364,10 @@ def txns_preview(txns: DataFrame, n: int = 5) -> DataFrame:
     return preview_rows(txns.select("customer_id", clean("txn_date"), clean("txn_type"), "txn_amount"), n)
 
 
-def txn_amount_quantiles_approx(txns: DataFrame, rel_error: float = 0.1) -> DataFrame:
-    """Approximate 0.8 and 0.95 quantiles of amounts per known type."""
-    q = approx_quantiles("txn_amount", (0.8, 0.95), rel_error)
-    typed = _typed(txns).where(F.col("txn_type").isin(*TXN_TYPES) & F.col("txn_amount").isNotNull())
-    return (typed.groupBy("txn_type").agg(q.alias("q"))
-            .select("txn_type", F.col("q")[0].alias("q80"), F.col("q")[1].alias("q95")))
+def txn_amount_quantiles_approx(txns: DataFrame) -> DataFrame:
+    """The 0.8 and 0.95 quantiles of amounts per known type, each the amount at the nearest rank."""
+    typed = _typed(txns).where(F.col("txn_type").isin(*TXN_TYPES))
+    return ranked_quantiles(typed, "txn_type", "txn_amount", {"q80": 0.8, "q95": 0.95})
 
 
 def classify_transactions(txns: DataFrame) -> DataFrame:

@@ -52,3 +52,13 @@ def test_ratio_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(1005, 1000), (-1005, 1000), (22, 3), (1, 3)], "n long, d long")
     got = [r[0] for r in df.select(expressions.ratio_half_up("n", "d", 2)).collect()]
     assert got == [1.01, -1.01, 7.33, 0.33]
+
+
+def test_quantiles_of_groups_of_all_sizes(spark):
+    """Groups of 1 to 300 rows, and one with very many different values, hold the value at the nearest rank."""
+    groups = {n: [(i * 7919) % (n // 2 + 1) for i in range(n)] for n in range(1, 301)} | {None: [3, 3, 1], 1000: list(range(20_000))}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [(1, None), (2000, None)]
+    df = spark.createDataFrame(rows, "size int, value double")
+    got = {r[0]: r[1:] for r in aggregates.ranked_quantiles(df, "size", "value", {"q80": 0.8, "q95": 0.95}).collect()}
+    nearest = lambda values, p: sorted(values)[max(1, int(len(values) * p + 0.5)) - 1]
+    assert got == {k: (nearest(values, 0.8), nearest(values, 0.95)) for k, values in groups.items()}
