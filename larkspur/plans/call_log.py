@@ -35,7 +35,7 @@ def call_log(calls: DataFrame, out_dir: str) -> DataFrame:
     return grouped.where("agree").drop("agree")
 
 
-def fire_call_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fire_call_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return call_log(read_table(spark, tables_dir, "fire_calls"), work_folder(spark, "call-log"))
 

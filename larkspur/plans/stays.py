@@ -24,14 +24,14 @@ def _stays(nodes: DataFrame) -> DataFrame:
 
 
 def _by_month(stays: DataFrame, days: DataFrame, day: str) -> DataFrame:
-    """One row per stay and month that it touches, between the first and the last ``day`` of ``days``.
+    """One row per stay and month that it touches, for the months in which ``days`` has a ``day``.
 
-    The bounds are one row; they keep open stays from reaching the year 9999.
+    These months are one row of at most 12 dates a year. However far an open
+    stay or a single odd date reaches, it adds no empty months.
     """
-    bounds = days.agg(F.min(day).alias("_from"), F.max(day).alias("_to"))
-    first, last = F.greatest("start", "_from"), F.least("end", "_to")
-    months = F.when(first <= last, F.sequence(month_start(first), month_start(last), F.expr("INTERVAL 1 MONTH")))
-    return stays.crossJoin(F.broadcast(bounds)).withColumn("month", F.explode(months)).drop("_from", "_to")
+    known = days.agg(F.collect_set(month_start(day)).alias("_months"))
+    touched = F.filter("_months", lambda m: m.between(month_start("start"), F.col("end")))
+    return stays.crossJoin(F.broadcast(known)).withColumn("month", F.explode(touched)).drop("_months")
 
 
 def allocation_overlaps(nodes: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -28,30 +28,46 @@ def storage_plan(txns: DataFrame) -> DataFrame:
     daily = (txns.select("customer_id", parse_ymd_date("txn_date").alias("day"),
                          signed_amount(F.trim("txn_type"), "txn_amount").alias("amount"))
              .where(F.col("day").isNotNull()).groupBy("customer_id", "day").agg(F.sum("amount").alias("net")))
-    last = F.broadcast(txns.agg(F.last_day(F.max(parse_ymd_date("txn_date"))).alias("last")))
+    day = parse_ymd_date("txn_date")
+    span = txns.agg(month_start(F.min(day)).alias("first"), F.last_day(F.max(day)).alias("last")).where("last IS NOT NULL")
     so_far = Window.partitionBy("customer_id").orderBy("day")
-    ranges = daily.crossJoin(last).select(
-        "customer_id", "day", "last", F.sum("net").over(so_far).alias("balance"),
+    ranges = daily.crossJoin(F.broadcast(span)).select(
+        "customer_id", "day", "last", F.coalesce(F.sum("net").over(so_far), F.lit(0)).alias("balance"),
         F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), F.col("last")).alias("until"))
 
-    # A range counts for the months it touches and for one that begins up to 30 days after it.
-    reach = F.least(F.date_add("until", AVERAGED_DAYS), F.col("last"))
-    parts = ranges.withColumn("month_start", F.explode(
-        F.sequence(month_start("day"), month_start(reach), F.expr("INTERVAL 1 MONTH"))))
+    # A month that a range covers together with the 30 days before it has one balance in all figures. There
+    # may be very many such months, so a range only notes where they begin and what follows them.
+    ranges = ranges.withColumns({"steady": month_start(F.add_months(F.date_add("day", AVERAGED_DAYS - 1), 1)),
+                                 "after": month_start(F.date_add("until", 1)),
+                                 "final": month_start(F.least(F.date_add("until", AVERAGED_DAYS), F.col("last")))})
+    kept = F.greatest("balance", F.lit(0))
+    steps = F.array(*(F.struct(F.col(month).alias("month_start"), step.alias("step")) for month, step in (("steady", kept), ("after", -kept))))
+    steady = ranges.where("steady < after").select(F.inline(steps)).groupBy("month_start").agg(F.sum("step").alias("step"))
+
+    months = lambda start, end: F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array().cast("array<date>"))
+    first = month_start("day")
+    other = F.when(F.col("steady") < F.col("after"), F.concat(months(first, F.add_months("steady", -1)), months(F.col("after"), F.col("final")))
+                   ).otherwise(months(first, F.col("final")))
     before = F.date_sub("month_start", 1)
     averaged = F.datediff(F.least(F.col("until"), before),
                           F.greatest(F.col("day"), F.date_sub("month_start", AVERAGED_DAYS))) + 1
-    per_customer = parts.groupBy("customer_id", "month_start").agg(
+    per_customer = ranges.withColumn("month_start", F.explode(other)).groupBy("customer_id", "month_start").agg(
         F.max(F.when(before.between(F.col("day"), F.col("until")), F.col("balance"))).alias("close"),
         F.sum(F.col("balance") * F.greatest(averaged, F.lit(0))).alias("balance_days"),
         F.max(F.when(F.col("until") >= F.col("month_start"), F.col("balance"))).alias("peak"))
-    total = lambda c: F.sum(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)))
-    return per_customer.groupBy("month_start").agg(
-        total("close").alias("previous_close"), (total("balance_days") / AVERAGED_DAYS).alias("average_30_days"),
-        total("peak").alias("month_peak"))
+    total = lambda c: F.sum(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0))).alias(c)
+    changing = per_customer.groupBy("month_start").agg(total("close"), total("balance_days"), total("peak"))
+
+    # One row per calendar month.
+    calendar = span.select(F.explode(F.sequence("first", month_start("last"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    together = calendar.join(changing, "month_start", "left").join(steady, "month_start", "left").fillna(0)
+    same = F.sum("step").over(Window.orderBy("month_start"))
+    return together.select("month_start", (F.col("close") + same).alias("previous_close"),
+                           ((F.col("balance_days") + AVERAGED_DAYS * same) / AVERAGED_DAYS).alias("average_30_days"),
+                           (F.col("peak") + same).alias("month_peak"))
 
 
-def bank_storage_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bank_storage_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage_plan(read_table(spark, tables_dir, "customer_transactions"))
 
 

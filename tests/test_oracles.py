@@ -37,8 +37,8 @@ CASES = [
     (bank.bank_allocation_breaks, bank.ALLOCATION_BREAKS_SQL),
     (stays.bank_allocation_overlaps, stays.ALLOCATION_OVERLAPS_SQL),
     (stays.bank_node_monthly_load, stays.NODE_MONTHLY_LOAD_SQL),
-    (storage.bank_storage_plan, storage.STORAGE_PLAN_SQL),
-    (call_log.fire_call_log, call_log.CALL_LOG_SQL),
+    (storage.bank_storage_plan_job, storage.STORAGE_PLAN_SQL),
+    (call_log.fire_call_log_job, call_log.CALL_LOG_SQL),
     (calls.call_peak_concurrency, calls.PEAK_CONCURRENCY_SQL),
     (incidents.fire_call_type_count, incidents.CALL_TYPE_COUNT_SQL),
     (incidents.fire_known_call_type_count, incidents.KNOWN_CALL_TYPE_COUNT_SQL),

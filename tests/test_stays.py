@@ -47,6 +47,20 @@ def test_storage_by_three_rules(spark):
                    "2023-03-01": (150, (300 * 10 + 150 * 19) / 30, 150), "2023-04-01": (150, 150.0, 150)}
 
 
+def test_far_dates_add_no_work_per_customer(spark):
+    """One odd date must not spread every open stay and balance over thousands of years."""
+    txns = spark.createDataFrame(
+        [(i, "2023-01-05", "deposit", 10) for i in range(2000)] + [(1, "9999-12-30", "deposit", 5), (2, "2023-05-20", "purchase", 30)], TXNS)
+    nodes = spark.createDataFrame([(i, 1, 1, "2023-01-01", "9999-12-31") for i in range(2000)], NODES)
+    assert stays._by_month(stays._stays(nodes), txns.selectExpr("to_date(txn_date) AS day"), "day").count() == 3 * 2000
+    load = {str(r.month_start): r.txns for r in stays.node_monthly_load(nodes, txns).collect()}
+    assert load == {"2023-01-01": 2000, "2023-05-01": 1, "9999-12-01": 1}
+    plan = {str(r.month_start): (r.previous_close, r.average_30_days, r.month_peak) for r in storage.storage_plan(txns).collect()}
+    assert len(plan) == 12 * (10_000 - 2023)
+    assert plan["2023-05-01"] == (20_000, 20_000.0, 20_000) and plan["2023-07-01"] == plan["9000-02-01"] == (19_990, 19_990.0, 19_990)
+    assert plan["9999-12-01"] == (19_990, 19_990.0, 19_995)
+
+
 def test_contradictory_calls_are_set_aside_with_all_rows(spark):
     shape = "CallNumber long, UnitID string, CallDate string, CallType string, Address string, AvailableDtTm string, Delay double"
     calls = spark.createDataFrame([
