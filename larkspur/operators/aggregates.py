@@ -8,7 +8,7 @@ inside each map task rather than sent whole to one reducer.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,8 +47,10 @@ def approx_quantiles(col: str | Column, probs: Sequence[float], rel_error: float
     return F.percentile_approx(col, list(probs), relative_error_accuracy(rel_error))
 
 
-def ranked_quantiles(df: DataFrame, key: str, value: str, probs: dict[str, float]) -> DataFrame:
-    """Per ``key``, the value at the rank nearest to p * n for each named probability; exact.
+def values_at_ranks(df: DataFrame, key: str, value: str, ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Per ``key``, the value at each named rank, counted from 1; exact.
+
+    A rank is a function of the key's number of values.
 
     Rows are counted per value first. Each key's values are then cut into ranges
     at approximate quantiles; counting the rows of every range shows which one
@@ -64,14 +66,20 @@ def ranked_quantiles(df: DataFrame, key: str, value: str, probs: dict[str, float
               .groupBy("k", at.alias("at")).agg(F.sum("count").alias("rows"), F.min("v").alias("low"), F.max("v").alias("high")))
     group = Window.partitionBy("k")
     before = F.coalesce(F.sum("rows").over(group.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    rank = lambda p: F.greatest(F.floor(F.sum("rows").over(group) * p + 0.5), F.lit(1))
-    wanted = (ranges.withColumns({"before": before, "ranks": F.array(*(F.struct(F.lit(name).alias("name"), rank(p).alias("rank")) for name, p in probs.items()))})
+    named = [F.struct(F.lit(name).alias("name"), rank(F.sum("rows").over(group)).cast("long").alias("rank")) for name, rank in ranks.items()]
+    wanted = (ranges.withColumns({"before": before, "ranks": F.array(*named)})
               .select(F.col("k").alias("of"), "low", "high", "before", "rows", F.inline("ranks"))
               .where((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("rows"))))
     inside = counts.join(wanted, F.col("k").eqNullSafe(F.col("of")) & F.col("v").between(F.col("low"), F.col("high")))
     upto = F.col("before") + F.sum("count").over(Window.partitionBy("k", "name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
     found = inside.withColumn("upto", upto).where((F.col("rank") <= F.col("upto")) & (F.col("rank") > F.col("upto") - F.col("count")))
-    return found.groupBy(F.col("k").alias(key)).agg(*(F.max(F.when(F.col("name") == name, F.col("v"))).alias(name) for name in probs))
+    return found.groupBy(F.col("k").alias(key)).agg(*(F.max(F.when(F.col("name") == name, F.col("v"))).alias(name) for name in ranks))
+
+
+def ranked_quantiles(df: DataFrame, key: str, value: str, probs: dict[str, float]) -> DataFrame:
+    """Per ``key``, the value at the rank nearest to p * n for each named probability; exact."""
+    nearest = lambda p: lambda n: F.greatest(F.floor(n * p + 0.5), F.lit(1))
+    return values_at_ranks(df, key, value, {name: nearest(p) for name, p in probs.items()})
 
 
 def exact_percentiles(col: str | Column, probs: Sequence[float]) -> Column:

@@ -13,7 +13,7 @@ collected to the driver and pasted back as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import (
@@ -208,6 +208,26 @@ def _normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_dates(_calls(spark, tables_dir))
 
 
+def surge_days(calls: DataFrame, days: int = 28) -> DataFrame:
+    """Days on which a battalion had far more calls than on average in the ``days`` before: Battalion, day, calls, baseline.
+
+    "Far more" is three times the square root of the average above it, which is
+    rare by chance alone. The first ``days`` of the table only serve as baseline.
+    The window runs over one row per battalion and day.
+    """
+    dated = calls.select("Battalion", parse_us_date("CallDate").alias("day"), "CallNumber").where(F.col("day").isNotNull())
+    daily = dated.groupBy("Battalion", "day").agg(F.count_distinct("CallNumber").alias("calls"))
+    before = Window.partitionBy("Battalion").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    judged = daily.withColumn("baseline", F.coalesce(F.sum("calls").over(before), F.lit(0)) / days)
+    first = F.broadcast(dated.agg(F.date_add(F.min("day"), days).alias("first")))
+    return judged.crossJoin(first).where((F.col("day") >= F.col("first")) & (
+        F.col("calls") > F.col("baseline") + 3 * F.sqrt("baseline"))).drop("first")
+
+
+def fire_surge_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return surge_days(read_table(spark, tables_dir, "fire_calls"))
+
+
 def fire_call_type_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return call_type_count(_calls(spark, tables_dir))
 
@@ -406,3 +426,12 @@ SELECT Battalion, CAST(date_trunc('month', {_INCIDENT}) AS DATE) AS month, COUNT
        CAST(quantile_cont(Delay, 0.9) AS DOUBLE) AS p90_delay
 FROM fire_calls GROUP BY 1, 2
 """
+
+SURGE_DAYS_SQL = f"""
+WITH d AS (SELECT Battalion, CAST({us_day('CallDate')} AS DATE) AS day, CallNumber FROM fire_calls),
+n AS (SELECT Battalion, day, COUNT(DISTINCT CallNumber) AS calls FROM d WHERE day IS NOT NULL GROUP BY ALL),
+b AS (SELECT n.Battalion, n.day, n.calls, COALESCE(SUM(m.calls), 0) / 28 AS baseline
+      FROM n LEFT JOIN n m ON m.Battalion IS NOT DISTINCT FROM n.Battalion AND m.day BETWEEN n.day - 28 AND n.day - 1 GROUP BY ALL)
+SELECT Battalion, day, calls, baseline FROM b
+WHERE day >= (SELECT MIN(day) + 28 FROM n) AND calls > baseline + 3 * sqrt(baseline)
+"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from larkspur.plans import bank, blogs, call_log, calls, candy, devices, incidents, stays, storage, users
+from larkspur.plans import bank, blogs, call_log, calls, candy, customers, devices, incidents, stays, storage, users
 from tests.compare import duck_rows, explain_diff, same_rows, spark_rows
 from tests.conftest import duckdb_views, tables_dir
 
@@ -38,6 +38,11 @@ CASES = [
     (stays.bank_allocation_overlaps, stays.ALLOCATION_OVERLAPS_SQL),
     (stays.bank_node_monthly_load, stays.NODE_MONTHLY_LOAD_SQL),
     (storage.bank_storage_plan_job, storage.STORAGE_PLAN_SQL),
+    (customers.bank_interest_job, customers.INTEREST_SQL),
+    (customers.bank_customer_scores, customers.CUSTOMER_SCORES_SQL),
+    (customers.bank_allocation_history_job, customers.ALLOCATION_HISTORY_SQL),
+    (blogs.blog_campaign_report_job, blogs.CAMPAIGN_REPORT_SQL),
+    (incidents.fire_surge_days, incidents.SURGE_DAYS_SQL),
     (call_log.fire_call_log_job, call_log.CALL_LOG_SQL),
     (calls.call_peak_concurrency, calls.PEAK_CONCURRENCY_SQL),
     (incidents.fire_call_type_count, incidents.CALL_TYPE_COUNT_SQL),
