@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
 from larkspur.llm import decontamination
-from larkspur.llm.decontamination import drop_contaminated, edits_within, find_passages, plain
+from larkspur.llm.decontamination import Passages, drop_contaminated, edits_within, find_passages, plain
 
 
 def fewest_edits(passage, text):
@@ -37,12 +38,12 @@ def test_matches_equal_plain_edit_distance(spark):
                         spark.createDataFrame(items, "item_id long, text string")).collect()
     want = []
     for d, text, _ in docs:
-        for i, item in items[:15]:
+        for i, item in items[:15] + items[-1:]:
             edits = fewest_edits(plain(item), plain(text))
             if edits <= int(0.05 * len(plain(item))):
                 want.append((d, i, edits))
     assert len(want) > 60
-    assert sorted(map(tuple, got)) == sorted(want)
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
 def test_clean_rows_stay_as_they_are(spark, monkeypatch):
@@ -57,6 +58,32 @@ def test_clean_rows_stay_as_they_are(spark, monkeypatch):
     assert find_passages(df.limit(0), bench).count() == 0
 
 
+def test_short_and_repetitive_passages_equal_plain_edit_distance():
+    rng = random.Random(3)
+    found = 0
+    for letters in ("ab", "abcdefghijklmnop", "aaaaaaaab"):
+        for _ in range(150):
+            passage = "".join(rng.choice(letters) for _ in range(rng.randint(12, 45)))
+            text = list(passage)
+            for _ in range(rng.randint(0, 3)):
+                at = rng.randrange(len(text))
+                text[at:at + rng.randrange(2)] = rng.choice(["", "z", letters[0]])
+            document = "".join(rng.choice(letters) for _ in range(rng.randint(0, 60))) + "".join(text) + letters[-1] * rng.randint(0, 30)
+            edits = fewest_edits(passage, document)
+            want = {None: edits} if edits <= int(0.05 * len(passage)) else {}
+            assert Passages([(None, passage)], 0.05).find(document) == want, (passage, document)
+            found += len(want)
+    assert found > 100
+
+
+def test_long_repetitive_texts_need_little_memory():
+    passages = Passages([(1, "0 " * 300), (2, "0 " * 150 + "1 " + "0 " * 149)], 0.05)
+    tracemalloc.start()
+    assert passages.find("0 " * 500_000) == {1: 0, 2: 1}
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
+
+
 def test_edits_within_a_band():
     assert edits_within(b"abcdef", b"xxabcxdefyy", 0, 6) == 1
     assert edits_within(b"abcdef", b"xxabcxdefyy", 5, 6) > 1
