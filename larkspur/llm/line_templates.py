@@ -10,7 +10,7 @@ documents. A line whose template occurs in enough documents is boilerplate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.stored import stored
@@ -19,9 +19,16 @@ LEADING = 2
 FIELD = "<*>"
 
 
+def _document(id_col: str, text_col: str) -> Column:
+    """What tells documents apart: the id, and the text where several share one or have none."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc, at, words, leaf) for every line that isn't blank."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
+    # Hash each text before it is split into rows.
+    texts = docs.select(_document(id_col, text_col).alias("doc"), F.split(text_col, "\n").alias("lines"))
+    lines = texts.select("doc", F.posexplode("lines").alias("at", "line"))
     # Most lines have no digit, and looking for one is much cheaper than replacing.
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)).otherwise(F.col("line"))
     # Fields alone say nothing: text written without spaces is one word. Such lines only have their numbers masked.
@@ -33,7 +40,10 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc, dropped) for every document with boilerplate; ``dropped`` lists line numbers from 0."""
+    """(doc, dropped) for every document with boilerplate; ``dropped`` lists line numbers from 0.
+
+    ``doc`` holds the document's id and a hash of its text.
+    """
     lines = _lines(docs, id_col, text_col)
     leaves = stored(lines.select("doc", "leaf").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf"), "leaves")
     # Repeated rows count once.
@@ -57,15 +67,15 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 10, alike: float = 0.8,
 
     A template fixes a share of ``alike`` of a line's words, rounded up; blank
     lines stay. Returns ``doc_id, n_lines, n_removed, kept`` with one row per
-    input row. A null text has no lines and stays null. Rows that share an id
-    count as one document, and lose the lines that either would lose. Other
-    columns are ignored.
+    input row. A null text has no lines and stays null. Rows that are equal in id
+    and text count as one document, also if they have no id. Other columns are
+    ignored.
     """
     dropped = template_lines(docs, min_docs, alike, id_col, text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, "\n").alias("lines"))
-    joined = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("doc")), "left")
-    kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda line, i: ~F.array_contains("dropped", i)))
+    rows = docs.select(F.col(id_col).alias("doc_id"), _document(id_col, text_col).alias("doc"), F.split(text_col, "\n").alias("lines"))
+    joined = rows.join(dropped, "doc", "left")
+    others = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.transform(others, lambda i: F.get("lines", i)))
     return joined.select("doc_id", F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), "lines", kept.alias("kept")).select(
         "doc_id", F.greatest("n_lines", F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("n_removed"), F.array_join("kept", "\n").alias("kept"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Characters before a match in which context words count.
 NEAR = 40
+#: Matches whose positions are added up at a time.
+PART = 300
 #: Characters of a bank account number, and the countries that use this length.
 ACCOUNTS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -89,25 +91,44 @@ KINDS = (
 )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(steps: Column, start: Column, length: Callable[[Column], Column], made: Callable[[Column, Column], Column], kind: str) -> Column:
+    """``made(step, at)`` of every step, ``at`` being ``start`` and the lengths of the steps before; nulls are left out."""
+    def add(done: Column, step: Column) -> Column:
+        new = made(step, done["at"])
+        return F.struct((done["at"] + length(step)).alias("at"),
+                        F.when(new.isNull(), done["out"]).otherwise(F.concat(done["out"], F.array(new))).alias("out"))
+    return F.aggregate(steps, F.struct(start.alias("at"), F.array().cast(f"array<{kind}>").alias("out")), add, lambda done: done["out"])
+
+
 def _spans(text: Column, kind: Kind, order: int) -> Column:
     """Confirmed matches of one kind as structs (start, order, kind, end, score), in the order of the text."""
     # The text between matches gives their positions, as the expressions that list matches don't.
     steps = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
                        lambda gap, match: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(NEAR)).alias("near"),
                                                    match.alias("match")))
-    empty = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,score:double>>")
+    shape = "struct<start:int,order:int,kind:string,end:int,score:double>"
+    length = lambda step: step["gap"] + F.coalesce(F.length(step["match"]), F.lit(0))
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + step["gap"]
-        end = start + F.coalesce(F.length(step["match"]), F.lit(0))
+    def span(step: Column, at: Column) -> Column:
         score = F.round(kind.score + F.when(F.lower(step["near"]).rlike(kind.context), 0.2).otherwise(0.0), 2)
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"),
-                        end.alias("end"), score.alias("score"))
-        counts = step["match"].isNotNull() & kind.valid(step["match"]) & (score >= kind.least)
-        return F.struct(end.alias("at"), F.when(counts, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
-
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda done: done["spans"])
-    return F.when(F.contains(text, F.lit(kind.hint)), spans).otherwise(empty) if kind.hint else spans
+        found = F.struct((at + step["gap"]).alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"),
+                         (at + length(step)).alias("end"), score.alias("score"))
+        return F.when(step["match"].isNotNull() & kind.valid(step["match"]) & (score >= kind.least), found)
+
+    # Adding to an array copies it, so very many matches are taken in parts.
+    def in_parts(steps: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / PART).cast("int")), lambda i: F.slice(steps, i * PART + 1, F.lit(PART)))
+        return _let(parts, lambda parts: F.flatten(F.zip_with(
+            parts, _running(parts, F.lit(0), lambda part: F.aggregate(part, F.lit(0), lambda total, step: total + length(step)), lambda _, at: at, "int"),
+            lambda part, start: _running(part, start, length, span, shape))))
+
+    spans = _let(steps, lambda steps: F.when(F.size(steps) > PART, in_parts(steps)).otherwise(_running(steps, F.lit(0), length, span, shape)))
+    return F.when(F.contains(text, F.lit(kind.hint)), spans).otherwise(F.array().cast(f"array<{shape}>")) if kind.hint else spans
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -23,6 +23,19 @@ def test_templates_with_variable_fields(spark):
     assert drop_template_lines(df.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_keep_their_own_lines(spark):
+    rows = [(i, f"All rights reserved.\nown {'x' * i}") for i in range(12)] + [(None, "All rights reserved.\nfirst"), (None, "unique\nsecond"), (3, "apart")]
+    found = drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.kept for r in found.where("doc_id is null or doc_id = 3").collect()) == ["apart", "first", "own xxx", "unique\nsecond"]
+
+
+def test_very_many_boilerplate_lines(spark):
+    words = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    rows = [(i, "\n".join([*(f"All rights reserved {n}" for n in range(60_000 if i == 0 else 10)), f"{words(i)} own {words(i)}"])) for i in range(12)]
+    found = {r.doc_id: (r.n_removed, r.kept) for r in drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: (60_000 if i == 0 else 10, f"{words(i)} own {words(i)}") for i in range(12)}
+
+
 @pytest.mark.parametrize("n", [20, 500, 4000])
 def test_common_field_values_are_fields_in_a_corpus_of_any_size(spark, n):
     value = lambda i: "".join(chr(97 + int(d)) for d in str(i))

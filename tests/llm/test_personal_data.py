@@ -62,3 +62,11 @@ def test_account_numbers_of_all_countries(spark):
     found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     got = {r.doc_id: [r.text[s.start:s.end] for s in r.found if s.kind == "iban"] for r in found}
     assert got == {i: [accounts[i // 8]] for i in range(len(texts))}
+
+
+def test_very_many_matches_in_one_text(spark):
+    """Made-up addresses; positions are right across the parts in which they are added up."""
+    mails = [f"u{i}@b.co" for i in range(30_000)]
+    text = " + ".join(mails)
+    found = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().found
+    assert [text[s.start:s.end] for s in found] == mails
