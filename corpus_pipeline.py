@@ -18,7 +18,10 @@ from larkspur.tables import read_table
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no known language: those without text or without a letter."""
-    found = language.labelled(docs.select(F.struct("*").alias("row"), "text"), language.fit(docs), keep=["row"])
+    model = language.fit(docs)
+    if not model.languages:  # nothing to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.labelled(docs.select(F.struct("*").alias("row"), "text"), model, keep=["row"])
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
@@ -32,12 +35,6 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return decontamination.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
-def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put the documents in the order of the mix; nothing is dropped."""
-    placed = mixing.mix(docs.select(F.struct("*").alias("row"), "doc_id", "source"))
-    return placed.orderBy("position").select("row.*")
-
-
 def _with_place(docs: DataFrame) -> DataFrame:
     """(row, place): every row of ``docs`` as a struct, and where it stands in the files it is read from.
 
@@ -46,7 +43,7 @@ def _with_place(docs: DataFrame) -> DataFrame:
     """
     try:
         origin = docs.metadataColumn("_metadata")
-        name = origin["file_name"]
+        name = origin["file_path"]
         # Longer names come later: part-100000 follows part-99999.
         file = F.concat(F.lpad(F.length(name).cast("string"), 4, "0"), F.lit(" "), name)
         return docs.select(F.struct("*").alias("row"), F.struct(file.alias("file"), origin["row_index"].alias("at")).alias("place"))
@@ -54,6 +51,14 @@ def _with_place(docs: DataFrame) -> DataFrame:
         return _with_place(stored(docs, "documents"))
 
 
+def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Put the documents in the order of the mix; nothing is dropped."""
+    rows = _with_place(docs)
+    # Only places and sources are scheduled; the texts join them in the end.
+    order = mixing.mix(rows.select("place", F.col("row.source").alias("source")), id_col="place").select("place", "position")
+    return rows.join(order, "place").orderBy("position").select("row.*")
+
+
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add each document's shard and its slot there; within a shard, documents keep the order of the mix.
 
