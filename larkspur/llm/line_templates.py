@@ -30,8 +30,8 @@ def _document(id_col: str, text_col: str) -> list[Column]:
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc, check, at, words, leaf) for every line that isn't blank."""
     # Hash each text before it is split into rows.
-    texts = docs.select(*_document(id_col, text_col), F.split(text_col, "\n").alias("lines"))
-    lines = texts.select(*DOC, F.posexplode("lines").alias("at", "line"))
+    texts = docs.select(*_document(id_col, text_col), F.col(text_col).alias("text"))
+    lines = texts.select(*DOC, F.posexplode(F.split("text", "\n")).alias("at", "line"))
     # Most lines have no digit, and looking for one is much cheaper than replacing.
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)).otherwise(F.col("line"))
     # Fields alone say nothing: text written without spaces is one word. Such lines only have their numbers masked.
