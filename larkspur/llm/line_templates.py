@@ -32,10 +32,11 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     # Hash each text before it is split into rows.
     texts = docs.select(*_document(id_col, text_col), F.split(text_col, "\n").alias("lines"))
     lines = texts.select(*DOC, F.posexplode("lines").alias("at", "line"))
-    # Most lines have no digit, and looking for one is much cheaper than replacing.
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)).otherwise(F.col("line"))
+    fields = F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", FIELD)
     # Fields alone say nothing: text written without spaces is one word. Such lines only have their numbers masked.
-    masked = F.when(masked.rlike(r"^\s*+(?:<\*>\s*+)++$"), F.regexp_replace("line", "[0-9]++", "0")).otherwise(masked)
+    fields = F.when(fields.rlike(r"^\s*+(?:<\*>\s*+)++$"), F.regexp_replace("line", "[0-9]++", "0")).otherwise(fields)
+    # Most lines have no digit, and looking for one is much cheaper than replacing.
+    masked = F.when(F.col("line").rlike("[0-9]"), fields).otherwise(F.col("line"))
     lines = lines.select(*DOC, "at", F.btrim(masked, F.lit(" \t\r\f\x0b")).alias("line")).where("line != ''")
     return lines.select(*DOC, "at", F.split("line", r"\s+").alias("words")).withColumn(
         "leaf", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)))
