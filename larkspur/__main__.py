@@ -13,7 +13,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from larkspur.plans import bank, blogs, call_log, calls, candy, customers, devices, incidents, stays, storage, users
+from larkspur.plans import bank, blogs, call_log, calls, candy, customers, devices, incidents, network, stays, storage, users
 
 PREFIXES = ("bank_", "fire_", "blog_", "candy_", "device_", "call_", "user_")
 
@@ -21,7 +21,7 @@ PREFIXES = ("bank_", "fire_", "blog_", "candy_", "device_", "call_", "user_")
 def analyses() -> dict[str, Callable]:
     """Every analysis that reads a folder of stored tables, by name."""
     found = {}
-    for module in (bank, customers, stays, storage, incidents, call_log, blogs, candy, devices, calls, users):
+    for module in (bank, customers, stays, storage, incidents, call_log, blogs, candy, devices, calls, network, users):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if name.startswith(PREFIXES) and fn.__module__ == module.__name__ and \
