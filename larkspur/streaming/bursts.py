@@ -58,6 +58,7 @@ def start_burst_alerts(records: DataFrame, calls_dir: str, alerts_dir: str, chec
                        every: str | None = None) -> StreamingQuery:
     """Keep the table of alerts at ``alerts_dir`` up to date after every micro-batch of call records.
 
+    Records without a caller, a callee or a time don't count.
     ``calls_dir`` holds what is remembered of the calls. Each of its versions
     has one version of the alerts; if a run stops between the two, the batch is
     offered again and only the alerts are made. Read them with
@@ -66,7 +67,8 @@ def start_burst_alerts(records: DataFrame, calls_dir: str, alerts_dir: str, chec
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         at = F.unix_micros("ts")
-        days = batch.select("caller_id", "callee_id", F.floor(at / DAY).alias("day"), at.alias("first"), at.alias("last"))
+        days = batch.dropna(subset=["caller_id", "callee_id", "ts"]).select(
+            "caller_id", "callee_id", F.floor(at / DAY).alias("day"), at.alias("first"), at.alias("last"))
         upsert.merge_rows(days, batch_id, calls_dir, PAIR_DAY, first_and_last, checkpoint_dir)
         version = folders.latest_committed(spark, calls_dir)
         if version != folders.latest_committed(spark, alerts_dir):

@@ -92,7 +92,8 @@ def test_alerts_do_not_depend_on_batches(spark):
 def test_alerts_are_made_up_for_after_a_stop_between_both_tables(spark, monkeypatch):
     base = work_folder(spark, "t-bursts-stop")
     rows = calls()
-    spark.createDataFrame(rows, CALL).coalesce(1).write.parquet(f"{base}/landing")
+    partial = [(None, 1, 5, 900, START), (1, None, 5, 901, START), (1, 77, 5, 902, None)]
+    spark.createDataFrame(rows + partial, CALL).coalesce(1).write.parquet(f"{base}/landing")
     stream = windows.parquet_stream(spark, f"{base}/landing", spark.createDataFrame([], CALL).schema)
     start = lambda: bursts.start_burst_alerts(stream, f"{base}/calls", f"{base}/alerts", f"{base}/checkpoint", least=4).awaitTermination()
     with monkeypatch.context() as broken:
