@@ -31,7 +31,7 @@ def start_balances(txns: DataFrame, table_dir: str, rejected_dir: str, checkpoin
     def add(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         valid, rejected = split_transactions(batch)
-        if batch_id not in folders.committed(session, rejected_dir):
+        if not folders.is_committed(session, rejected_dir, batch_id):
             path = folders.attempt_path(rejected_dir, batch_id)
             rejected.write.parquet(path)
             folders.commit(session, rejected_dir, batch_id, path)

@@ -63,7 +63,7 @@ def start_complete_snapshots(counts: DataFrame, output_dir: str, checkpoint_dir:
     """
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        if batch_id in folders.committed(session, output_dir):
+        if folders.is_committed(session, output_dir, batch_id):
             return  # a replayed batch: its snapshot is already complete
         path = folders.attempt_path(output_dir, batch_id)
         batch.write.parquet(path)

@@ -58,6 +58,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file that isn't blank, or None; reads no further."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+        if line is not None:
+            line = line.removeprefix("\ufeff")  # a byte order mark is no text
+        while line is not None and not line.strip():
+            line = reader.readLine()
+        return line
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)
@@ -81,6 +98,12 @@ def committed(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(name) for name in list_names(spark, f"{root}/_commits") if name.isdigit())
 
 
+def is_committed(spark: SparkSession, root: str, n: int) -> bool:
+    """Whether batch ``n`` has a marker; costs the same however many batches there are."""
+    fs, p = _fs(spark, f"{root}/_commits/{n}")
+    return fs.exists(p)
+
+
 def latest_committed(spark: SparkSession, root: str) -> int | None:
     done = committed(spark, root)
     return done[-1] if done else None

@@ -114,6 +114,24 @@ def test_headers_of_large_and_small_files(spark):
     assert sorted(headers.values()) == [FIRST.split("\n")[0], DRIFTED.split("\n")[0]]
 
 
+def test_headers_of_a_few_files_need_no_job(spark, monkeypatch):
+    src, _, _ = _drift(spark, "t-ingest-few")
+    texts = {"a b.csv": "\ufeff" + FIRST, "b.csv": "\n  \r\n" + DRIFTED, "c.csv": "\n", "d.csv": "é,ü\r1,2\r"}
+    for name, text in texts.items():
+        _land(spark, f"{src}/{name}", text)
+    paths = [f"{src}/{name}" for name in texts]
+    spark.sparkContext.setJobGroup("few-headers", "headers")
+    try:
+        few = ingest.file_headers(spark, paths)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("few-headers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    monkeypatch.setattr(ingest, "FEW_FILES", 0)
+    by_name = lambda headers: {path.rpartition("/")[2]: header for path, header in headers.items()}
+    assert by_name(few) == by_name(ingest.file_headers(spark, paths))
+    assert by_name(few)["d.csv"] == "é,ü" and len(few) == 3
+
+
 def test_fail_on_new_columns_keeps_failing(spark):
     src, out, state = _drift(spark, "t-ingest-fail")
     _land(spark, f"{src}/1.csv", FIRST)
