@@ -132,6 +132,30 @@ def test_headers_of_a_few_files_need_no_job(spark, monkeypatch):
     assert by_name(few)["d.csv"] == "é,ü" and len(few) == 3
 
 
+def test_headers_of_many_small_files_need_no_task_each(spark, monkeypatch):
+    src, _, _ = _drift(spark, "t-ingest-many")
+    texts = [FIRST, "\ufeff \n\n" + DRIFTED, "\n \n", "", " a,b\r\n1,2\r\n"] * 4
+    for i, text in enumerate(texts):
+        _land(spark, f"{src}/{i}.csv", text)
+
+    def one_task_per_file(batches):
+        raise AssertionError("only large files are read this way")
+    paths = [f"{src}/{i}.csv" for i, text in enumerate(texts) if text.strip()]
+    monkeypatch.setattr(ingest, "_first_lines", one_task_per_file)
+    headers = ingest.file_headers(spark, paths)
+    assert sorted(headers.values()) == sorted([FIRST.split("\n")[0], DRIFTED.split("\n")[0], " a,b"] * 4)
+
+
+def test_headers_of_many_large_and_small_files(spark, monkeypatch):
+    src, _, _ = _drift(spark, "t-ingest-mixed")
+    monkeypatch.setattr(ingest, "SMALL_FILE", 100)
+    monkeypatch.setattr(ingest, "FEW_FILES", 1)
+    for i in range(6):
+        _land(spark, f"{src}/{i}.csv", FIRST * 50 if i % 2 else DRIFTED)
+    headers = ingest.file_headers(spark, [f"{src}/{i}.csv" for i in range(6)])
+    assert sorted(headers.values()) == sorted([FIRST.split("\n")[0], DRIFTED.split("\n")[0]] * 3)
+
+
 def test_fail_on_new_columns_keeps_failing(spark):
     src, out, state = _drift(spark, "t-ingest-fail")
     _land(spark, f"{src}/1.csv", FIRST)
