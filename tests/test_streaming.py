@@ -156,6 +156,29 @@ def test_headers_of_many_large_and_small_files(spark, monkeypatch):
     assert sorted(headers.values()) == sorted([FIRST.split("\n")[0], DRIFTED.split("\n")[0]] * 3)
 
 
+def _ingest_one_by_one(spark, name, texts, **how):
+    """What is stored after two starts over files that landed together, and how these ended."""
+    src, out, state = _drift(spark, name)
+    for i, text in enumerate(texts):
+        _land(spark, f"{src}/{i}.csv", text)
+    ended = []
+    for _ in range(2):
+        try:
+            ended.append(ingest.ingest_available(spark, src, out, state, one_by_one=True, **how))
+        except ingest.IngestError as err:
+            ended.append(type(err))
+    rows = _rows(ingest.read_ingested(spark, out, state), "caller_id", "duration")
+    return rows, ended, len(folders.committed(spark, out)), ingest.schema_versions(spark, state)
+
+
+def test_files_before_one_with_new_columns_are_stored_together(spark):
+    texts = [FIRST, FIRST, FIRST, DRIFTED, FIRST]
+    got = _ingest_one_by_one(spark, "t-one-by-one-fail", texts, mode=ingest.FAIL_ON_NEW_COLUMNS)
+    assert got == ([(1, 30)] * 3, [ingest.NewColumnsRejected] * 2, 1, [0])
+    got = _ingest_one_by_one(spark, "t-one-by-one-add", texts, mode=ingest.ADD_NEW_COLUMNS)
+    assert got == ([(1, 30)] * 4 + [(3, 45)], [ingest.SchemaChanged, None], 2, [0, 1])
+
+
 def test_fail_on_new_columns_keeps_failing(spark):
     src, out, state = _drift(spark, "t-ingest-fail")
     _land(spark, f"{src}/1.csv", FIRST)
