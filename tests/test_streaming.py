@@ -179,6 +179,12 @@ def test_files_before_one_with_new_columns_are_stored_together(spark):
     assert got == ([(1, 30)] * 4 + [(3, 45)], [ingest.SchemaChanged, None], 2, [0, 1])
 
 
+def test_files_before_one_with_a_misfit_are_stored_together(spark):
+    texts = [FIRST, FIRST, FIRST.replace("30", "abc") + "7,8,9\n", FIRST]
+    got = _ingest_one_by_one(spark, "t-one-by-one-hint", texts, mode=ingest.IGNORE, hints={"duration": "bigint"})
+    assert got == ([(1, 30)] * 2, [ingest.HintViolation] * 2, 1, [0])
+
+
 def test_fail_on_new_columns_keeps_failing(spark):
     src, out, state = _drift(spark, "t-ingest-fail")
     _land(spark, f"{src}/1.csv", FIRST)
