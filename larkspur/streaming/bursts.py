@@ -42,14 +42,18 @@ def bursts(pair_days: DataFrame, least: int = 6) -> DataFrame:
     spans = pair_days.select("caller_id", "first", F.least(F.col("last") + DAY, following).alias("until"))
     step = lambda at, change: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"))
     changes = (spans.select("caller_id", F.inline(F.array(step("first", 1), step("until", -1))))
-               .groupBy("caller_id", "at").agg(F.sum("change").alias("change"))
                .withColumn("hour", F.floor(F.col("at") / HOUR)))
+    in_hour = Window.partitionBy("caller_id", "hour").orderBy("at")  # changes of one moment count together
+    highest = F.coalesce(F.max("so_far").over(in_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # The moments of an hour that may be the first alert, whatever is carried over: at most ``least``.
+    rise = F.when((F.col("so_far") > highest) & (highest < least), F.struct("at", "so_far"))
+    hours = (changes.withColumn("so_far", F.sum("change").over(in_hour)).withColumn("rise", rise)
+             .groupBy("caller_id", "hour").agg(F.sum("change").alias("change"), F.max("so_far").alias("highest"),
+                                               F.collect_list("rise").alias("rises")))
     before = Window.partitionBy("caller_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = changes.groupBy("caller_id", "hour").agg(F.sum("change").alias("change")).select(
-        "caller_id", "hour", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried"))
-    so_far = F.sum("change").over(Window.partitionBy("caller_id", "hour").orderBy("at"))
-    reach = changes.withColumn("so_far", so_far).join(hours, ["caller_id", "hour"]).select(
-        "caller_id", "at", (F.col("carried") + F.col("so_far")).alias("reach"))
+    carried = hours.withColumn("carried", F.coalesce(F.sum("change").over(before), F.lit(0)))
+    enough = F.filter("rises", lambda r: F.col("carried") + r["so_far"] >= least)
+    reach = carried.select("caller_id", F.array_min(enough)["at"].alias("at"), (F.col("carried") + F.col("highest")).alias("reach"))
     return reach.where(F.col("reach") >= least).groupBy("caller_id").agg(
         F.timestamp_micros(F.min("at")).alias("first_alert"), F.max("reach").alias("peak_reach"))
 

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from larkspur.plans.network import network_rank
 from larkspur.session import work_folder
@@ -89,6 +90,18 @@ def test_alerts_do_not_depend_on_batches(spark):
     assert run(f"{base}/checkpoint-replay") == want
 
 
+@pytest.mark.parametrize("least", [1, 4, 9])
+def test_bursts_within_hours_in_one_pass(spark, least):
+    rng = random.Random(5)
+    rows = [(rng.randrange(12), rng.randrange(15), 5, i, START + dt.timedelta(minutes=7 * rng.randrange(500))) for i in range(400)]
+    at = F.unix_micros("ts")
+    days = bursts.first_and_last(spark.createDataFrame(rows, CALL).select(
+        "caller_id", "callee_id", F.floor(at / bursts.DAY).alias("day"), at.alias("first"), at.alias("last")), bursts.PAIR_DAY)
+    found = bursts.bursts(days, least)
+    assert {r.caller_id: (r.first_alert, r.peak_reach) for r in found.collect()} == plain_bursts(rows, least)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()  # whose sides would both be made from all calls
+
+
 def test_alerts_are_made_up_for_after_a_stop_between_both_tables(spark, monkeypatch):
     base = work_folder(spark, "t-bursts-stop")
     rows = calls()
