@@ -156,6 +156,24 @@ def test_headers_of_many_large_and_small_files(spark, monkeypatch):
     assert sorted(headers.values()) == sorted([FIRST.split("\n")[0], DRIFTED.split("\n")[0]] * 3)
 
 
+def test_new_files_are_listed_in_few_tasks(spark, monkeypatch):
+    src, out, state = _drift(spark, "t-ingest-listing")
+    for i in range(40):  # Spark lists over 32 files with a job
+        _land(spark, f"{src}/{i}.csv", FIRST)
+    monkeypatch.setattr(ingest, "LISTING", (ingest.LISTING[0], "5"))
+    tasks, ingest_batch = [], ingest._ingest_batch
+
+    def count_tasks(session, files, *rest):
+        tracker, group = spark.sparkContext.statusTracker(), session.sparkContext.getLocalProperty("spark.jobGroup.id")
+        stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+        tasks.extend(tracker.getStageInfo(stage).numTasks for stage in stages)
+        return ingest_batch(session, files, *rest)
+    monkeypatch.setattr(ingest, "_ingest_batch", count_tasks)
+    ingest.ingest_available(spark, src, out, state)
+    assert tasks == [5]
+    assert ingest.read_ingested(spark, out, state).count() == 40
+
+
 def _ingest_one_by_one(spark, name, texts, **how):
     """What is stored after two starts over files that landed together, and how these ended."""
     src, out, state = _drift(spark, name)
