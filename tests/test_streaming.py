@@ -203,6 +203,21 @@ def test_files_before_one_with_a_misfit_are_stored_together(spark):
     assert got == ([(1, 30)] * 2, [ingest.HintViolation] * 2, 1, [0])
 
 
+def test_a_misfit_offered_again_fails_without_reading_later_files(spark, monkeypatch):
+    src, out, state = _drift(spark, "t-ingest-misfit-again")
+    for i, duration in enumerate(["30", "abc", "5", "6"]):
+        _land(spark, f"{src}/{i}.csv", FIRST.replace("30", duration))
+    read, parsed_fields = [], ingest.parsed_fields
+    monkeypatch.setattr(ingest, "parsed_fields", lambda s, headers: (
+        read.append([path[-5:] for path in headers]), parsed_fields(s, headers))[1])
+    for _ in range(2):
+        read.clear()
+        with pytest.raises(ingest.HintViolation):
+            ingest.ingest_available(spark, src, out, state, mode=ingest.IGNORE, hints={"duration": "bigint"}, one_by_one=True)
+    assert read == [["1.csv"]]
+    assert _rows(ingest.read_ingested(spark, out, state), "caller_id", "duration") == [(1, 30)]
+
+
 def test_fail_on_new_columns_keeps_failing(spark):
     src, out, state = _drift(spark, "t-ingest-fail")
     _land(spark, f"{src}/1.csv", FIRST)
